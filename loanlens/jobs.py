@@ -1,10 +1,14 @@
 """Runnable jobs: read the portfolio tables at a location, compute, write, return.
 
 Each job takes a ``SparkSession`` and the storage location of the portfolio
-tables (``<location>/<table>.parquet``), plus job parameters with defaults.
-Jobs that produce a report table write it as a new committed version (see
-:mod:`loanlens.sources.storage`) below ``output``, or below the session's
-shared folder when no output is given, and return the written table.
+tables (``<location>/<table>.parquet``), plus parameters with defaults. Jobs
+whose purpose includes writing a table write it below ``output`` - or, when no
+output is given, below the session's shared folder (``spark.checkpoint.dir``)
+- and return what they wrote.
+
+Cut-off dates default to the day of the portfolio's newest load time, and
+load windows to that day, so that a job run without parameters describes the
+portfolio as last loaded.
 """
 
 from __future__ import annotations
@@ -15,55 +19,138 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens import schema as S
-from loanlens.plans import behaviour, defaults
+from loanlens.operators import filters, history, joins, quality, schedule, synth
+from loanlens.operators.keys import max_table_key
+from loanlens.plans import audit, behaviour, collection, defaults, loads, refresh, reports
 from loanlens.session import scratch_path
-from loanlens.sources.storage import replace_table
-from loanlens.sources.tables import scan_table
+from loanlens.sources.storage import read_table, replace_table
+from loanlens.sources.tables import conform_schema, read_portfolio, scan_table
 
 
 def _tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
     return [scan_table(spark, location, name) for name in names]
 
 
+def _output(spark: SparkSession, name: str, output: str | None) -> str:
+    return output or scratch_path(spark, name)
+
+
 def _write_report(spark: SparkSession, report: DataFrame, name: str, output: str | None) -> DataFrame:
-    path = output or scratch_path(spark, name)
-    version = replace_table(report, path)
+    version = replace_table(report, _output(spark, name, output))
     return spark.read.parquet(version)
 
 
 def latest_load_date(spark: SparkSession, location: str, table: str = S.INVOICES) -> dt.date:
-    """The date of the newest load time (``criado_em``) in ``table``.
-
-    Used as the default cut-off of jobs that take an ``as_of`` date: the
-    portfolio as of its latest load. One value reaches the driver.
-    """
+    """The date of the newest load time (``criado_em``) in ``table``; one value reaches the driver."""
     (value,) = scan_table(spark, location, table).agg(F.max(F.to_date("criado_em"))).first()
     if value is None:
-        raise ValueError(f"{table} at {location} has no load time to default the cut-off to")
+        raise ValueError(f"{table} at {location} has no load time to default to")
     return value
 
 
-# Risk reports -------------------------------------------------------------
+def latest_load_window(spark: SparkSession, location: str) -> tuple[dt.datetime, dt.datetime]:
+    """``[day, day + 1)`` for the day of the newest invoice load time."""
+    day = latest_load_date(spark, location)
+    start = dt.datetime.combine(day, dt.time())
+    return start, start + dt.timedelta(days=1)
+
+
+# Reading and conforming ----------------------------------------------------
+
+
+def scan_invoices(spark: SparkSession, location: str) -> DataFrame:
+    """The invoice table with its declared schema, every stored row."""
+    return scan_table(spark, location, S.INVOICES)
+
+
+def conform_invoices(spark: SparkSession, location: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Invoices cast to the declared types, null load times stamped with ``loaded_at``.
+
+    ``loaded_at`` defaults to midnight after the newest load day.
+    """
+    raw = spark.read.parquet(f"{location.rstrip('/')}/{S.INVOICES}.parquet")
+    if loaded_at is None:
+        loaded_at = latest_load_window(spark, location)[1]
+    return conform_schema(raw, S.INVOICES, loaded_at)
+
+
+# Filters, joins and orderings ---------------------------------------------
+
+
+def paid_invoices(spark: SparkSession, location: str) -> DataFrame:
+    return filters.paid_invoices(scan_invoices(spark, location))
+
+
+def dated_payments(spark: SparkSession, location: str) -> DataFrame:
+    return filters.dated_payments(scan_invoices(spark, location))
+
+
+def overdue_invoices(spark: SparkSession, location: str) -> DataFrame:
+    return filters.overdue_invoices(scan_invoices(spark, location))
+
+
+def paid_in_due_month(spark: SparkSession, location: str) -> DataFrame:
+    return filters.paid_in_due_month(scan_invoices(spark, location))
+
+
+def invoices_with_client(spark: SparkSession, location: str) -> DataFrame:
+    return joins.invoices_with_client(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
+
+
+def payment_delays(spark: SparkSession, location: str) -> DataFrame:
+    return joins.payment_delays(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
+
+
+def instalment_order(spark: SparkSession, location: str) -> DataFrame:
+    return history.instalment_order(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
+
+
+def prior_delay_stats(spark: SparkSession, location: str) -> DataFrame:
+    return history.prior_delay_stats(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
+
+
+def delay_regression(spark: SparkSession, location: str) -> DataFrame:
+    return history.delay_regression(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
+
+
+def client_paid_stats(spark: SparkSession, location: str) -> DataFrame:
+    return behaviour.client_paid_stats(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
+
+
+def first_due_dates(spark: SparkSession, location: str) -> DataFrame:
+    return defaults.first_due_dates(scan_invoices(spark, location))
+
+
+def payment_order(spark: SparkSession, location: str) -> DataFrame:
+    return defaults.payment_order(scan_invoices(spark, location))
+
+
+def first_payment_dates(spark: SparkSession, location: str) -> DataFrame:
+    return defaults.first_payment_dates(scan_invoices(spark, location))
+
+
+def dues_with_payments(spark: SparkSession, location: str) -> DataFrame:
+    return defaults.dues_with_payments(scan_invoices(spark, location))
+
+
+# Risk reports ---------------------------------------------------------------
 
 
 def fpd_spd_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """FPD / SPD per contract, written as a report table; ordered by contract."""
-    (invoices,) = _tables(spark, location, S.INVOICES)
-    report = defaults.fpd_spd(invoices)
+    report = defaults.fpd_spd(scan_invoices(spark, location))
     return _write_report(spark, report, "fpd_spd", output).orderBy("id_contrato")
 
 
 def fpd_spd_header_rule(spark: SparkSession, location: str) -> DataFrame:
     """FPD / SPD where any first payment default makes SPD ``N/A``."""
-    (invoices,) = _tables(spark, location, S.INVOICES)
-    return defaults.fpd_spd_header_rule(invoices)
+    return defaults.fpd_spd_header_rule(scan_invoices(spark, location))
 
 
 def payment_anomalies_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Point anomalies of each paid instalment, written as a report table."""
     invoices, contracts = _tables(spark, location, S.INVOICES, S.CONTRACTS)
-    report = behaviour.payment_anomalies(invoices, contracts)
-    return _write_report(spark, report, "payment_anomalies", output)
+    return _write_report(spark, behaviour.payment_anomalies(invoices, contracts), "payment_anomalies", output)
 
 
 def client_delay_trend_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -71,3 +158,255 @@ def client_delay_trend_report(spark: SparkSession, location: str, output: str |
     invoices, contracts, borrowers = _tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS)
     report = behaviour.client_delay_trend(invoices, contracts, borrowers)
     return _write_report(spark, report, "client_delay_trend", output).orderBy("id_cliente")
+
+
+def risk_reports_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Writes all three risk reports from one read of the tables; rows written per report."""
+    invoices, contracts, borrowers = _tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS)
+    return refresh.risk_reports_refresh(
+        spark, invoices, contracts, borrowers, _output(spark, "risk_reports", output)
+    )
+
+
+def fpd_spd_upsert(
+    spark: SparkSession,
+    location: str,
+    report_path: str,
+    start: dt.datetime,
+    end: dt.datetime,
+) -> DataFrame:
+    """Merges contracts touched by the load window into the FPD / SPD report at ``report_path``."""
+    report = read_table(spark, report_path)
+    merged = refresh.fpd_spd_upsert(report, scan_invoices(spark, location), start, end)
+    version = replace_table(merged, report_path)
+    return spark.read.parquet(version)
+
+
+def client_trend_upsert(
+    spark: SparkSession,
+    location: str,
+    report_path: str,
+    start: dt.datetime,
+    end: dt.datetime,
+) -> DataFrame:
+    """Merges clients touched by the load window into the client trend report at ``report_path``."""
+    invoices, contracts, borrowers = _tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS)
+    report = read_table(spark, report_path)
+    merged = refresh.client_trend_upsert(report, invoices, contracts, borrowers, start, end)
+    version = replace_table(merged, report_path)
+    return spark.read.parquet(version)
+
+
+# Portfolio reports ----------------------------------------------------------
+
+
+def fpd_spd_by_segment(spark: SparkSession, location: str) -> DataFrame:
+    return reports.fpd_spd_by_segment(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS))
+
+
+def fpd_by_vintage(spark: SparkSession, location: str) -> DataFrame:
+    return reports.fpd_by_vintage(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
+
+
+def trend_by_segment(spark: SparkSession, location: str) -> DataFrame:
+    return reports.trend_by_segment(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS))
+
+
+def anomaly_counts_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return reports.anomaly_counts_by_month(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
+
+
+def client_risk_profile(spark: SparkSession, location: str) -> DataFrame:
+    return reports.client_risk_profile(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS))
+
+
+def monthly_status_summary(spark: SparkSession, location: str) -> DataFrame:
+    return reports.monthly_status_summary(scan_invoices(spark, location))
+
+
+def overdue_exposure_by_state(spark: SparkSession, location: str) -> DataFrame:
+    return reports.overdue_exposure_by_state(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS))
+
+
+def contract_balance(spark: SparkSession, location: str) -> DataFrame:
+    return reports.contract_balance(*_tables(spark, location, S.CONTRACTS, S.INVOICES))
+
+
+def invoice_aging(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    as_of = as_of or latest_load_date(spark, location)
+    return reports.invoice_aging(scan_invoices(spark, location), as_of)
+
+
+def delay_quantiles_by_segment(spark: SparkSession, location: str) -> DataFrame:
+    return reports.delay_quantiles_by_segment(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS))
+
+
+def approx_paying_clients_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return reports.approx_paying_clients_by_month(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
+
+
+def schedule_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    return reports.schedule_reconciliation(*_tables(spark, location, S.CONTRACTS, S.INVOICES))
+
+
+# Collection -----------------------------------------------------------------
+
+
+def collection_worklist(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    as_of = as_of or latest_load_date(spark, location)
+    tables = _tables(spark, location, S.INVOICES, S.CONTRACTS, S.DEBT_COLLECTION)
+    return collection.collection_worklist(*tables, as_of)
+
+
+def cpc_rate_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    return collection.cpc_rate_by_channel(scan_table(spark, location, S.DEBT_COLLECTION))
+
+
+def contact_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    return collection.contact_outcomes(scan_table(spark, location, S.DEBT_COLLECTION))
+
+
+# Schedules, statuses and builders -------------------------------------------
+
+
+def instalment_schedule(spark: SparkSession, location: str, step_days: int = schedule.STEP_DAYS) -> DataFrame:
+    return schedule.instalment_schedule(scan_table(spark, location, S.CONTRACTS), step_days)
+
+
+def invoice_status(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    as_of = as_of or latest_load_date(spark, location)
+    return schedule.invoice_status(scan_invoices(spark, location), as_of)
+
+
+def continue_ids(spark: SparkSession, location: str) -> DataFrame:
+    return schedule.continue_ids(*_tables(spark, location, S.CONTRACTS, S.INVOICES))
+
+
+def synth_clients(
+    spark: SparkSession, location: str, n: int = 2000, as_of: dt.date | None = None, seed: int = 42
+) -> DataFrame:
+    """``n`` new synthetic clients keyed after the highest existing ``id_cliente``."""
+    as_of = as_of or latest_load_date(spark, location, S.BORROWERS)
+    start = max_table_key(spark, location, S.BORROWERS, "id_cliente", scan_table) + 1
+    return synth.synth_clients(spark, n, start, as_of, seed)
+
+
+def synth_contracts(spark: SparkSession, location: str, as_of: dt.date | None = None, seed: int = 42) -> DataFrame:
+    """Synthetic loans for every stored borrower, keyed after the highest ``id_contrato``."""
+    as_of = as_of or latest_load_date(spark, location, S.CONTRACTS)
+    start = max_table_key(spark, location, S.CONTRACTS, "id_contrato", scan_table) + 1
+    return synth.synth_contracts(scan_table(spark, location, S.BORROWERS), as_of, seed, start)
+
+
+def synth_invoices(
+    spark: SparkSession,
+    location: str,
+    as_of: dt.date | None = None,
+    seed: int = 42,
+    default_rate: float = synth.DEFAULT_RATE,
+) -> DataFrame:
+    """Synthetic invoices for every stored contract, keyed after the highest ``id_fatura``."""
+    as_of = as_of or latest_load_date(spark, location)
+    start = max_table_key(spark, location, S.INVOICES, "id_fatura", scan_table) + 1
+    return synth.synth_invoices(scan_table(spark, location, S.CONTRACTS), as_of, seed, start, default_rate)
+
+
+def collection_contacts(spark: SparkSession, location: str, as_of: dt.date | None = None, seed: int = 42) -> DataFrame:
+    """Synthetic contacts for every stored overdue invoice, keyed after the highest contact key."""
+    as_of = as_of or latest_load_date(spark, location)
+    start = max_table_key(spark, location, S.DEBT_COLLECTION, "id_debt_collection", scan_table) + 1
+    return synth.collection_contacts(scan_invoices(spark, location), as_of, seed, start)
+
+
+# Loads ------------------------------------------------------------------------
+
+
+def max_ids(spark: SparkSession, location: str) -> DataFrame:
+    return loads.max_ids(spark, location)
+
+
+def load_summary(
+    spark: SparkSession,
+    location: str,
+    start: dt.datetime | None = None,
+    end: dt.datetime | None = None,
+) -> DataFrame:
+    if start is None or end is None:
+        start, end = latest_load_window(spark, location)
+    return loads.load_summary(read_portfolio(spark, location), start, end)
+
+
+def write_invoices_by_status(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return loads.write_invoices_by_status(
+        spark, scan_invoices(spark, location), _output(spark, "invoices_by_status", output)
+    )
+
+
+def portfolio_append_load(
+    spark: SparkSession,
+    location: str,
+    n: int = 2000,
+    as_of: dt.date | None = None,
+    seed: int = 42,
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Appends a synthetic load of ``n`` clients and their rows to the tables at ``location``."""
+    return loads.portfolio_append_load(spark, location, n, as_of, seed, loaded_at)
+
+
+# Integrity ----------------------------------------------------------------------
+
+
+def check_primary_key(spark: SparkSession, location: str, table: str = S.INVOICES) -> DataFrame:
+    return quality.check_primary_key(scan_table(spark, location, table), S.KEYS[table])
+
+
+def check_not_null(spark: SparkSession, location: str, table: str = S.INVOICES) -> DataFrame:
+    return quality.check_not_null(scan_table(spark, location, table), table)
+
+
+def check_foreign_key(spark: SparkSession, location: str) -> DataFrame:
+    return quality.check_foreign_key(read_portfolio(spark, location))
+
+
+def check_status_domain(spark: SparkSession, location: str) -> DataFrame:
+    return quality.check_status_domain(scan_invoices(spark, location))
+
+
+def check_column_bounds(spark: SparkSession, location: str) -> DataFrame:
+    return quality.check_column_bounds(read_portfolio(spark, location))
+
+
+def check_contact_invoice_link(spark: SparkSession, location: str) -> DataFrame:
+    return quality.check_contact_invoice_link(*_tables(spark, location, S.DEBT_COLLECTION, S.INVOICES))
+
+
+def check_instalment_key(spark: SparkSession, location: str) -> DataFrame:
+    return quality.check_instalment_key(scan_invoices(spark, location))
+
+
+def repeated_invoice_rows(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Invoice rows stored more than once; writes the invoices with each such row kept once."""
+    invoices = scan_invoices(spark, location)
+    invoices.distinct().write.mode("errorifexists").parquet(_output(spark, "invoices_deduplicated", output))
+    return quality.repeated_rows(invoices)
+
+
+def audit_portfolio(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Audits all four tables; writes quarantine and clean tables; returns counts per rule."""
+    return audit.audit_portfolio(spark, read_portfolio(spark, location), _output(spark, "audit", output))
+
+
+def cascade_delete(
+    spark: SparkSession,
+    location: str,
+    client_ids: DataFrame | None = None,
+    contract_ids: DataFrame | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Writes the four tables without the given clients or contracts and their descendants."""
+    kept, counts = audit.cascade_delete(read_portfolio(spark, location), client_ids, contract_ids)
+    target = _output(spark, "after_delete", output)
+    for table, df in kept.items():
+        df.write.mode("errorifexists").parquet(f"{target}/{table}.parquet")
+    return counts

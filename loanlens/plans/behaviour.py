@@ -117,11 +117,16 @@ def client_delay_trend(
     min_corr: float = 0.5,
     min_slope: float = 0.3,
     sort: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per client: least-squares slope and correlation of delay over paid-instalment
-    order, with a worsening / improving / steady label on the rounded values."""
+    order, with a worsening / improving / steady label on the rounded values.
+
+    Only clients present in ``borrowers`` get a row. ``keep`` names further
+    borrower columns to carry along.
+    """
     stats = trend_statistics(invoices, contracts)
-    named = stats.join(borrowers.select("id_cliente", "nome"), "id_cliente", "inner")
+    named = stats.join(borrowers.select("id_cliente", "nome", *keep), "id_cliente", "inner")
     report = named.select(
         "id_cliente",
         "nome",
@@ -132,5 +137,6 @@ def client_delay_trend(
         trend_label(
             F.col("qtd_parcelas_pagas"), F.col("slope"), F.col("correlacao"), min_n, min_corr, min_slope
         ).alias("tendencia_comportamento"),
+        *keep,
     )
     return report.orderBy("id_cliente") if sort else report

@@ -47,14 +47,26 @@ def committed_versions(spark: SparkSession, path: str) -> list[str]:
     return [f"{path.rstrip('/')}/{name}" for name in sorted(found)]
 
 
+def has_version(spark: SparkSession, path: str, tag: str) -> bool:
+    """Whether a committed version tagged ``tag`` exists."""
+    return any(v.endswith(f"-{tag}") for v in committed_versions(spark, path))
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     versions = committed_versions(spark, path)
     return versions[-1] if versions else None
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Writes ``df`` as the new current version of the table at ``path``."""
-    version = f"{path.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def replace_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, tag: str | None = None
+) -> str:
+    """Writes ``df`` as the new current version of the table at ``path``.
+
+    ``tag`` names the version (default: random), so a writer can tell whether
+    it already committed a given version; see :func:`has_version`.
+    """
+    tag = tag or uuid.uuid4().hex[:8]
+    version = f"{path.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{tag}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -36,29 +36,33 @@ def read_portfolio(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 
 def conform_schema(
-    df: DataFrame, table: str, loaded_at: dt.datetime | Column | None = None
+    df: DataFrame,
+    table: str,
+    loaded_at: dt.datetime | Column | None = None,
+    stamp: bool = True,
 ) -> DataFrame:
     """Casts raw rows to ``table``'s declared types and stamps missing load times.
 
     Columns come out in declared order. A value that cannot be represented in
     its declared type becomes null (the audits report it); text keeps its
     content. ``criado_em`` keeps a stored value and is ``loaded_at`` where
-    null; ``loaded_at`` defaults to the current timestamp of the query.
+    null; ``loaded_at`` defaults to the current timestamp of the query. With
+    ``stamp=False`` load times are kept as they are, nulls included.
     """
     present = set(df.columns)
     if loaded_at is None:
-        stamp = F.localtimestamp()
+        load_time = F.localtimestamp()
     elif isinstance(loaded_at, Column):
-        stamp = loaded_at
+        load_time = loaded_at
     else:
-        stamp = F.lit(loaded_at)
+        load_time = F.lit(loaded_at)
     cols = []
     for field in S.SCHEMAS[table].fields:
         if field.name in present:
             value = F.col(field.name).try_cast(field.dataType)
         else:
             value = F.lit(None).cast(field.dataType)
-        if field.name == "criado_em":
-            value = F.coalesce(value, stamp.cast(field.dataType))
+        if field.name == "criado_em" and stamp:
+            value = F.coalesce(value, load_time.cast(field.dataType))
         cols.append(value.alias(field.name))
     return df.select(*cols)
