@@ -10,12 +10,12 @@ is computed exactly before it is rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.rounding import exact
 from loanlens.operators.joins import payment_delays
-from loanlens.operators.ordering import date_segment, running_history
+from loanlens.operators.ordering import date_segment, running_history, segment_offsets
 
 
 def history_within() -> list[Column]:
@@ -95,25 +95,53 @@ def prior_delay_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def regression_sums(ordered: DataFrame) -> DataFrame:
+def regression_sums(delays: DataFrame) -> DataFrame:
     """Per client: rows, and the sums a least-squares fit of delay on ordinal needs.
 
-    ``ordered`` has ``id_cliente``, ``ordem_parcela`` and ``dias_atraso``.
-    Pairs with an unknown delay are skipped; their rows still count in
-    ``linhas`` and keep their ordinals. The aggregate runs partially on each
-    task before the shuffle, so a hot client costs no more than any other.
+    ``delays`` has the columns of :func:`payment_delays`; x is the row's
+    ordinal in the client's history and y its delay. Pairs with an unknown
+    delay are skipped, but their rows count in ``linhas`` and keep their
+    ordinals.
+
+    The sums are built per due-date segment and never joined back to the
+    rows. With r the position of a row inside its segment and o the number of
+    the client's rows in earlier segments, x = o + r, so
+
+    - Σx  = Σ over segments of (o·m + Σr),
+    - Σx² = Σ over segments of (o²·m + 2o·Σr + Σr²),
+    - Σxy = Σ over segments of (o·Σy + Σry),
+
+    with m, Σr, Σr², Σy and Σry taken over the segment's known pairs. The
+    rows are shuffled once, by (client, due date); everything after works on
+    one row per segment.
     """
+    seg = "_seg"
+    framed = delays.withColumn(seg, date_segment(F.col("data_vcto")))
+    position = Window.partitionBy("id_cliente", seg).orderBy(*history_within())
+    ranked = framed.withColumn("_r", F.row_number().over(position).cast("long"))
     y = F.col("dias_atraso").cast("long")
-    x = F.col("ordem_parcela").cast("long")
+    r = F.col("_r")
     known = y.isNotNull()
-    return ordered.groupBy("id_cliente").agg(
-        F.count(F.lit(1)).alias("linhas"),
-        F.count(y).alias("pares"),
+    segments = ranked.groupBy("id_cliente", seg).agg(
+        F.count(F.lit(1)).alias("_t_rows"),
+        F.count(y).alias("m"),
         F.sum(y).alias("sy"),
         F.sum(y * y).alias("syy"),
-        F.sum(F.when(known, x)).alias("sx"),
-        F.sum(F.when(known, exact(x) * exact(x))).alias("sxx"),
-        F.sum(exact(x) * exact(y)).alias("sxy"),
+        F.sum(F.when(known, r)).alias("r1"),
+        F.sum(F.when(known, exact(r) * exact(r))).alias("r2"),
+        F.sum(exact(r) * exact(y)).alias("ry"),
+    )
+    placed = segment_offsets(segments, ["id_cliente"], seg, ["_t_rows"])
+    o = exact(F.col("_o_t_rows"))
+    m, r1 = exact(F.col("m")), exact(F.coalesce(F.col("r1"), F.lit(0)))
+    return placed.groupBy("id_cliente").agg(
+        F.sum("_t_rows").alias("linhas"),
+        F.sum("m").alias("pares"),
+        F.sum("sy").alias("sy"),
+        F.sum("syy").alias("syy"),
+        F.sum(o * m + r1).alias("sx"),
+        F.sum(o * o * m + o * r1 * 2 + exact(F.coalesce(F.col("r2"), F.lit(0)))).alias("sxx"),
+        F.sum(o * exact(F.coalesce(F.col("sy"), F.lit(0))) + exact(F.coalesce(F.col("ry"), F.lit(0)))).alias("sxy"),
     )
 
 
@@ -149,8 +177,7 @@ def slope_and_correlation(c: DataFrame) -> tuple[Column, Column]:
 
 def delay_regression(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per client: pairs used, unrounded slope and correlation of delay on ordinal."""
-    ordered = instalment_history(payment_delays(invoices, contracts))
-    c = centred(regression_sums(ordered))
+    c = centred(regression_sums(payment_delays(invoices, contracts)))
     slope, corr = slope_and_correlation(c)
     return c.select(
         "id_cliente",

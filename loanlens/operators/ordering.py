@@ -10,7 +10,8 @@ for a client history, one per due date - and computed in two levels:
 1. Within a segment, a window gives each row its position and the running sums
    of the rows before it. The segment shuffle spreads a hot group over as many
    tasks as it has distinct segment values.
-2. Each segment's totals are one row per segment. A window over those rows,
+2. Each segment's totals, a partial-then-final aggregate of the input, are
+   one row per segment. A window over those rows,
    partitioned by group only, gives every segment the count and sums of all
    earlier segments. Its size is bounded by the number of distinct due dates of
    a group, not by its rows.
@@ -60,25 +61,16 @@ def running_history(
 
     in_segment = Window.partitionBy(*keys).orderBy(*within)
     before_row = in_segment.rowsBetween(Window.unboundedPreceding, -1)
-    whole_segment = Window.partitionBy(*keys)
-
-    rows = framed.withColumn("_r", F.row_number().over(in_segment)).withColumn(
-        "_t_rows", F.count(F.lit(1)).over(whole_segment)
-    )
+    rows = framed.withColumn("_r", F.row_number().over(in_segment))
     for name in sums:
-        value = F.col(f"_v_{name}")
-        rows = rows.withColumn(f"_p_{name}", F.sum(value).over(before_row)).withColumn(
-            f"_t_{name}", F.sum(value).over(whole_segment)
-        )
+        rows = rows.withColumn(f"_p_{name}", F.sum(F.col(f"_v_{name}")).over(before_row))
 
     totals = ["_t_rows", *[f"_t_{name}" for name in sums]]
-    segments = rows.where(F.col("_r") == 1).select(*keys, *totals)
-    before_segment = Window.partitionBy(*group).orderBy(seg).rowsBetween(
-        Window.unboundedPreceding, -1
+    segments = framed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_t_rows"), *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums]
     )
-    offsets = segments.select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys],
-        *[F.coalesce(F.sum(t).over(before_segment), F.lit(0)).alias(f"_o{t}") for t in totals],
+    offsets = segment_offsets(segments, group, seg, totals).select(
+        *[F.col(k).alias(f"_o_{k}") for k in keys], *[F.col(f"_o{t}") for t in totals]
     )
 
     joined = rows.join(offsets, [rows[k] == offsets[f"_o_{k}"] for k in keys], "inner")
@@ -92,6 +84,18 @@ def running_history(
     return out.drop(*helper)
 
 
+def segment_offsets(segments: DataFrame, group: Sequence[str], seg: str, totals: Sequence[str]) -> DataFrame:
+    """Adds ``_o<total>``: the sum of each total over the group's earlier segments (0 if none).
+
+    ``segments`` holds one row per (group, segment); the window over it is
+    partitioned by group and holds one row per distinct segment value.
+    """
+    earlier = Window.partitionBy(*group).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
+    return segments.select(
+        "*", *[F.coalesce(F.sum(t).over(earlier), F.lit(0)).alias(f"_o{t}") for t in totals]
+    )
+
+
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
 ) -> DataFrame:

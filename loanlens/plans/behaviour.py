@@ -96,8 +96,7 @@ def client_paid_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def trend_statistics(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per client with a paid instalment: count, rounded mean delay, slope and correlation."""
-    ordered = instalment_history(payment_delays(invoices, contracts))
-    c = centred(regression_sums(ordered))
+    c = centred(regression_sums(payment_delays(invoices, contracts)))
     cxx, cxy = F.col("cxx"), F.col("cxy")
     _, corr = slope_and_correlation(c)
     return c.select(
