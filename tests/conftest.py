@@ -1,4 +1,3 @@
-import os
 import tempfile
 from pathlib import Path
 
@@ -7,11 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loanlens.session import configure
-
-
-def data_root() -> Path:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    return Path(os.environ["TEST_DATA_DIR"])
+from support import data_root
 
 
 @pytest.fixture(scope="session")

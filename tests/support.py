@@ -8,11 +8,18 @@ import math
 from collections import Counter
 from pathlib import Path
 
+import os
+
 import duckdb
 
 TABLES = ("borrowers", "contracts", "invoices", "debt_collection")
 
 
+def data_root() -> Path:
+    """Folder holding sf0.001, sf0.01, sf0.1 and the dirty copy, from TEST_DATA_DIR."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
