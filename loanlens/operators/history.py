@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.rounding import exact
 from loanlens.operators.joins import payment_delays
-from loanlens.operators.ordering import date_segment, running_history, segment_offsets
+from loanlens.operators.ordering import (
+    HOT_GROUP_ROWS,
+    date_segment,
+    running_history,
+    segment_offsets,
+    split_hot_groups,
+)
 
 
 def history_within() -> list[Column]:
@@ -32,7 +38,7 @@ def _has(y: Column) -> Column:
     return F.when(y.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def instalment_history(delays: DataFrame) -> DataFrame:
+def instalment_history(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Numbers each client's paid instalments in history order.
 
     ``delays`` has the columns of :func:`payment_delays`. Adds
@@ -48,6 +54,7 @@ def instalment_history(delays: DataFrame) -> DataFrame:
         within=history_within(),
         sums={"n": _has(y), "s": y, "q": y * y},
         ordinal="ordem_parcela",
+        hot_rows=hot_rows,
     )
 
 
@@ -95,7 +102,7 @@ def prior_delay_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def regression_sums(delays: DataFrame) -> DataFrame:
+def regression_sums(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Per client: rows, and the sums a least-squares fit of delay on ordinal needs.
 
     ``delays`` has the columns of :func:`payment_delays`; x is the row's
@@ -113,8 +120,34 @@ def regression_sums(delays: DataFrame) -> DataFrame:
 
     with m, Σr, Σr², Σy and Σry taken over the segment's known pairs. The
     rows are shuffled once, by (client, due date); everything after works on
-    one row per segment.
+    one row per segment. Clients of at most ``hot_rows`` rows are numbered by
+    one window per client and summed directly; ``None`` segments every client.
     """
+    if hot_rows is None:
+        return _segment_regression_sums(delays)
+    ordinary, hot = split_hot_groups(delays, ["id_cliente"], hot_rows)
+    direct = _direct_regression_sums(ordinary)
+    return direct.unionByName(_segment_regression_sums(hot))
+
+
+def _direct_regression_sums(delays: DataFrame) -> DataFrame:
+    whole = Window.partitionBy("id_cliente").orderBy(date_segment(F.col("data_vcto")).asc(), *history_within())
+    ordered = delays.withColumn("_x", F.row_number().over(whole).cast("long"))
+    y = F.col("dias_atraso").cast("long")
+    x = F.col("_x")
+    known = y.isNotNull()
+    return ordered.groupBy("id_cliente").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.count(y).alias("pares"),
+        F.sum(y).alias("sy"),
+        F.sum(y * y).alias("syy"),
+        F.sum(F.when(known, exact(x))).alias("sx"),
+        F.sum(F.when(known, exact(x) * exact(x))).alias("sxx"),
+        F.sum(exact(x) * exact(y)).alias("sxy"),
+    )
+
+
+def _segment_regression_sums(delays: DataFrame) -> DataFrame:
     seg = "_seg"
     framed = delays.withColumn(seg, date_segment(F.col("data_vcto")))
     position = Window.partitionBy("id_cliente", seg).orderBy(*history_within())

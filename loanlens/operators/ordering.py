@@ -18,6 +18,11 @@ for a client history, one per due date - and computed in two levels:
 
 Joining the offsets back gives the same ordinals and prior sums as a single
 window over the whole group.
+
+For an ordinary group the segments are nearly single rows, and the second
+level would double the work for nothing. So group sizes are counted first
+(a partial aggregate), and only groups above a row threshold take the two
+levels; the rest take one window per group.
 """
 
 from __future__ import annotations
@@ -30,12 +35,30 @@ from pyspark.sql import functions as F
 # Segment key of rows whose segment date is null: after every real date.
 _NULL_SEGMENT = 2**31 - 1
 
+# Rows above which one group's history is split into segments instead of
+# being sorted in one task.
+HOT_GROUP_ROWS = 1_000_000
+
 
 def date_segment(day: Column) -> Column:
     """Non-null INT segment key that orders dates ascending with nulls last."""
     return F.coalesce(F.datediff(day, F.lit("1970-01-01").cast("date")), F.lit(_NULL_SEGMENT))
 
 
+def split_hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int) -> tuple[DataFrame, DataFrame]:
+    """(rows of ordinary groups, rows of groups holding more than ``hot_rows`` rows).
+
+    Group sizes come from a partial-then-final count. At most
+    ``total rows / hot_rows`` groups can be hot, so the hot key list has a
+    proven size bound and is broadcast to mark the rows.
+    """
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.where(F.col("_size") > hot_rows).select(*group, F.lit(True).alias("_hot"))
+    marked = df.join(F.broadcast(hot), list(group), "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    return marked.where(~is_hot).drop("_hot"), marked.where(is_hot).drop("_hot")
+
+
 def running_history(
     df: DataFrame,
     group: Sequence[str],
@@ -43,6 +66,7 @@ def running_history(
     within: Sequence[Column],
     sums: Mapping[str, Column] | None = None,
     ordinal: str = "ordinal",
+    hot_rows: int | None = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Adds an ordinal and prior running sums per group.
 
@@ -51,7 +75,29 @@ def running_history(
     For each ``name -> expression`` in ``sums``, ``prior_<name>`` is the sum
     of the expression over the group's earlier rows, 0 when there are none.
     Rows equal in the whole order are numbered in any order among themselves.
+
+    Groups of at most ``hot_rows`` rows take one window per group; larger
+    groups take the two-level plan. ``hot_rows=None`` sends every group
+    through the two-level plan.
     """
+    if hot_rows is None:
+        return _two_level_history(df, group, segment, within, sums, ordinal)
+    ordinary, hot = split_hot_groups(df, group, hot_rows)
+    direct = _one_window_history(ordinary, group, segment, within, sums, ordinal)
+    return direct.unionByName(_two_level_history(hot, group, segment, within, sums, ordinal))
+
+
+def _one_window_history(df, group, segment, within, sums, ordinal) -> DataFrame:
+    sums = dict(sums or {})
+    whole = Window.partitionBy(*group).orderBy(segment.asc(), *within)
+    before = whole.rowsBetween(Window.unboundedPreceding, -1)
+    out = df.withColumn(ordinal, F.row_number().over(whole).cast("long"))
+    for name, expr in sums.items():
+        out = out.withColumn(f"prior_{name}", F.coalesce(F.sum(expr).over(before), F.lit(0)))
+    return out
+
+
+def _two_level_history(df, group, segment, within, sums, ordinal) -> DataFrame:
     sums = dict(sums or {})
     seg = "_seg"
     keys = [*group, seg]

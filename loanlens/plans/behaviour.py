@@ -1,9 +1,10 @@
 """Client payment behaviour: point anomalies and long-term delay trends.
 
 Both reports look at a client's paid instalments across all of the client's
-contracts, in due-date order. The history is numbered with the two-level
-ordering of :mod:`loanlens.operators.ordering`, so a client holding a large
-share of all invoices is spread over many tasks.
+contracts, in due-date order. The history is numbered with the ordering of
+:mod:`loanlens.operators.ordering`: one window per ordinary client, and two
+levels (per due date, then offsets) for a client holding a large share of all
+invoices, so that such a client is spread over many tasks.
 """
 
 from __future__ import annotations

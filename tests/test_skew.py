@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -32,10 +34,11 @@ def hot_portfolio(spark, rows_per_day=40, days=60):
     return invoices_df(spark, rows), contracts_df(spark, contracts)
 
 
-def test_two_level_history_equals_single_window(spark):
+@pytest.mark.parametrize("hot_rows", [None, 100, 10**9])
+def test_two_level_history_equals_single_window(spark, hot_rows):
     invoices, contracts = hot_portfolio(spark)
     delays = payment_delays(invoices, contracts)
-    two_level = instalment_history(delays)
+    two_level = instalment_history(delays, hot_rows)
     w = Window.partitionBy("id_cliente").orderBy(
         F.col("data_vcto").asc_nulls_last(), "id_fatura", "id_contrato", "num_parcela", F.col("data_pgto").asc_nulls_last()
     )
@@ -54,10 +57,11 @@ def test_two_level_history_equals_single_window(spark):
     assert got == want
 
 
-def test_regression_sums_equal_sums_over_ordinals(spark):
+@pytest.mark.parametrize("hot_rows", [None, 100, 10**9])
+def test_regression_sums_equal_sums_over_ordinals(spark, hot_rows):
     invoices, contracts = hot_portfolio(spark)
     delays = payment_delays(invoices, contracts)
-    ordered = instalment_history(delays)
+    ordered = instalment_history(delays, hot_rows=None)
     y = F.col("dias_atraso").cast("long")
     x = F.col("ordem_parcela").cast("long")
     direct = ordered.groupBy("id_cliente").agg(
@@ -66,7 +70,9 @@ def test_regression_sums_equal_sums_over_ordinals(spark):
         F.sum(F.when(y.isNotNull(), x * x)).alias("sxx"),
         F.sum(x * y).alias("sxy"),
     )
-    got = {r.id_cliente: (r.linhas, int(r.sx), int(r.sxx), int(r.sxy)) for r in regression_sums(delays).collect()}
+    got = {
+        r.id_cliente: (r.linhas, int(r.sx), int(r.sxx), int(r.sxy)) for r in regression_sums(delays, hot_rows).collect()
+    }
     want = {r.id_cliente: (r.linhas, r.sx, r.sxx, r.sxy) for r in direct.collect()}
     assert got == want
 
@@ -81,8 +87,9 @@ def test_results_do_not_depend_on_input_partitioning(spark):
         assert sorted(tuple(r) for r in payment_order(shuffled).collect()) == order
 
 
-def test_running_history_without_sums_numbers_every_row(spark):
+@pytest.mark.parametrize("hot_rows", [None, 10, 10**9])
+def test_running_history_without_sums_numbers_every_row(spark, hot_rows):
     df = spark.createDataFrame([(1, D(2024, 1, d % 5 + 1), d) for d in range(50)], "g long, day date, k long")
-    out = running_history(df, ["g"], date_segment(F.col("day")), [F.col("k")], ordinal="n")
+    out = running_history(df, ["g"], date_segment(F.col("day")), [F.col("k")], ordinal="n", hot_rows=hot_rows)
     got = [r.n for r in out.orderBy("day", "k").collect()]
     assert got == list(range(1, 51))
