@@ -237,6 +237,12 @@ def invoice_aging(spark: SparkSession, location: str, as_of: dt.date | None = No
     return reports.invoice_aging(scan_invoices(spark, location), as_of)
 
 
+def vintage_curves(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    """Cumulative 30-days-past-due rate of each issue month by months on book."""
+    as_of = as_of or latest_load_date(spark, location)
+    return reports.vintage_curves(*_tables(spark, location, S.CONTRACTS, S.INVOICES), as_of)
+
+
 def delay_quantiles_by_segment(spark: SparkSession, location: str) -> DataFrame:
     return reports.delay_quantiles_by_segment(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens import schema as S
@@ -297,3 +297,73 @@ def schedule_reconciliation(contracts: DataFrame, invoices: DataFrame) -> DataFr
         total.alias("soma_faturas"),
         (total - F.col("valor_total")).cast(TOTAL).alias("diferenca"),
     )
+
+
+# Days past due at which an instalment counts as defaulted in the vintage curves.
+DEFAULT_DAYS = 30
+
+
+def default_events(invoices: DataFrame, as_of: dt.date, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Per contract, the first date on which one of its instalments reached ``days`` days past due.
+
+    An instalment reaches it on its due date plus ``days`` when it is still
+    ``Overdue`` then or was ``Paid`` later than that; only dates up to
+    ``as_of`` are observed. A partial-then-final minimum per contract.
+    """
+    cutoff = F.lit(as_of).cast("date")
+    event = F.date_add(F.col("data_vcto"), days)
+    late = (F.col("status") == S.STATUS_OVERDUE) | (
+        (F.col("status") == S.STATUS_PAID) & (F.col("data_pgto") > event)
+    )
+    return (
+        invoices.where(late & (event <= cutoff))
+        .groupBy("id_contrato")
+        .agg(F.min(event).alias("primeiro_default"))
+    )
+
+
+def _months(later: Column, earlier: Column) -> Column:
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+
+def vintage_curves(
+    contracts: DataFrame, invoices: DataFrame, as_of: dt.date, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """Cumulative default rate of each issue month by months on book.
+
+    For every issue month (``safra``) up to ``as_of`` and every month on book
+    0..(months from issue month to the month of ``as_of``): the contracts
+    issued that month, those whose first default (see :func:`default_events`)
+    fell at most that many months after the issue month, and their share. A
+    default dated before its issue month counts from month 0.
+
+    Contracts are reduced to one row each before they meet the invoices, and
+    the curve grid is built from one row per issue month, so the only wide
+    work is the per-contract minimum and one join on ``id_contrato``.
+    """
+    cutoff = F.lit(as_of).cast("date")
+    issued = contracts.where(F.col("data_emissao") <= cutoff).select(
+        "id_contrato", month_start(F.col("data_emissao")).alias("safra")
+    )
+    placed = issued.join(default_events(invoices, as_of, days), "id_contrato", "left").withColumn(
+        "meses", F.greatest(_months(F.col("primeiro_default"), F.col("safra")), F.lit(0))
+    )
+    firsts = placed.where(F.col("primeiro_default").isNotNull()).groupBy("safra", "meses").agg(
+        F.count(F.lit(1)).alias("novos")
+    )
+    sizes = placed.groupBy("safra").agg(F.count(F.lit(1)).alias("contratos"))
+    grid = sizes.select(
+        "safra",
+        "contratos",
+        F.explode(F.sequence(F.lit(0), _months(month_start(cutoff), F.col("safra")))).alias("meses"),
+    )
+    curve = grid.join(firsts, ["safra", "meses"], "left")
+    upto = Window.partitionBy("safra").orderBy("meses").rowsBetween(Window.unboundedPreceding, 0)
+    defaulted = F.sum(F.coalesce(F.col("novos"), F.lit(0))).over(upto)
+    return curve.select(
+        "safra",
+        F.col("meses").cast("int").alias("meses_desde_emissao"),
+        "contratos",
+        defaulted.cast("long").alias("inadimplentes"),
+        (defaulted.cast("double") / F.col("contratos").cast("double")).alias("taxa_inadimplencia"),
+    )
