@@ -56,11 +56,15 @@ def test_no_python_evaluation(tables, build):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
 
 
-def test_client_history_window_is_not_partitioned_by_client_alone(spark, tables):
+def test_hot_client_histories_take_the_segmented_plan(spark, tables):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = plan(behaviour.payment_anomalies(tables[S.INVOICES], tables[S.CONTRACTS]))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     windows = [line for line in text.splitlines() if "Window [" in line and "row_number()" in line]
-    assert windows and all("_seg" in line for line in windows)
+    # One window per ordinary client, one per (client, due date) segment for hot clients.
+    assert any("_seg" in line for line in windows)
+    assert any("_seg" not in line for line in windows)
+    # Hot clients are marked by a broadcast of their keys, whose count is bounded by rows / threshold.
+    assert "BroadcastHashJoin" in text
