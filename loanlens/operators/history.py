@@ -10,17 +10,19 @@ is computed exactly before it is rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.rounding import exact
-from loanlens.operators.joins import payment_delays
+from loanlens.operators.joins import marked_payment_delays
 from loanlens.operators.ordering import (
     HOT_GROUP_ROWS,
+    PIECE,
     date_segment,
+    piece_window,
     running_history,
     segment_offsets,
-    split_hot_groups,
+    shuffle_to_pieces,
 )
 
 
@@ -41,7 +43,10 @@ def _has(y: Column) -> Column:
 def instalment_history(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Numbers each client's paid instalments in history order.
 
-    ``delays`` has the columns of :func:`payment_delays`. Adds
+    ``delays`` has the columns of :func:`~loanlens.operators.joins.payment_delays`,
+    and may carry the ``_hot`` flag of
+    :func:`~loanlens.operators.joins.marked_payment_delays`, which then
+    replaces counting rows against ``hot_rows``. Adds
     ``ordem_parcela`` (1..n per client) and, over the client's earlier rows
     with a known delay, ``prior_n`` (count), ``prior_s`` (sum of delays) and
     ``prior_q`` (sum of squared delays).
@@ -60,7 +65,7 @@ def instalment_history(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS)
 
 def instalment_order(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Paid instalments of known contracts numbered 1..n per client by due date."""
-    ordered = instalment_history(payment_delays(invoices, contracts))
+    ordered = instalment_history(marked_payment_delays(invoices, contracts))
     return ordered.select(
         "id_cliente",
         "id_fatura",
@@ -87,7 +92,7 @@ def prior_moments(n: Column, s: Column, q: Column) -> tuple[Column, Column]:
 def prior_delay_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """For each paid instalment, count, mean and sample deviation of the same
     client's earlier known delays, unrounded."""
-    ordered = instalment_history(payment_delays(invoices, contracts))
+    ordered = instalment_history(marked_payment_delays(invoices, contracts))
     mean, sd = prior_moments(F.col("prior_n"), F.col("prior_s"), F.col("prior_q"))
     return ordered.select(
         "id_cliente",
@@ -105,57 +110,30 @@ def prior_delay_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
 def regression_sums(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Per client: rows, and the sums a least-squares fit of delay on ordinal needs.
 
-    ``delays`` has the columns of :func:`payment_delays`; x is the row's
+    ``delays`` is as for :func:`instalment_history`; x is the row's
     ordinal in the client's history and y its delay. Pairs with an unknown
     delay are skipped, but their rows count in ``linhas`` and keep their
     ordinals.
 
-    The sums are built per due-date segment and never joined back to the
-    rows. With r the position of a row inside its segment and o the number of
-    the client's rows in earlier segments, x = o + r, so
+    The rows are shuffled once, by piece (see
+    :mod:`loanlens.operators.ordering`): a whole ordinary client, or one due
+    date of a hot client. Sums are built per piece and never joined back to
+    the rows. With r the position of a row inside its piece and o the number
+    of the client's rows in earlier pieces (0 for an ordinary client), x = o + r, so
 
-    - Σx  = Σ over segments of (o·m + Σr),
-    - Σx² = Σ over segments of (o²·m + 2o·Σr + Σr²),
-    - Σxy = Σ over segments of (o·Σy + Σry),
+    - Σx  = Σ over pieces of (o·m + Σr),
+    - Σx² = Σ over pieces of (o²·m + 2o·Σr + Σr²),
+    - Σxy = Σ over pieces of (o·Σy + Σry),
 
-    with m, Σr, Σr², Σy and Σry taken over the segment's known pairs. The
-    rows are shuffled once, by (client, due date); everything after works on
-    one row per segment. Clients of at most ``hot_rows`` rows are numbered by
-    one window per client and summed directly; ``None`` segments every client.
+    with m, Σr, Σr², Σy and Σry taken over the piece's known pairs.
+    Everything after the shuffle works on one row per piece.
     """
-    if hot_rows is None:
-        return _segment_regression_sums(delays)
-    ordinary, hot = split_hot_groups(delays, ["id_cliente"], hot_rows)
-    direct = _direct_regression_sums(ordinary)
-    return direct.unionByName(_segment_regression_sums(hot))
-
-
-def _direct_regression_sums(delays: DataFrame) -> DataFrame:
-    whole = Window.partitionBy("id_cliente").orderBy(date_segment(F.col("data_vcto")).asc(), *history_within())
-    ordered = delays.withColumn("_x", F.row_number().over(whole).cast("long"))
-    y = F.col("dias_atraso").cast("long")
-    x = F.col("_x")
-    known = y.isNotNull()
-    return ordered.groupBy("id_cliente").agg(
-        F.count(F.lit(1)).alias("linhas"),
-        F.count(y).alias("pares"),
-        F.sum(y).alias("sy"),
-        F.sum(y * y).alias("syy"),
-        F.sum(F.when(known, exact(x))).alias("sx"),
-        F.sum(F.when(known, exact(x) * exact(x))).alias("sxx"),
-        F.sum(exact(x) * exact(y)).alias("sxy"),
-    )
-
-
-def _segment_regression_sums(delays: DataFrame) -> DataFrame:
-    seg = "_seg"
-    framed = delays.withColumn(seg, date_segment(F.col("data_vcto")))
-    position = Window.partitionBy("id_cliente", seg).orderBy(*history_within())
-    ranked = framed.withColumn("_r", F.row_number().over(position).cast("long"))
+    spread = shuffle_to_pieces(delays, ["id_cliente"], date_segment(F.col("data_vcto")), hot_rows)
+    ranked = spread.withColumn("_r", F.row_number().over(piece_window(["id_cliente"], history_within())).cast("long"))
     y = F.col("dias_atraso").cast("long")
     r = F.col("_r")
     known = y.isNotNull()
-    segments = ranked.groupBy("id_cliente", seg).agg(
+    pieces = ranked.groupBy("id_cliente", PIECE).agg(
         F.count(F.lit(1)).alias("_t_rows"),
         F.count(y).alias("m"),
         F.sum(y).alias("sy"),
@@ -164,7 +142,7 @@ def _segment_regression_sums(delays: DataFrame) -> DataFrame:
         F.sum(F.when(known, exact(r) * exact(r))).alias("r2"),
         F.sum(exact(r) * exact(y)).alias("ry"),
     )
-    placed = segment_offsets(segments, ["id_cliente"], seg, ["_t_rows"])
+    placed = segment_offsets(pieces, ["id_cliente"], PIECE, ["_t_rows"])
     o = exact(F.col("_o_t_rows"))
     m, r1 = exact(F.col("m")), exact(F.coalesce(F.col("r1"), F.lit(0)))
     return placed.groupBy("id_cliente").agg(
@@ -210,7 +188,7 @@ def slope_and_correlation(c: DataFrame) -> tuple[Column, Column]:
 
 def delay_regression(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per client: pairs used, unrounded slope and correlation of delay on ordinal."""
-    c = centred(regression_sums(payment_delays(invoices, contracts)))
+    c = centred(regression_sums(marked_payment_delays(invoices, contracts)))
     slope, corr = slope_and_correlation(c)
     return c.select(
         "id_cliente",

@@ -4,25 +4,22 @@ A client's payment history is ordered by due date across all of its
 contracts. The direct plan, ``Window.partitionBy(client).orderBy(...)``, sorts
 each client's history in one task; a corporate client that holds a large
 share of all invoices would then hold that share of the whole job in a single
-task. Here the history is cut into segments, one per (group, segment value) -
-for a client history, one per due date - and computed in two levels:
-
-1. Within a segment, a window gives each row its position and the running sums
-   of the rows before it. The segment shuffle spreads a hot group over as many
-   tasks as it has distinct segment values.
-2. Each segment's totals, a partial-then-final aggregate of the input, are
-   one row per segment. A window over those rows,
-   partitioned by group only, gives every segment the count and sums of all
-   earlier segments. Its size is bounded by the number of distinct due dates of
-   a group, not by its rows.
-
-Joining the offsets back gives the same ordinals and prior sums as a single
-window over the whole group.
-
-For an ordinary group the segments are nearly single rows, and the second
-level would double the work for nothing. So group sizes are counted first
-(a partial aggregate), and only groups above a row threshold take the two
-levels; the rest take one window per group.
+task.
+
+Here every row is shuffled once, to its *piece*. An ordinary group is one
+piece. A hot group - one holding more than a row threshold - is cut into one
+piece per segment value (for a client history, one per due date), so its rows
+spread over as many tasks as it has distinct segment values. Group sizes come
+from a partial-then-final count, and the hot keys, at most ``rows /
+threshold`` of them, are broadcast to mark the rows.
+
+Inside a piece, one window gives each row its position and the running sums
+of the rows before it. For hot groups, each piece's totals (an aggregate of
+the same shuffled rows, so no second shuffle of them) feed a window over one
+row per piece, partitioned by group, which gives every piece the count and
+sums of all earlier pieces. Adding those offsets gives the same ordinals and
+prior sums as a single window over the whole group. Ordinary groups need no
+offsets.
 """
 
 from __future__ import annotations
@@ -39,24 +36,52 @@ _NULL_SEGMENT = 2**31 - 1
 # being sorted in one task.
 HOT_GROUP_ROWS = 1_000_000
 
+# Boolean column marking rows of hot groups. A frame that already has it
+# (see loanlens.operators.joins.marked_payment_delays) is not counted again.
+HOT = "_hot"
+
+# Column holding a row's piece: null for a row of an ordinary group, the
+# segment value for a row of a hot group.
+PIECE = "_seg"
+
 
 def date_segment(day: Column) -> Column:
     """Non-null INT segment key that orders dates ascending with nulls last."""
     return F.coalesce(F.datediff(day, F.lit("1970-01-01").cast("date")), F.lit(_NULL_SEGMENT))
 
 
-def split_hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int) -> tuple[DataFrame, DataFrame]:
-    """(rows of ordinary groups, rows of groups holding more than ``hot_rows`` rows).
+def mark_hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int | None) -> DataFrame:
+    """``df`` with a boolean ``_hot``: does the row's group hold more than ``hot_rows`` rows?
 
     Group sizes come from a partial-then-final count. At most
     ``total rows / hot_rows`` groups can be hot, so the hot key list has a
-    proven size bound and is broadcast to mark the rows.
+    proven size bound and is broadcast. ``hot_rows=None`` marks every row hot.
     """
+    if hot_rows is None:
+        return df.withColumn(HOT, F.lit(True))
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.where(F.col("_size") > hot_rows).select(*group, F.lit(True).alias("_hot"))
+    hot = sizes.where(F.col("_size") > hot_rows).select(*group, F.lit(True).alias(HOT))
     marked = df.join(F.broadcast(hot), list(group), "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    return marked.where(~is_hot).drop("_hot"), marked.where(is_hot).drop("_hot")
+    return marked.withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
+
+
+def shuffle_to_pieces(df: DataFrame, group: Sequence[str], segment: Column, hot_rows: int | None) -> DataFrame:
+    """Rows shuffled once by (group, piece), with ``_key`` (the segment value) and ``_seg``.
+
+    ``_seg`` is null for rows of ordinary groups, whose piece is the whole
+    group, and the segment value for rows of hot groups. Rows are marked by
+    :func:`mark_hot_groups` unless ``df`` already has a ``_hot`` column
+    (``hot_rows=None`` still cuts every group).
+    """
+    marked = df if HOT in df.columns and hot_rows is not None else mark_hot_groups(df.drop(HOT), group, hot_rows)
+    framed = marked.withColumn("_key", segment)
+    framed = framed.withColumn(PIECE, F.when(F.col(HOT), F.col("_key")))
+    return framed.repartition(*group, PIECE)
+
+
+def piece_window(group: Sequence[str], within: Sequence[Column]) -> Window:
+    """Rows of one piece in history order: segment value, then ``within``."""
+    return Window.partitionBy(*group, PIECE).orderBy(F.col("_key").asc(), *within)
 
 
 def running_history(
@@ -76,55 +101,38 @@ def running_history(
     of the expression over the group's earlier rows, 0 when there are none.
     Rows equal in the whole order are numbered in any order among themselves.
 
-    Groups of at most ``hot_rows`` rows take one window per group; larger
-    groups take the two-level plan. ``hot_rows=None`` sends every group
-    through the two-level plan.
+    Groups of more than ``hot_rows`` rows are cut into one piece per segment
+    value; ``hot_rows=None`` cuts every group.
     """
-    if hot_rows is None:
-        return _two_level_history(df, group, segment, within, sums, ordinal)
-    ordinary, hot = split_hot_groups(df, group, hot_rows)
-    direct = _one_window_history(ordinary, group, segment, within, sums, ordinal)
-    return direct.unionByName(_two_level_history(hot, group, segment, within, sums, ordinal))
-
-
-def _one_window_history(df, group, segment, within, sums, ordinal) -> DataFrame:
-    sums = dict(sums or {})
-    whole = Window.partitionBy(*group).orderBy(segment.asc(), *within)
-    before = whole.rowsBetween(Window.unboundedPreceding, -1)
-    out = df.withColumn(ordinal, F.row_number().over(whole).cast("long"))
-    for name, expr in sums.items():
-        out = out.withColumn(f"prior_{name}", F.coalesce(F.sum(expr).over(before), F.lit(0)))
-    return out
-
-
-def _two_level_history(df, group, segment, within, sums, ordinal) -> DataFrame:
     sums = dict(sums or {})
-    seg = "_seg"
-    keys = [*group, seg]
-    framed = df.withColumn(seg, segment)
+    spread = shuffle_to_pieces(df, group, segment, hot_rows)
     for name, expr in sums.items():
-        framed = framed.withColumn(f"_v_{name}", expr)
+        spread = spread.withColumn(f"_v_{name}", expr)
+    keys = [*group, PIECE]
 
-    in_segment = Window.partitionBy(*keys).orderBy(*within)
-    before_row = in_segment.rowsBetween(Window.unboundedPreceding, -1)
-    rows = framed.withColumn("_r", F.row_number().over(in_segment))
+    in_piece = piece_window(group, within)
+    before_row = in_piece.rowsBetween(Window.unboundedPreceding, -1)
+    rows = spread.withColumn("_r", F.row_number().over(in_piece))
     for name in sums:
         rows = rows.withColumn(f"_p_{name}", F.sum(F.col(f"_v_{name}")).over(before_row))
 
     totals = ["_t_rows", *[f"_t_{name}" for name in sums]]
-    segments = framed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_t_rows"), *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums]
+    pieces = (
+        spread.where(F.col(HOT))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_t_rows"), *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
     )
-    offsets = segment_offsets(segments, group, seg, totals).select(
+    offsets = segment_offsets(pieces, group, PIECE, totals).select(
         *[F.col(k).alias(f"_o_{k}") for k in keys], *[F.col(f"_o{t}") for t in totals]
     )
 
-    joined = rows.join(offsets, [rows[k] == offsets[f"_o_{k}"] for k in keys], "inner")
-    out = joined.withColumn(ordinal, (F.col("_o_t_rows") + F.col("_r")).cast("long"))
+    # Rows of ordinary groups have a null piece, match no offsets and keep 0.
+    joined = rows.join(offsets, [rows[k] == offsets[f"_o_{k}"] for k in keys], "left")
+    out = joined.withColumn(ordinal, (F.coalesce(F.col("_o_t_rows"), F.lit(0)) + F.col("_r")).cast("long"))
     for name in sums:
         out = out.withColumn(
             f"prior_{name}",
-            F.col(f"_o_t_{name}") + F.coalesce(F.col(f"_p_{name}"), F.lit(0)),
+            F.coalesce(F.col(f"_o_t_{name}"), F.lit(0)) + F.coalesce(F.col(f"_p_{name}"), F.lit(0)),
         )
     helper = [c for c in out.columns if c.startswith("_")]
     return out.drop(*helper)

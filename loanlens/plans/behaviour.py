@@ -2,9 +2,9 @@
 
 Both reports look at a client's paid instalments across all of the client's
 contracts, in due-date order. The history is numbered with the ordering of
-:mod:`loanlens.operators.ordering`: one window per ordinary client, and two
-levels (per due date, then offsets) for a client holding a large share of all
-invoices, so that such a client is spread over many tasks.
+:mod:`loanlens.operators.ordering`: one shuffle of the rows, with one window
+per ordinary client, and one per due date plus offsets for a client holding a
+large share of all invoices, so that such a client is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from loanlens.operators.history import (
     regression_sums,
     slope_and_correlation,
 )
-from loanlens.operators.joins import payment_delays
+from loanlens.operators.joins import marked_payment_delays, payment_delays
 
 # Days added to the client's own deviation before a payment counts as unusual.
 TOLERANCE_DAYS = 3
@@ -61,7 +61,7 @@ def payment_anomalies(
     deviation of the earlier known delays, rounded half away from zero to one
     decimal for display; the label uses the unrounded values.
     """
-    ordered = instalment_history(payment_delays(invoices, contracts))
+    ordered = instalment_history(marked_payment_delays(invoices, contracts))
     n, s, q = F.col("prior_n"), F.col("prior_s"), F.col("prior_q")
     report = ordered.select(
         "id_cliente",
@@ -97,7 +97,7 @@ def client_paid_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def trend_statistics(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per client with a paid instalment: count, rounded mean delay, slope and correlation."""
-    c = centred(regression_sums(payment_delays(invoices, contracts)))
+    c = centred(regression_sums(marked_payment_delays(invoices, contracts)))
     cxx, cxy = F.col("cxx"), F.col("cxy")
     _, corr = slope_and_correlation(c)
     return c.select(

@@ -56,15 +56,34 @@ def test_no_python_evaluation(tables, build):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
 
 
-def test_hot_client_histories_take_the_segmented_plan(spark, tables):
+def _static_plan(spark, df) -> str:
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        text = plan(behaviour.payment_anomalies(tables[S.INVOICES], tables[S.CONTRACTS]))
+        return plan(df)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def _invoice_scans(text: str) -> list[str]:
+    return [line for line in text.splitlines() if "FileScan parquet" in line and "invoices" in line]
+
+
+def test_client_histories_shuffle_rows_once_into_pieces(spark, tables):
+    text = _static_plan(spark, behaviour.payment_anomalies(tables[S.INVOICES], tables[S.CONTRACTS]))
     windows = [line for line in text.splitlines() if "Window [" in line and "row_number()" in line]
-    # One window per ordinary client, one per (client, due date) segment for hot clients.
-    assert any("_seg" in line for line in windows)
-    assert any("_seg" not in line for line in windows)
-    # Hot clients are marked by a broadcast of their keys, whose count is bounded by rows / threshold.
+    # One window over pieces: a whole ordinary client, or one due date of a hot client.
+    assert len(windows) == 1 and "_seg" in windows[0]
+    assert text.count("REPARTITION_BY_COL") == 2  # all rows once; hot rows again for piece totals
+    # Client sizes are counted per contract before they meet the contracts.
+    assert "HashAggregate(keys=[id_contrato#" in text and "partial_count(1)" in text
+    # Invoices are read to size clients, for the history, and for the hot pieces' totals.
+    assert len(_invoice_scans(text)) == 3
     assert "BroadcastHashJoin" in text
+
+
+def test_regression_sums_come_from_the_one_row_shuffle(spark, tables):
+    text = _static_plan(
+        spark, behaviour.client_delay_trend(tables[S.INVOICES], tables[S.CONTRACTS], tables[S.BORROWERS])
+    )
+    assert text.count("REPARTITION_BY_COL") == 1
+    assert len(_invoice_scans(text)) == 2
