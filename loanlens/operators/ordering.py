@@ -14,10 +14,10 @@ from a partial-then-final count, and the hot keys, at most ``rows /
 threshold`` of them, are broadcast to mark the rows.
 
 Inside a piece, one window gives each row its position and the running sums
-of the rows before it. For hot groups, each piece's totals (an aggregate of
-the same shuffled rows, so no second shuffle of them) feed a window over one
-row per piece, partitioned by group, which gives every piece the count and
-sums of all earlier pieces. Adding those offsets gives the same ordinals and
+of the rows before it. For hot groups, each piece's totals (a
+partial-then-final aggregate, so each task sends one row per piece it holds)
+feed a window over one row per piece, partitioned by group, which gives every
+piece the count and sums of all earlier pieces. Adding those offsets gives the same ordinals and
 prior sums as a single window over the whole group. Ordinary groups need no
 offsets.
 """
@@ -65,8 +65,8 @@ def mark_hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int | None) -
     return marked.withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
 
 
-def shuffle_to_pieces(df: DataFrame, group: Sequence[str], segment: Column, hot_rows: int | None) -> DataFrame:
-    """Rows shuffled once by (group, piece), with ``_key`` (the segment value) and ``_seg``.
+def cut_into_pieces(df: DataFrame, group: Sequence[str], segment: Column, hot_rows: int | None) -> DataFrame:
+    """``df`` with ``_key`` (the segment value) and ``_seg`` (the row's piece), not yet shuffled.
 
     ``_seg`` is null for rows of ordinary groups, whose piece is the whole
     group, and the segment value for rows of hot groups. Rows are marked by
@@ -75,8 +75,12 @@ def shuffle_to_pieces(df: DataFrame, group: Sequence[str], segment: Column, hot_
     """
     marked = df if HOT in df.columns and hot_rows is not None else mark_hot_groups(df.drop(HOT), group, hot_rows)
     framed = marked.withColumn("_key", segment)
-    framed = framed.withColumn(PIECE, F.when(F.col(HOT), F.col("_key")))
-    return framed.repartition(*group, PIECE)
+    return framed.withColumn(PIECE, F.when(F.col(HOT), F.col("_key")))
+
+
+def shuffle_to_pieces(df: DataFrame, group: Sequence[str], segment: Column, hot_rows: int | None) -> DataFrame:
+    """The rows of :func:`cut_into_pieces` shuffled once by (group, piece)."""
+    return cut_into_pieces(df, group, segment, hot_rows).repartition(*group, PIECE)
 
 
 def piece_window(group: Sequence[str], within: Sequence[Column]) -> Window:
@@ -105,10 +109,11 @@ def running_history(
     value; ``hot_rows=None`` cuts every group.
     """
     sums = dict(sums or {})
-    spread = shuffle_to_pieces(df, group, segment, hot_rows)
+    framed = cut_into_pieces(df, group, segment, hot_rows)
     for name, expr in sums.items():
-        spread = spread.withColumn(f"_v_{name}", expr)
+        framed = framed.withColumn(f"_v_{name}", expr)
     keys = [*group, PIECE]
+    spread = framed.repartition(*keys)
 
     in_piece = piece_window(group, within)
     before_row = in_piece.rowsBetween(Window.unboundedPreceding, -1)
@@ -116,9 +121,11 @@ def running_history(
     for name in sums:
         rows = rows.withColumn(f"_p_{name}", F.sum(F.col(f"_v_{name}")).over(before_row))
 
+    # Piece totals are aggregated from the unshuffled rows, partial before
+    # the shuffle, so each task sends one row per piece it holds.
     totals = ["_t_rows", *[f"_t_{name}" for name in sums]]
     pieces = (
-        spread.where(F.col(HOT))
+        framed.where(F.col(HOT))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_t_rows"), *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
     )

@@ -73,7 +73,9 @@ def test_client_histories_shuffle_rows_once_into_pieces(spark, tables):
     windows = [line for line in text.splitlines() if "Window [" in line and "row_number()" in line]
     # One window over pieces: a whole ordinary client, or one due date of a hot client.
     assert len(windows) == 1 and "_seg" in windows[0]
-    assert text.count("REPARTITION_BY_COL") == 2  # all rows once; hot rows again for piece totals
+    assert text.count("REPARTITION_BY_COL") == 1  # every row shuffled once
+    # Hot pieces' totals are reduced before their shuffle, one row per piece and task.
+    assert "partial_count(1), partial_sum(_v_n" in text
     # Client sizes are counted per contract before they meet the contracts.
     assert "HashAggregate(keys=[id_contrato#" in text and "partial_count(1)" in text
     # Invoices are read to size clients, for the history, and for the hot pieces' totals.

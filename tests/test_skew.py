@@ -35,10 +35,10 @@ def hot_portfolio(spark, rows_per_day=40, days=60):
 
 
 @pytest.mark.parametrize("hot_rows", [None, 100, 10**9])
-def test_two_level_history_equals_single_window(spark, hot_rows):
+def test_piece_history_equals_single_window(spark, hot_rows):
     invoices, contracts = hot_portfolio(spark)
     delays = payment_delays(invoices, contracts)
-    two_level = instalment_history(delays, hot_rows)
+    pieced = instalment_history(delays, hot_rows)
     w = Window.partitionBy("id_cliente").orderBy(
         F.col("data_vcto").asc_nulls_last(), "id_fatura", "id_contrato", "num_parcela", F.col("data_pgto").asc_nulls_last()
     )
@@ -52,7 +52,7 @@ def test_two_level_history_equals_single_window(spark, hot_rows):
         F.coalesce(F.sum(y * y).over(prior), F.lit(0)).alias("prior_q"),
     )
     cols = ["id_fatura", "ordem_parcela", "prior_n", "prior_s", "prior_q"]
-    got = sorted(tuple(r) for r in two_level.select(*cols).collect())
+    got = sorted(tuple(r) for r in pieced.select(*cols).collect())
     want = sorted(tuple(r) for r in direct.select(*cols).collect())
     assert got == want
 
