@@ -109,11 +109,16 @@ def running_history(
     value; ``hot_rows=None`` cuts every group.
     """
     sums = dict(sums or {})
-    framed = cut_into_pieces(df, group, segment, hot_rows)
+    cut = cut_into_pieces(df, group, segment, hot_rows)
+    keys = [*group, PIECE]
+    # The summed expressions are added on each side of the shuffle, so that
+    # the shuffle itself is the same as that of other histories of the same
+    # rows and can be reused by them.
+    spread = cut.repartition(*keys)
+    framed = cut
     for name, expr in sums.items():
+        spread = spread.withColumn(f"_v_{name}", expr)
         framed = framed.withColumn(f"_v_{name}", expr)
-    keys = [*group, PIECE]
-    spread = framed.repartition(*keys)
 
     in_piece = piece_window(group, within)
     before_row = in_piece.rowsBetween(Window.unboundedPreceding, -1)

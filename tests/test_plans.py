@@ -89,3 +89,11 @@ def test_regression_sums_come_from_the_one_row_shuffle(spark, tables):
     )
     assert text.count("REPARTITION_BY_COL") == 1
     assert len(_invoice_scans(text)) == 2
+
+
+def test_risk_profile_shares_one_row_shuffle_between_anomalies_and_trend(spark, tables):
+    text = _static_plan(spark, reports.client_risk_profile(tables[S.INVOICES], tables[S.CONTRACTS], tables[S.BORROWERS]))
+    # The paid rows are repartitioned into pieces once; the trend reuses that shuffle.
+    lines = [line for line in text.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len(lines) == 2
+    assert sum("ReusedExchange" in line for line in lines) == 1
