@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.history import instalment_history, regression_sums
-from loanlens.operators.joins import payment_delays
+from loanlens.operators.joins import hot_clients, marked_payment_delays, payment_delays
 from loanlens.operators.ordering import date_segment, running_history
 from loanlens.plans.defaults import fpd_spd, payment_order
 from builders import D, contracts_df, invoice, invoices_df
@@ -77,6 +77,22 @@ def test_regression_sums_equal_sums_over_ordinals(spark, hot_rows):
     assert got == want
 
 
+def test_clients_flagged_before_the_join_give_the_same_history_and_sums(spark):
+    invoices, contracts = hot_portfolio(spark)
+    # Client 1 holds 2401 paid rows, every other client 24.
+    assert [r.id_cliente for r in hot_clients(invoices, contracts, 100).collect()] == [1]
+    marked = marked_payment_delays(invoices, contracts, hot_rows=100)
+    assert {r.id_cliente for r in marked.where("_hot").select("id_cliente").distinct().collect()} == {1}
+    delays = payment_delays(invoices, contracts)
+    cols = ["id_fatura", "ordem_parcela", "prior_n", "prior_s", "prior_q"]
+    flagged = sorted(tuple(r) for r in instalment_history(marked).select(*cols).collect())
+    single = sorted(tuple(r) for r in instalment_history(delays, hot_rows=10**9).select(*cols).collect())
+    assert flagged == single
+    assert sorted(map(tuple, regression_sums(marked).collect())) == sorted(
+        map(tuple, regression_sums(delays, hot_rows=10**9).collect())
+    )
+
+
 def test_results_do_not_depend_on_input_partitioning(spark):
     invoices, contracts = hot_portfolio(spark, rows_per_day=10, days=20)
     base = sorted(tuple(r) for r in fpd_spd(invoices).collect())
