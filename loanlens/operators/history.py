@@ -17,8 +17,10 @@ from loanlens.functions.rounding import exact
 from loanlens.operators.joins import marked_payment_delays
 from loanlens.operators.ordering import (
     HOT_GROUP_ROWS,
+    ID_RANGE_BITS,
     PIECE,
     date_segment,
+    id_range,
     piece_window,
     running_history,
     segment_offsets,
@@ -40,7 +42,9 @@ def _has(y: Column) -> Column:
     return F.when(y.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def instalment_history(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def instalment_history(
+    delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS, split_bits: int = ID_RANGE_BITS
+) -> DataFrame:
     """Numbers each client's paid instalments in history order.
 
     ``delays`` has the columns of :func:`~loanlens.operators.joins.payment_delays`,
@@ -50,6 +54,9 @@ def instalment_history(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS)
     ``ordem_parcela`` (1..n per client) and, over the client's earlier rows
     with a known delay, ``prior_n`` (count), ``prior_s`` (sum of delays) and
     ``prior_q`` (sum of squared delays).
+
+    A hot client's rows are cut by due date and by ``id_fatura`` range of
+    width ``2**split_bits``, the first key of the order within a due date.
     """
     y = F.col("dias_atraso").cast("long")
     return running_history(
@@ -60,6 +67,7 @@ def instalment_history(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS)
         sums={"n": _has(y), "s": y, "q": y * y},
         ordinal="ordem_parcela",
         hot_rows=hot_rows,
+        split=id_range(F.col("id_fatura"), split_bits),
     )
 
 
@@ -107,7 +115,9 @@ def prior_delay_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def regression_sums(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def regression_sums(
+    delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS, split_bits: int = ID_RANGE_BITS
+) -> DataFrame:
     """Per client: rows, and the sums a least-squares fit of delay on ordinal needs.
 
     ``delays`` is as for :func:`instalment_history`; x is the row's
@@ -117,9 +127,10 @@ def regression_sums(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) ->
 
     The rows are shuffled once, by piece (see
     :mod:`loanlens.operators.ordering`): a whole ordinary client, or one due
-    date of a hot client. Sums are built per piece and never joined back to
-    the rows. With r the position of a row inside its piece and o the number
-    of the client's rows in earlier pieces (0 for an ordinary client), x = o + r, so
+    date and ``id_fatura`` range of a hot client. Sums are built per piece and
+    never joined back to the rows. With r the position of a row inside its
+    piece and o the number of the client's rows in earlier pieces (0 for an
+    ordinary client), x = o + r, so
 
     - Σx  = Σ over pieces of (o·m + Σr),
     - Σx² = Σ over pieces of (o²·m + 2o·Σr + Σr²),
@@ -128,7 +139,9 @@ def regression_sums(delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS) ->
     with m, Σr, Σr², Σy and Σry taken over the piece's known pairs.
     Everything after the shuffle works on one row per piece.
     """
-    spread = shuffle_to_pieces(delays, ["id_cliente"], date_segment(F.col("data_vcto")), hot_rows)
+    spread = shuffle_to_pieces(
+        delays, ["id_cliente"], date_segment(F.col("data_vcto")), hot_rows, id_range(F.col("id_fatura"), split_bits)
+    )
     ranked = spread.withColumn("_r", F.row_number().over(piece_window(["id_cliente"], history_within())).cast("long"))
     y = F.col("dias_atraso").cast("long")
     r = F.col("_r")

@@ -8,8 +8,11 @@ task.
 
 Here every row is shuffled once, to its *piece*. An ordinary group is one
 piece. A hot group - one holding more than a row threshold - is cut into one
-piece per segment value (for a client history, one per due date), so its rows
-spread over as many tasks as it has distinct segment values. Group sizes come
+piece per segment value (for a client history, one per due date), and, where
+a split key is given, per range of that key, so its rows spread over as many
+tasks as it has pieces. The split key must never decrease in the order within
+a segment (for a client history, the range of ``id_fatura``), so that a single
+due date holding a large share of all rows is spread too. Group sizes come
 from a partial-then-final count, and the hot keys, at most ``rows /
 threshold`` of them, are broadcast to mark the rows.
 
@@ -41,15 +44,25 @@ HOT_GROUP_ROWS = 1_000_000
 HOT = "_hot"
 
 # Column holding a row's piece: null for a row of an ordinary group, the
-# segment value for a row of a hot group.
+# segment value (or the segment value and split range) for a row of a hot group.
 PIECE = "_seg"
 
+# Width, as a power of two, of the id ranges that cut a hot group's segment.
+# With dense ids a piece holds at most 2**20 distinct ids, and a group has at
+# most (id span / 2**20) more pieces than it has segment values.
+ID_RANGE_BITS = 20
+
 
 def date_segment(day: Column) -> Column:
     """Non-null INT segment key that orders dates ascending with nulls last."""
     return F.coalesce(F.datediff(day, F.lit("1970-01-01").cast("date")), F.lit(_NULL_SEGMENT))
 
 
+def id_range(key: Column, bits: int = ID_RANGE_BITS) -> Column:
+    """Non-null LONG that never decreases as ``key`` ascends, nulls first: the range of width ``2**bits`` holding it."""
+    return F.coalesce(F.shiftright(key.cast("long"), bits), F.lit(-(2**63)))
+
+
 def mark_hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int | None) -> DataFrame:
     """``df`` with a boolean ``_hot``: does the row's group hold more than ``hot_rows`` rows?
 
@@ -65,22 +78,29 @@ def mark_hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int | None) -
     return marked.withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
 
 
-def cut_into_pieces(df: DataFrame, group: Sequence[str], segment: Column, hot_rows: int | None) -> DataFrame:
+def cut_into_pieces(
+    df: DataFrame, group: Sequence[str], segment: Column, hot_rows: int | None, split: Column | None = None
+) -> DataFrame:
     """``df`` with ``_key`` (the segment value) and ``_seg`` (the row's piece), not yet shuffled.
 
     ``_seg`` is null for rows of ordinary groups, whose piece is the whole
-    group, and the segment value for rows of hot groups. Rows are marked by
+    group, and for rows of hot groups the segment value, or with ``split``
+    (a non-null key that never decreases in the order within a segment, see
+    :func:`id_range`) a struct of segment value and split key. Rows are marked by
     :func:`mark_hot_groups` unless ``df`` already has a ``_hot`` column
     (``hot_rows=None`` still cuts every group).
     """
     marked = df if HOT in df.columns and hot_rows is not None else mark_hot_groups(df.drop(HOT), group, hot_rows)
     framed = marked.withColumn("_key", segment)
-    return framed.withColumn(PIECE, F.when(F.col(HOT), F.col("_key")))
+    piece = F.col("_key") if split is None else F.struct(F.col("_key").alias("k"), split.alias("r"))
+    return framed.withColumn(PIECE, F.when(F.col(HOT), piece))
 
 
-def shuffle_to_pieces(df: DataFrame, group: Sequence[str], segment: Column, hot_rows: int | None) -> DataFrame:
+def shuffle_to_pieces(
+    df: DataFrame, group: Sequence[str], segment: Column, hot_rows: int | None, split: Column | None = None
+) -> DataFrame:
     """The rows of :func:`cut_into_pieces` shuffled once by (group, piece)."""
-    return cut_into_pieces(df, group, segment, hot_rows).repartition(*group, PIECE)
+    return cut_into_pieces(df, group, segment, hot_rows, split).repartition(*group, PIECE)
 
 
 def piece_window(group: Sequence[str], within: Sequence[Column]) -> Window:
@@ -96,6 +116,7 @@ def running_history(
     sums: Mapping[str, Column] | None = None,
     ordinal: str = "ordinal",
     hot_rows: int | None = HOT_GROUP_ROWS,
+    split: Column | None = None,
 ) -> DataFrame:
     """Adds an ordinal and prior running sums per group.
 
@@ -106,10 +127,11 @@ def running_history(
     Rows equal in the whole order are numbered in any order among themselves.
 
     Groups of more than ``hot_rows`` rows are cut into one piece per segment
-    value; ``hot_rows=None`` cuts every group.
+    value, and per ``split`` key if given (see :func:`cut_into_pieces`);
+    ``hot_rows=None`` cuts every group.
     """
     sums = dict(sums or {})
-    cut = cut_into_pieces(df, group, segment, hot_rows)
+    cut = cut_into_pieces(df, group, segment, hot_rows, split)
     keys = [*group, PIECE]
     # The summed expressions are added on each side of the shuffle, so that
     # the shuffle itself is the same as that of other histories of the same

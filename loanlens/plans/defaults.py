@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.dates import in_month_of
 from loanlens.functions.labels import fpd_flag, spd_flag, spd_flag_any_default
 from loanlens.operators.filters import dated_payments
-from loanlens.operators.ordering import date_segment, running_history, top_k_per_group
+from loanlens.operators.ordering import date_segment, id_range, running_history, top_k_per_group
 
 REPORT_COLUMNS = (
     "id_contrato",
@@ -47,8 +47,9 @@ def payment_order(invoices: DataFrame) -> DataFrame:
 
     Every paid row with a date counts, repeats included, whichever instalment
     it settled. A contract's payments are segmented by payment date (see
-    :func:`loanlens.operators.ordering.running_history`), so a contract with
-    a huge number of payments is spread over many tasks.
+    :func:`loanlens.operators.ordering.running_history`) and ``id_fatura``
+    range, so a contract with a huge number of payments is spread over many
+    tasks.
     """
     paid = dated_payments(invoices).select("id_contrato", "id_fatura", "data_pgto")
     ordered = running_history(
@@ -57,6 +58,7 @@ def payment_order(invoices: DataFrame) -> DataFrame:
         segment=date_segment(F.col("data_pgto")),
         within=[F.col("id_fatura").asc()],
         ordinal="ordem_pagamento",
+        split=id_range(F.col("id_fatura")),
     )
     return ordered.select("id_contrato", "id_fatura", "data_pgto", "ordem_pagamento")
 

@@ -77,6 +77,25 @@ def test_regression_sums_equal_sums_over_ordinals(spark, hot_rows):
     assert got == want
 
 
+@pytest.mark.parametrize("split_bits", [0, 3])
+def test_one_hot_due_date_is_cut_by_id_range(spark, split_bits):
+    # One client's 200 rows share one due date; ranges of 2**split_bits ids cut that day.
+    rows = [
+        invoice(k, 1, 1, D(2023, 1, 10), "Paid", D(2023, 1, 10) + dt.timedelta(days=k % 9 - 4))
+        for k in range(1, 201)
+    ]
+    rows += [invoice(300 + k, 2, k, D(2023, 2, k), "Paid", D(2023, 2, k + 1)) for k in range(1, 6)]
+    rows += [invoice(50, 1, 2, D(2023, 1, 10), "Paid", None)]  # a repeated id on the hot day
+    delays = payment_delays(invoices_df(spark, rows), contracts_df(spark, [(1, 1), (2, 2)]))
+    cols = ["id_fatura", "id_contrato", "num_parcela", "ordem_parcela", "prior_n", "prior_s", "prior_q"]
+    cut = sorted(tuple(r) for r in instalment_history(delays, 50, split_bits).select(*cols).collect())
+    single = sorted(tuple(r) for r in instalment_history(delays, 10**9).select(*cols).collect())
+    assert cut == single
+    assert sorted(map(tuple, regression_sums(delays, 50, split_bits).collect())) == sorted(
+        map(tuple, regression_sums(delays, 10**9).collect())
+    )
+
+
 def test_clients_flagged_before_the_join_give_the_same_history_and_sums(spark):
     invoices, contracts = hot_portfolio(spark)
     # Client 1 holds 2401 paid rows, every other client 24.
