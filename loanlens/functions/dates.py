@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,8 @@ def in_month_of(paid: Column, due: Column) -> Column:
 def add_days(day: Column, days: Column) -> Column:
     """``day`` plus ``days`` days; ``days`` is cast to INT as date_add needs."""
     return F.date_add(day, days.cast("int"))
+
+
+def load_time(moment: dt.datetime) -> Column:
+    """``moment`` as a time without a zone, whatever zones the driver and the session are in."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -61,12 +61,16 @@ def round_root(p: Column, q: Column, digits: int) -> Column:
     )
 
 
-def round_double(x: Column, digits: int) -> Column:
-    """Half-away-from-zero rounding of a double with no exact integer form.
+def round_correlation(cxx: Column, cyy: Column, cxy: Column, digits: int) -> Column:
+    """``cxy / sqrt(cxx·cyy)`` rounded half away from zero to ``digits`` decimals.
 
-    Used for the correlation, whose exact radicand would overflow any
-    fixed-width integer at scale.
+    Null when either spread is zero. As in :func:`round_root`, the square of
+    twice the scaled value is an odd perfect square at an exact tie. The factor
+    makes up for the last bits that doubles lose in its root, so that the tie
+    still goes up.
     """
     scale = float(10**digits)
-    magnitude = F.floor(F.abs(x) * scale + 0.5)
-    return F.when(x < 0, -magnitude).otherwise(magnitude).cast("double") / F.lit(scale)
+    x, y, xy = (c.cast("double") for c in (cxx, cyy, cxy))
+    doubled = F.sqrt((xy * xy / x) / y * (4 * scale * scale)) * (1 + 1e-13)
+    magnitude = F.floor((doubled + 1) / 2).cast("double") / F.lit(scale)
+    return F.when((cxx > 0) & (cyy > 0), F.when((xy < 0) & (magnitude > 0), -magnitude).otherwise(magnitude))

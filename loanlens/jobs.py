@@ -138,7 +138,7 @@ def dues_with_payments(spark: SparkSession, location: str) -> DataFrame:
 
 def fpd_spd_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """FPD / SPD per contract, written as a report table; ordered by contract."""
-    report = defaults.fpd_spd(scan_invoices(spark, location))
+    report = defaults.fpd_spd(scan_invoices(spark, location), sort=False)
     return _write_report(spark, report, "fpd_spd", output).orderBy("id_contrato")
 
 
@@ -148,15 +148,17 @@ def fpd_spd_header_rule(spark: SparkSession, location: str) -> DataFrame:
 
 
 def payment_anomalies_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Point anomalies of each paid instalment, written as a report table."""
+    """Point anomalies of each paid instalment, written as a report table; ordered by client and history."""
     invoices, contracts = _tables(spark, location, S.INVOICES, S.CONTRACTS)
-    return _write_report(spark, behaviour.payment_anomalies(invoices, contracts), "payment_anomalies", output)
+    report = behaviour.payment_anomalies(invoices, contracts, sort=False, ordinal=True)
+    written = _write_report(spark, report, "payment_anomalies", output)
+    return written.orderBy("id_cliente", "ordem_parcela").drop("ordem_parcela")
 
 
 def client_delay_trend_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Delay trend per client, written as a report table; ordered by client."""
     invoices, contracts, borrowers = _tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS)
-    report = behaviour.client_delay_trend(invoices, contracts, borrowers)
+    report = behaviour.client_delay_trend(invoices, contracts, borrowers, sort=False)
     return _write_report(spark, report, "client_delay_trend", output).orderBy("id_cliente")
 
 

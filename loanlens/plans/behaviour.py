@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.labels import BETTER, NO_HISTORY, WITHIN, WORSE, trend_label
-from loanlens.functions.rounding import exact, round_double, round_ratio, round_root
+from loanlens.functions.rounding import exact, round_correlation, round_ratio, round_root
 from loanlens.operators.history import (
     centred,
     instalment_history,
     regression_sums,
-    slope_and_correlation,
 )
 from loanlens.operators.joins import marked_payment_delays, payment_delays
 
@@ -54,12 +53,14 @@ def payment_anomalies(
     contracts: DataFrame,
     tolerance: int = TOLERANCE_DAYS,
     sort: bool = True,
+    ordinal: bool = False,
 ) -> DataFrame:
     """Labels each paid instalment against the same client's earlier ones.
 
     ``media_historica`` and ``desvio_historico`` are the mean and sample
     deviation of the earlier known delays, rounded half away from zero to one
-    decimal for display; the label uses the unrounded values.
+    decimal for display; the label uses the unrounded values. With ``ordinal``
+    the report keeps ``ordem_parcela``, each row's place in the client's history.
     """
     ordered = instalment_history(marked_payment_delays(invoices, contracts))
     n, s, q = F.col("prior_n"), F.col("prior_s"), F.col("prior_q")
@@ -78,7 +79,7 @@ def payment_anomalies(
     )
     if sort:
         report = report.orderBy("id_cliente", "ordem_parcela")
-    return report.drop("ordem_parcela")
+    return report if ordinal else report.drop("ordem_parcela")
 
 
 def client_paid_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -99,13 +100,12 @@ def trend_statistics(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per client with a paid instalment: count, rounded mean delay, slope and correlation."""
     c = centred(regression_sums(marked_payment_delays(invoices, contracts)))
     cxx, cxy = F.col("cxx"), F.col("cxy")
-    _, corr = slope_and_correlation(c)
     return c.select(
         "id_cliente",
         F.col("linhas").cast("long").alias("qtd_parcelas_pagas"),
         round_ratio(F.col("sy"), F.col("pares"), 1).alias("media_atraso"),
         F.when(cxx > 0, round_ratio(cxy, cxx, 2)).alias("slope"),
-        round_double(corr, 2).alias("correlacao"),
+        round_correlation(cxx, F.col("cyy"), cxy, 2).alias("correlacao"),
     )
 
 

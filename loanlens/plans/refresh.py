@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.dates import load_time
 from loanlens.operators.joins import contract_owner
 from loanlens.plans.behaviour import client_delay_trend, payment_anomalies
 from loanlens.plans.defaults import fpd_spd
@@ -47,7 +48,7 @@ def risk_reports_refresh(
 
 
 def _in_window(df: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    return df.where((F.col("criado_em") >= F.lit(start)) & (F.col("criado_em") < F.lit(end)))
+    return df.where((F.col("criado_em") >= load_time(start)) & (F.col("criado_em") < load_time(end)))
 
 
 def merge_by_key(report: DataFrame, changed: DataFrame, keys: DataFrame, key: str) -> DataFrame:

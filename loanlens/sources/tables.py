@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens import schema as S
+from loanlens.functions.dates import load_time
 
 
 def table_path(location: str, table: str) -> str:
@@ -51,11 +52,11 @@ def conform_schema(
     """
     present = set(df.columns)
     if loaded_at is None:
-        load_time = F.localtimestamp()
+        missing = F.localtimestamp()
     elif isinstance(loaded_at, Column):
-        load_time = loaded_at
+        missing = loaded_at
     else:
-        load_time = F.lit(loaded_at)
+        missing = load_time(loaded_at)
     cols = []
     for field in S.SCHEMAS[table].fields:
         if field.name in present:
@@ -63,6 +64,6 @@ def conform_schema(
         else:
             value = F.lit(None).cast(field.dataType)
         if field.name == "criado_em" and stamp:
-            value = F.coalesce(value, load_time.cast(field.dataType))
+            value = F.coalesce(value, missing.cast(field.dataType))
         cols.append(value.alias(field.name))
     return df.select(*cols)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlens import schema as S
 from loanlens.functions.text import fold_channel
 from loanlens.sources.storage import has_version, replace_table
+from loanlens.streaming.reports import stream_name
 
 
 def cpc_counts(contacts: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def cpc_rate_streaming(
     contact); its state holds one key per contact seen, kept in the state
     store under ``checkpoint``. The aggregate runs in complete mode and each
     batch writes the whole (small) per-channel result as a new committed
-    version tagged with the batch id.
+    version tagged with the stream and batch id.
     """
     stream = (
         spark.readStream.schema(S.SCHEMAS[S.DEBT_COLLECTION]).option("recursiveFileLookup", "true").parquet(landing)
@@ -37,7 +38,7 @@ def cpc_rate_streaming(
     rates = cpc_counts(stream.dropDuplicates(["id_debt_collection"]))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id}"
+        tag = f"{stream_name(spark)}-b{batch_id}"
         if not has_version(spark, result, tag):
             replace_table(batch, result, tag=tag)
 

@@ -5,12 +5,14 @@ history, so these reports cannot be streaming aggregates of the new rows
 alone. Each micro-batch is handled in ``foreachBatch`` as an ordinary batch
 job:
 
-1. the batch's rows are stored under ``received/batch_id=<id>`` (overwritten
-   if the batch is replayed, so storing is idempotent);
+1. the batch's rows are stored in a folder of the stream and the batch
+   (overwritten if the batch is replayed, so storing is idempotent). A stream
+   that starts over with a new checkpoint reads landed files again; files that
+   an earlier stream stored are not stored twice;
 2. the contracts or clients the batch touches are recomputed over all rows
    received so far, with the same plan as the batch report;
 3. they replace their rows in the report, written as a new committed version
-   tagged with the batch id. A replayed batch whose version is already
+   tagged with the stream and batch id. A replayed batch whose version is already
    committed is skipped.
 
 The stream's checkpoint records which batches are done, so a restarted query
@@ -29,13 +31,31 @@ from loanlens import schema as S
 from loanlens.operators.joins import contract_owner
 from loanlens.plans.behaviour import payment_anomalies
 from loanlens.plans.defaults import fpd_spd
-from loanlens.sources.storage import current_version, has_version, replace_table
+from loanlens.sources.storage import current_version, has_version, path_exists, replace_table
 
 Recompute = Callable[[SparkSession, DataFrame, DataFrame], tuple[DataFrame, DataFrame, str]]
 
 
+LANDED_FILE = "_landed_file"
+
+
+def stream_name(spark: SparkSession) -> str:
+    """The id of the running stream, which its checkpoint keeps over restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
+
+
+def _new_rows(spark: SparkSession, batch: DataFrame, received: str, stream_id: str) -> DataFrame:
+    """The rows of ``batch`` from files that no other stream has stored."""
+    if not path_exists(spark, received):
+        return batch
+    stored = spark.read.schema(f"{LANDED_FILE} string, stream string").parquet(received)
+    files = stored.where(F.col("stream") != stream_id).select(LANDED_FILE).distinct()
+    return batch.join(files, LANDED_FILE, "left_anti")
+
+
 def _received_rows(spark: SparkSession, received: str) -> DataFrame:
-    return spark.read.schema(S.SCHEMAS[S.INVOICES]).parquet(received)
+    rows = spark.read.schema(S.SCHEMAS[S.INVOICES]).parquet(received)
+    return rows.select(*S.SCHEMAS[S.INVOICES].names)
 
 
 def keyed_report_stream(
@@ -54,10 +74,12 @@ def keyed_report_stream(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id}"
+        stream_id = stream_name(spark)
+        tag = f"{stream_id}-b{batch_id}"
         if has_version(spark, report, tag):
             return
-        batch.write.mode("overwrite").parquet(f"{received}/batch_id={batch_id}")
+        mine = f"{received}/stream={stream_id}/batch_id={batch_id}"
+        _new_rows(spark, batch, received, stream_id).write.mode("overwrite").parquet(mine)
         rows = _received_rows(spark, received)
         changed, touched, key = recompute(spark, batch, rows)
         previous = current_version(spark, report)
@@ -75,8 +97,9 @@ def keyed_report_stream(
 
 
 def invoice_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Invoice files landing anywhere below ``landing``, read as a stream with the declared schema."""
-    return spark.readStream.schema(S.SCHEMAS[S.INVOICES]).option("recursiveFileLookup", "true").parquet(landing)
+    """Invoice files landing anywhere below ``landing``, as a stream with the declared schema and the file of each row."""
+    rows = spark.readStream.schema(S.SCHEMAS[S.INVOICES]).option("recursiveFileLookup", "true").parquet(landing)
+    return rows.select("*", F.col("_metadata.file_path").alias(LANDED_FILE))
 
 
 def fpd_spd_streaming(
