@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm import decontamination, pii, repetition, simhash
 from loanlens.llm.jobs import packed_pieces, table
-from loanlens.llm.storage import saved
+from loanlens.llm.storage import saved, small_batches
 
 # A document of which more than this share comes from benchmarks is dropped, not cut.
 MAX_BENCHMARK_SHARE = 0.5
@@ -30,6 +30,7 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drops documents that are too short or repeat themselves too much; null and empty texts go too."""
+    small_batches(spark)
     rules = repetition.RepetitionRules()
     measures = repetition.repetition_measures(F.col("text"), rules.min_repeat)
     return docs.withColumn("_measures", measures).where(repetition.passes(F.col("_measures"), rules)).select(*docs.columns)
@@ -41,6 +42,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> Data
     Of rows with the same id one stays. Rows without an id are told apart by
     their text and stay only if no row with an id is in their group.
     """
+    small_batches(spark)
     unnamed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
     keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
     groups = simhash.near_duplicates(spark, keyed, doc_id="_key")
@@ -51,20 +53,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> Data
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Cuts passages of benchmark items out of documents and drops documents that are mostly such passages."""
+    small_batches(spark)
     benchmark = table(spark, location, "benchmark")
     found = decontamination.with_benchmark_hits(spark, docs, benchmark, column="_hits")
     few = F.col("_hits.n_hit") <= MAX_BENCHMARK_SHARE * F.col("_hits.n_words")
-    cleaned = _with_text(found.where(few), decontamination.without_hits(F.col("text"), F.col("_hits")))
+    cleaned = _with_text(found.where(few), F.col("_hits.rest"))
     return cleaned.select(*docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Replaces e-mail and network addresses, card and phone numbers by placeholders."""
+    small_batches(spark)
     return _with_text(docs, pii.redacted(F.col("text")))
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Tokenizes the documents and says which piece goes where in which training sequence."""
+    small_batches(spark)
     return packed_pieces(spark, docs)
 
 

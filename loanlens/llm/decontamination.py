@@ -23,10 +23,16 @@ from loanlens.llm.storage import saved
 WINDOW_WORDS = 10
 BLOCK_WORDS = 200_000
 
-HITS = "struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<start:bigint,end:bigint>>>"
+HITS = "struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<start:bigint,end:bigint>>,rest:string>"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _HITS_ARROW = pa.struct(
-    [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))]
+    [
+        ("n_words", pa.int64()),
+        ("n_hit", pa.int64()),
+        ("items", pa.list_(pa.string())),
+        ("spans", pa.list_(_SPAN)),
+        ("rest", pa.string()),
+    ]
 )
 
 # Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
@@ -189,6 +195,22 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def _cut(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the words in ``spans`` and without what stands between the words of a span."""
+    data = text.encode()
+    plain = data.translate(_NORMALISE)
+    edges, at = [], 0
+    for word in plain.split():
+        at = plain.index(word, at)
+        edges.append((at, at + len(word)))
+        at += len(word)
+    out, done = [], 0
+    for first, last in spans:
+        out.append(data[done : edges[first][0]])
+        done = edges[last - 1][1]
+    return b"".join([*out, data[done:]]).decode()
+
+
 def _scanned(text: Column, before: Column, shared: Broadcast) -> Column:
     """The hits of earlier blocks of items with those of the automaton ``shared``."""
 
@@ -196,7 +218,8 @@ def _scanned(text: Column, before: Column, shared: Broadcast) -> Column:
     def scan(texts: pa.Array, hits: pa.Array) -> pa.Array:
         found = []
         for value, old in zip(texts, hits):
-            words = normalised_words(value.as_py())
+            content = value.as_py()
+            words = normalised_words(content)
             spans, items = shared.value.scan(words)
             if old.is_valid:
                 spans = _merged(spans + [(s["start"], s["end"]) for s in old["spans"].as_py()])
@@ -207,11 +230,13 @@ def _scanned(text: Column, before: Column, shared: Broadcast) -> Column:
                     "n_hit": sum(end - start for start, end in spans),
                     "items": sorted(items),
                     "spans": [{"start": start, "end": end} for start, end in spans],
+                    "rest": _cut(content, spans) if spans else content,
                 }
             )
         return pa.array(found, _HITS_ARROW)
 
-    return scan(text, before)
+    # Else a filter on the hits would scan every text a second time.
+    return scan.asNondeterministic()(text, before)
 
 
 def with_benchmark_hits(
@@ -228,7 +253,8 @@ def with_benchmark_hits(
 
     ``column`` becomes a struct: the number of words, how many lie in a run of
     ``window`` words of one item (or in a whole item, if that is shorter), the
-    ids of those items as sorted strings, and the spans in words, end exclusive.
+    ids of those items as sorted strings, the spans in words, end exclusive, and
+    the rest of the text with the spans cut out, which is null for a null text.
     Null and empty texts have no words; items without words match nothing, and
     an item without an id counts under the empty string. An existing ``column``
     is replaced.
@@ -245,32 +271,3 @@ def with_benchmark_hits(
         shared = spark.sparkContext.broadcast(automaton)
         out = out.withColumn(column, _scanned(F.col(text), F.col(column), shared))
     return out
-
-
-def _cut(text: str, spans: list[dict]) -> str:
-    """``text`` without the words in ``spans`` and without what stands between the words of a span."""
-    data = text.encode()
-    plain = data.translate(_NORMALISE)
-    edges, at = [], 0
-    for word in plain.split():
-        at = plain.index(word, at)
-        edges.append((at, at + len(word)))
-        at += len(word)
-    out, done = [], 0
-    for span in spans:
-        out.append(data[done : edges[span["start"]][0]])
-        done = edges[span["end"] - 1][1]
-    return b"".join([*out, data[done:]]).decode()
-
-
-def without_hits(text: Column, hits: Column) -> Column:
-    """The column ``text`` with the spans of :func:`with_benchmark_hits` cut out; null stays null."""
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(
-            [_cut(t.as_py(), s.as_py()) if t.is_valid and s.is_valid and len(s) else t.as_py() for t, s in zip(texts, spans)],
-            pa.string(),
-        )
-
-    return cut(text, hits["spans"])

@@ -11,6 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.session import scratch_path
 
 
+TEXTS_PER_BATCH = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hands texts to Python workers :data:`TEXTS_PER_BATCH` at a time; the setting stays with the session.
+
+    Spark's default of 10,000 rows suits numbers. Of texts it fills tens of
+    megabytes in the executor and again in each of its workers.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+
+
 def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table below the shared folder and read back.
 
