@@ -5,7 +5,7 @@ a ratio (or the root of a ratio) of integer sums. Rounding those exactly,
 half away from zero, avoids the binary-fraction artefacts of rounding a
 double: a mean of 0.285 must show 0.29, and -0.04 must show 0.0, not -0.0.
 Sums are cast to DECIMAL(38,0) before they are multiplied so that ANSI mode
-never overflows a BIGINT.
+never overflows a BIGINT. Where even 38 digits are too few, doubles stand in.
 """
 
 from __future__ import annotations
@@ -27,12 +27,14 @@ def round_ratio(p: Column, q: Column, digits: int) -> Column:
     ``p`` and ``q`` are integer expressions and ``q > 0``; null when ``q`` is
     null or zero. The quotient is formed in integers,
     ``(2|p|·10^k + q) div 2q``, and the sign and the power of ten are applied
-    last.
+    last. Where that has more than 38 digits, the quotient of doubles is rounded.
     """
     scale = 10**digits
     p = exact(p)
     q = exact(q)
-    magnitude = integer_divide(F.abs(p) * (2 * scale) + q, q * 2)
+    doubled = F.try_add(F.try_multiply(F.abs(p), F.lit(2 * scale)), q)
+    close = F.floor(F.abs(p).cast("double") / q.cast("double") * scale + 0.5)
+    magnitude = F.coalesce(integer_divide(doubled, F.try_multiply(q, F.lit(2))), close)
     signed = F.when(p < 0, -magnitude).otherwise(magnitude)
     return F.when(q > 0, signed.cast("double") / F.lit(float(scale)))
 
@@ -62,7 +64,7 @@ def round_root(p: Column, q: Column, digits: int) -> Column:
 
 
 def round_correlation(cxx: Column, cyy: Column, cxy: Column, digits: int) -> Column:
-    """``cxy / sqrt(cxx·cyy)`` rounded half away from zero to ``digits`` decimals.
+    """``cxy / sqrt(cxx·cyy)`` of whole doubles, rounded half away from zero to ``digits`` decimals.
 
     Null when either spread is zero. As in :func:`round_root`, the square of
     twice the scaled value is an odd perfect square at an exact tie. The factor
@@ -70,7 +72,6 @@ def round_correlation(cxx: Column, cyy: Column, cxy: Column, digits: int) -> Col
     still goes up.
     """
     scale = float(10**digits)
-    x, y, xy = (c.cast("double") for c in (cxx, cyy, cxy))
-    doubled = F.sqrt((xy * xy / x) / y * (4 * scale * scale)) * (1 + 1e-13)
+    doubled = F.sqrt((cxy * cxy / cxx) / cyy * (4 * scale * scale)) * (1 + 1e-13)
     magnitude = F.floor((doubled + 1) / 2).cast("double") / F.lit(scale)
-    return F.when((cxx > 0) & (cyy > 0), F.when((xy < 0) & (magnitude > 0), -magnitude).otherwise(magnitude))
+    return F.when((cxx > 0) & (cyy > 0), F.when((cxy < 0) & (magnitude > 0), -magnitude).otherwise(magnitude))

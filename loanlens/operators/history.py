@@ -14,23 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.rounding import exact
-from loanlens.operators.joins import marked_payment_delays
-from loanlens.operators.ordering import (
-    HOT_GROUP_ROWS,
-    ID_RANGE_BITS,
-    PIECE,
-    date_segment,
-    id_range,
-    piece_window,
-    running_history,
-    segment_offsets,
-    shuffle_to_pieces,
-)
-
-
-def history_within() -> list[Column]:
-    """Order of a client's rows that share a due date."""
+from loanlens.operators.joins import payment_delays
+from loanlens.operators.ordering import running_history
+
+
+def history_order() -> list[Column]:
+    """Order of a client's paid instalments."""
     return [
+        F.col("data_vcto").asc_nulls_last(),
         F.col("id_fatura").asc(),
         F.col("id_contrato").asc(),
         F.col("num_parcela").asc(),
@@ -42,38 +33,31 @@ def _has(y: Column) -> Column:
     return F.when(y.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def instalment_history(
-    delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS, split_bits: int = ID_RANGE_BITS
-) -> DataFrame:
+def instalment_history(invoices: DataFrame, contracts: DataFrame, ranges: int | None = None) -> DataFrame:
     """Numbers each client's paid instalments in history order.
 
-    ``delays`` has the columns of :func:`~loanlens.operators.joins.payment_delays`,
-    and may carry the ``_hot`` flag of
-    :func:`~loanlens.operators.joins.marked_payment_delays`, which then
-    replaces counting rows against ``hot_rows``. Adds
+    Adds to the columns of :func:`~loanlens.operators.joins.payment_delays`
     ``ordem_parcela`` (1..n per client) and, over the client's earlier rows
     with a known delay, ``prior_n`` (count), ``prior_s`` (sum of delays) and
     ``prior_q`` (sum of squared delays).
 
-    A hot client's rows are cut by due date and by ``id_fatura`` range of
-    width ``2**split_bits``, the first key of the order within a due date.
+    The paid rows are saved once (see :mod:`loanlens.operators.ordering`), so
+    reports that share a history should share its DataFrame.
     """
     y = F.col("dias_atraso").cast("long")
     return running_history(
-        delays,
-        group=["id_cliente"],
-        segment=date_segment(F.col("data_vcto")),
-        within=history_within(),
+        payment_delays(invoices, contracts),
+        ["id_cliente"],
+        history_order(),
         sums={"n": _has(y), "s": y, "q": y * y},
         ordinal="ordem_parcela",
-        hot_rows=hot_rows,
-        split=id_range(F.col("id_fatura"), split_bits),
+        ranges=ranges,
     )
 
 
 def instalment_order(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Paid instalments of known contracts numbered 1..n per client by due date."""
-    ordered = instalment_history(marked_payment_delays(invoices, contracts))
+    ordered = instalment_history(invoices, contracts)
     return ordered.select(
         "id_cliente",
         "id_fatura",
@@ -100,7 +84,7 @@ def prior_moments(n: Column, s: Column, q: Column) -> tuple[Column, Column]:
 def prior_delay_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """For each paid instalment, count, mean and sample deviation of the same
     client's earlier known delays, unrounded."""
-    ordered = instalment_history(marked_payment_delays(invoices, contracts))
+    ordered = instalment_history(invoices, contracts)
     mean, sd = prior_moments(F.col("prior_n"), F.col("prior_s"), F.col("prior_q"))
     return ordered.select(
         "id_cliente",
@@ -115,73 +99,46 @@ def prior_delay_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def regression_sums(
-    delays: DataFrame, hot_rows: int | None = HOT_GROUP_ROWS, split_bits: int = ID_RANGE_BITS
-) -> DataFrame:
+def regression_sums(history: DataFrame) -> DataFrame:
     """Per client: rows, and the sums a least-squares fit of delay on ordinal needs.
 
-    ``delays`` is as for :func:`instalment_history`; x is the row's
-    ordinal in the client's history and y its delay. Pairs with an unknown
-    delay are skipped, but their rows count in ``linhas`` and keep their
-    ordinals.
-
-    The rows are shuffled once, by piece (see
-    :mod:`loanlens.operators.ordering`): a whole ordinary client, or one due
-    date and ``id_fatura`` range of a hot client. Sums are built per piece and
-    never joined back to the rows. With r the position of a row inside its
-    piece and o the number of the client's rows in earlier pieces (0 for an
-    ordinary client), x = o + r, so
-
-    - Σx  = Σ over pieces of (o·m + Σr),
-    - Σx² = Σ over pieces of (o²·m + 2o·Σr + Σr²),
-    - Σxy = Σ over pieces of (o·Σy + Σry),
-
-    with m, Σr, Σr², Σy and Σry taken over the piece's known pairs.
-    Everything after the shuffle works on one row per piece.
+    ``history`` comes from :func:`instalment_history`; x is a row's ordinal
+    and y its delay. Pairs with an unknown delay are skipped, but their rows
+    count in ``linhas`` and keep their ordinals.
     """
-    spread = shuffle_to_pieces(
-        delays, ["id_cliente"], date_segment(F.col("data_vcto")), hot_rows, id_range(F.col("id_fatura"), split_bits)
-    )
-    ranked = spread.withColumn("_r", F.row_number().over(piece_window(["id_cliente"], history_within())).cast("long"))
     y = F.col("dias_atraso").cast("long")
-    r = F.col("_r")
-    known = y.isNotNull()
-    pieces = ranked.groupBy("id_cliente", PIECE).agg(
-        F.count(F.lit(1)).alias("_t_rows"),
-        F.count(y).alias("m"),
+    x = F.when(y.isNotNull(), exact(F.col("ordem_parcela")))
+    return history.groupBy("id_cliente").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.count(y).alias("pares"),
         F.sum(y).alias("sy"),
         F.sum(y * y).alias("syy"),
-        F.sum(F.when(known, r)).alias("r1"),
-        F.sum(F.when(known, exact(r) * exact(r))).alias("r2"),
-        F.sum(exact(r) * exact(y)).alias("ry"),
-    )
-    placed = segment_offsets(pieces, ["id_cliente"], PIECE, ["_t_rows"])
-    o = exact(F.col("_o_t_rows"))
-    m, r1 = exact(F.col("m")), exact(F.coalesce(F.col("r1"), F.lit(0)))
-    return placed.groupBy("id_cliente").agg(
-        F.sum("_t_rows").alias("linhas"),
-        F.sum("m").alias("pares"),
-        F.sum("sy").alias("sy"),
-        F.sum("syy").alias("syy"),
-        F.sum(o * m + r1).alias("sx"),
-        F.sum(o * o * m + o * r1 * 2 + exact(F.coalesce(F.col("r2"), F.lit(0)))).alias("sxx"),
-        F.sum(o * exact(F.coalesce(F.col("sy"), F.lit(0))) + exact(F.coalesce(F.col("ry"), F.lit(0)))).alias("sxy"),
+        F.sum(x).alias("sx"),
+        F.sum(x * x).alias("sxx"),
+        F.sum(x * exact(y)).alias("sxy"),
     )
 
 
+def _centred(n: Column, ab: Column, a: Column, b: Column) -> Column:
+    """``n·Σab − Σa·Σb`` as an exact integer; null where it has more than 38 digits."""
+    return F.try_subtract(F.try_multiply(exact(n), exact(ab)), F.try_multiply(exact(a), exact(b)))
+
+
 def centred(sums: DataFrame) -> DataFrame:
-    """Adds n-scaled centred moments ``cxx``, ``cyy`` and ``cxy`` as exact integers.
+    """Adds n-scaled centred moments ``cxx``, ``cyy`` and ``cxy``, such as ``cxy = n·Σxy − Σx·Σy``.
 
-    ``cxy = n·Σxy − Σx·Σy`` and alike; the slope is ``cxy / cxx`` and the
-    correlation ``cxy / sqrt(cxx·cyy)``.
+    They are exact integers, null where one has more than 38 digits (clients
+    with billions of payments). ``dxx``, ``dyy`` and ``dxy`` are the same as
+    doubles and always known. The slope is ``cxy / cxx`` and the correlation
+    ``cxy / sqrt(cxx·cyy)``.
     """
-    n = exact(F.col("pares"))
-    sx, sy = exact(F.col("sx")), exact(F.col("sy"))
-    return (
-        sums.withColumn("cxx", n * exact(F.col("sxx")) - sx * sx)
-        .withColumn("cyy", n * exact(F.col("syy")) - sy * sy)
-        .withColumn("cxy", n * exact(F.col("sxy")) - sx * sy)
-    )
+    n = F.col("pares")
+    moments = []
+    for name, ab, a, b in (("xx", "sxx", "sx", "sx"), ("yy", "syy", "sy", "sy"), ("xy", "sxy", "sx", "sy")):
+        whole = _centred(n, F.col(ab), F.col(a), F.col(b))
+        ab, a, b, m = (c.cast("double") for c in (F.col(ab), F.col(a), F.col(b), n))
+        moments += [whole.alias(f"c{name}"), F.coalesce(whole.cast("double"), m * ab - a * b).alias(f"d{name}")]
+    return sums.select("*", *moments)
 
 
 def slope_and_correlation(c: DataFrame) -> tuple[Column, Column]:
@@ -190,18 +147,13 @@ def slope_and_correlation(c: DataFrame) -> tuple[Column, Column]:
     Both are null with fewer than two pairs; the correlation is also null when
     every delay is equal.
     """
-    cxx, cyy, cxy = F.col("cxx"), F.col("cyy"), F.col("cxy")
-    slope = F.when(cxx > 0, cxy.cast("double") / cxx.cast("double"))
-    corr = F.when(
-        (cxx > 0) & (cyy > 0),
-        cxy.cast("double") / F.sqrt(cxx.cast("double") * cyy.cast("double")),
-    )
-    return slope, corr
+    xx, yy, xy = c["dxx"], c["dyy"], c["dxy"]
+    return F.when(xx > 0, xy / xx), F.when((xx > 0) & (yy > 0), xy / (F.sqrt(xx) * F.sqrt(yy)))
 
 
 def delay_regression(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per client: pairs used, unrounded slope and correlation of delay on ordinal."""
-    c = centred(regression_sums(marked_payment_delays(invoices, contracts)))
+    c = centred(regression_sums(instalment_history(invoices, contracts)))
     slope, corr = slope_and_correlation(c)
     return c.select(
         "id_cliente",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.filters import paid_invoices, with_delay
-from loanlens.operators.ordering import HOT, HOT_GROUP_ROWS
 
 
 def contract_owner(contracts: DataFrame) -> DataFrame:
@@ -53,51 +52,3 @@ def payment_delays(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
         "data_pgto",
         F.col("dias_atraso").cast("int").alias("dias_atraso"),
     )
-
-
-def hot_clients(invoices: DataFrame, contracts: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Clients with more than ``hot_rows`` paid instalments of known contracts.
-
-    Paid rows are counted per contract first, a partial-then-final aggregate,
-    so no invoice row is shuffled or joined; only the per-contract counts meet
-    the contracts. The result holds at most ``paid rows / hot_rows`` keys.
-    """
-    per_contract = paid_invoices(invoices).groupBy("id_contrato").agg(F.count(F.lit(1)).alias("_n"))
-    per_client = (
-        per_contract.join(contract_owner(contracts), "id_contrato", "inner")
-        .groupBy("id_cliente")
-        .agg(F.sum("_n").alias("_size"))
-    )
-    return per_client.where(F.col("_size") > hot_rows).select("id_cliente")
-
-
-def marked_payment_delays(
-    invoices: DataFrame, contracts: DataFrame, hot_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
-    """:func:`payment_delays` with ``_hot``: does the row's client hold more than ``hot_rows`` of them?
-
-    The flag is put on the contracts before they meet the invoices, from a
-    broadcast of :func:`hot_clients` (size bounded by rows / ``hot_rows``),
-    so marking adds no join on invoice rows; and keeping only hot rows turns
-    into a join with the hot clients' contracts alone.
-    """
-    flagged = hot_clients(invoices, contracts, hot_rows).withColumn(HOT, F.lit(True))
-    owners = (
-        contract_owner(contracts)
-        .join(F.broadcast(flagged), "id_cliente", "left")
-        .withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
-    )
-    paid = paid_invoices(invoices).select(
-        "id_fatura", "id_contrato", "num_parcela", "data_vcto", "data_pgto"
-    )
-    joined = paid.join(owners, "id_contrato", "inner")
-    return with_delay(joined).select(
-        "id_cliente",
-        "id_fatura",
-        "id_contrato",
-        "num_parcela",
-        "data_vcto",
-        "data_pgto",
-        F.col("dias_atraso").cast("int").alias("dias_atraso"),
-        HOT,
-    )

@@ -6,23 +6,16 @@ each client's history in one task; a corporate client that holds a large
 share of all invoices would then hold that share of the whole job in a single
 task.
 
-Here every row is shuffled once, to its *piece*. An ordinary group is one
-piece. A hot group - one holding more than a row threshold - is cut into one
-piece per segment value (for a client history, one per due date), and, where
-a split key is given, per range of that key, so its rows spread over as many
-tasks as it has pieces. The split key must never decrease in the order within
-a segment (for a client history, the range of ``id_fatura``), so that a single
-due date holding a large share of all rows is spread too. Group sizes come
-from a partial-then-final count, and the hot keys, at most ``rows /
-threshold`` of them, are broadcast to mark the rows.
-
-Inside a piece, one window gives each row its position and the running sums
-of the rows before it. For hot groups, each piece's totals (a
-partial-then-final aggregate, so each task sends one row per piece it holds)
-feed a window over one row per piece, partitioned by group, which gives every
-piece the count and sums of all earlier pieces. Adding those offsets gives the same ordinals and
-prior sums as a single window over the whole group. Ordinary groups need no
-offsets.
+Here the rows are cut the way a distributed sort cuts them, into ranges of
+(group, order) of about equal size. A large group fills many ranges, a small
+one shares a range with others, and nothing depends on how large a group is.
+The cut is saved with ``checkpoint()``, so that every reader and every
+recomputed task sees the same ranges.
+
+Inside a range, one window gives each row its position and the running sums of
+the rows before it. What the group's earlier ranges held is added to them. Only
+the first group of a range can have begun in an earlier one, so there are at
+most as many such offsets as ranges, and they are broadcast.
 """
 
 from __future__ import annotations
@@ -32,155 +25,62 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Segment key of rows whose segment date is null: after every real date.
-_NULL_SEGMENT = 2**31 - 1
+from loanlens.session import shared_dir
 
-# Rows above which one group's history is split into segments instead of
-# being sorted in one task.
-HOT_GROUP_ROWS = 1_000_000
+RANGE = "_range"
 
-# Boolean column marking rows of hot groups. A frame that already has it
-# (see loanlens.operators.joins.marked_payment_delays) is not counted again.
-HOT = "_hot"
 
-# Column holding a row's piece: null for a row of an ordinary group, the
-# segment value (or the segment value and split range) for a row of a hot group.
-PIECE = "_seg"
+def in_ranges(df: DataFrame, order: Sequence[str | Column], ranges: int | None = None) -> DataFrame:
+    """A saved copy of ``df``, range partitioned on ``order``, with the number of each row's range.
 
-# Width, as a power of two, of the id ranges that cut a hot group's segment.
-# With dense ids a piece holds at most 2**20 distinct ids, and a group has at
-# most (id span / 2**20) more pieces than it has segment values.
-ID_RANGE_BITS = 20
-
-
-def date_segment(day: Column) -> Column:
-    """Non-null INT segment key that orders dates ascending with nulls last."""
-    return F.coalesce(F.datediff(day, F.lit("1970-01-01").cast("date")), F.lit(_NULL_SEGMENT))
-
-
-def id_range(key: Column, bits: int = ID_RANGE_BITS) -> Column:
-    """Non-null LONG that never decreases as ``key`` ascends, nulls first: the range of width ``2**bits`` holding it."""
-    return F.coalesce(F.shiftright(key.cast("long"), bits), F.lit(-(2**63)))
-
-
-def mark_hot_groups(df: DataFrame, group: Sequence[str], hot_rows: int | None) -> DataFrame:
-    """``df`` with a boolean ``_hot``: does the row's group hold more than ``hot_rows`` rows?
-
-    Group sizes come from a partial-then-final count. At most
-    ``total rows / hot_rows`` groups can be hot, so the hot key list has a
-    proven size bound and is broadcast. ``hot_rows=None`` marks every row hot.
-    """
-    if hot_rows is None:
-        return df.withColumn(HOT, F.lit(True))
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.where(F.col("_size") > hot_rows).select(*group, F.lit(True).alias(HOT))
-    marked = df.join(F.broadcast(hot), list(group), "left")
-    return marked.withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
-
-
-def cut_into_pieces(
-    df: DataFrame, group: Sequence[str], segment: Column, hot_rows: int | None, split: Column | None = None
-) -> DataFrame:
-    """``df`` with ``_key`` (the segment value) and ``_seg`` (the row's piece), not yet shuffled.
-
-    ``_seg`` is null for rows of ordinary groups, whose piece is the whole
-    group, and for rows of hot groups the segment value, or with ``split``
-    (a non-null key that never decreases in the order within a segment, see
-    :func:`id_range`) a struct of segment value and split key. Rows are marked by
-    :func:`mark_hot_groups` unless ``df`` already has a ``_hot`` column
-    (``hot_rows=None`` still cuts every group).
+    The number of ranges follows the session's shuffle partitions and the
+    data's size unless given. Rows equal in the whole order share a range.
     """
-    marked = df if HOT in df.columns and hot_rows is not None else mark_hot_groups(df.drop(HOT), group, hot_rows)
-    framed = marked.withColumn("_key", segment)
-    piece = F.col("_key") if split is None else F.struct(F.col("_key").alias("k"), split.alias("r"))
-    return framed.withColumn(PIECE, F.when(F.col(HOT), piece))
-
-
-def shuffle_to_pieces(
-    df: DataFrame, group: Sequence[str], segment: Column, hot_rows: int | None, split: Column | None = None
-) -> DataFrame:
-    """The rows of :func:`cut_into_pieces` shuffled once by (group, piece)."""
-    return cut_into_pieces(df, group, segment, hot_rows, split).repartition(*group, PIECE)
-
-
-def piece_window(group: Sequence[str], within: Sequence[Column]) -> Window:
-    """Rows of one piece in history order: segment value, then ``within``."""
-    return Window.partitionBy(*group, PIECE).orderBy(F.col("_key").asc(), *within)
+    shared_dir(df.sparkSession)
+    cut = df.repartitionByRange(*([ranges] if ranges else []), *order)
+    return cut.withColumn(RANGE, F.spark_partition_id()).checkpoint()
 
 
 def running_history(
     df: DataFrame,
     group: Sequence[str],
-    segment: Column,
-    within: Sequence[Column],
+    order: Sequence[str | Column],
     sums: Mapping[str, Column] | None = None,
     ordinal: str = "ordinal",
-    hot_rows: int | None = HOT_GROUP_ROWS,
-    split: Column | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Adds an ordinal and prior running sums per group.
 
-    ``ordinal`` numbers each group's rows 1..n in order of ``segment`` (a
-    non-null sortable key, see :func:`date_segment`) and then ``within``.
-    For each ``name -> expression`` in ``sums``, ``prior_<name>`` is the sum
-    of the expression over the group's earlier rows, 0 when there are none.
-    Rows equal in the whole order are numbered in any order among themselves.
-
-    Groups of more than ``hot_rows`` rows are cut into one piece per segment
-    value, and per ``split`` key if given (see :func:`cut_into_pieces`);
-    ``hot_rows=None`` cuts every group.
-    """
-    sums = dict(sums or {})
-    cut = cut_into_pieces(df, group, segment, hot_rows, split)
-    keys = [*group, PIECE]
-    # The summed expressions are added on each side of the shuffle, so that
-    # the shuffle itself is the same as that of other histories of the same
-    # rows and can be reused by them.
-    spread = cut.repartition(*keys)
-    framed = cut
-    for name, expr in sums.items():
-        spread = spread.withColumn(f"_v_{name}", expr)
-        framed = framed.withColumn(f"_v_{name}", expr)
-
-    in_piece = piece_window(group, within)
-    before_row = in_piece.rowsBetween(Window.unboundedPreceding, -1)
-    rows = spread.withColumn("_r", F.row_number().over(in_piece))
-    for name in sums:
-        rows = rows.withColumn(f"_p_{name}", F.sum(F.col(f"_v_{name}")).over(before_row))
-
-    # Piece totals are aggregated from the unshuffled rows, partial before
-    # the shuffle, so each task sends one row per piece it holds.
-    totals = ["_t_rows", *[f"_t_{name}" for name in sums]]
-    pieces = (
-        framed.where(F.col(HOT))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_t_rows"), *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
-    )
-    offsets = segment_offsets(pieces, group, PIECE, totals).select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys], *[F.col(f"_o{t}") for t in totals]
-    )
-
-    # Rows of ordinary groups have a null piece, match no offsets and keep 0.
-    joined = rows.join(offsets, [rows[k] == offsets[f"_o_{k}"] for k in keys], "left")
-    out = joined.withColumn(ordinal, (F.coalesce(F.col("_o_t_rows"), F.lit(0)) + F.col("_r")).cast("long"))
-    for name in sums:
-        out = out.withColumn(
-            f"prior_{name}",
-            F.coalesce(F.col(f"_o_t_{name}"), F.lit(0)) + F.coalesce(F.col(f"_p_{name}"), F.lit(0)),
-        )
-    helper = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*helper)
-
-
-def segment_offsets(segments: DataFrame, group: Sequence[str], seg: str, totals: Sequence[str]) -> DataFrame:
-    """Adds ``_o<total>``: the sum of each total over the group's earlier segments (0 if none).
-
-    ``segments`` holds one row per (group, segment); the window over it is
-    partitioned by group and holds one row per distinct segment value.
+    ``ordinal`` numbers each group's rows 1..n in ``order``; with an empty
+    ``group`` it numbers all rows. For each ``name -> expression`` in ``sums``,
+    ``prior_<name>`` is the sum of the expression over the group's earlier
+    rows, 0 when there are none. Rows equal in the whole order are numbered in
+    any order among themselves. Rows whose group is null form one group.
     """
-    earlier = Window.partitionBy(*group).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
-    return segments.select(
-        "*", *[F.coalesce(F.sum(t).over(earlier), F.lit(0)).alias(f"_o{t}") for t in totals]
+    sums = {"rows": F.lit(1).cast("long"), **(sums or {})}
+    valued = df.select("*", *[value.alias(f"_v_{name}") for name, value in sums.items()])
+    saved = in_ranges(valued, [*group, *order], ranges)
+
+    piece = Window.partitionBy(RANGE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = saved.select("*", *[F.sum(f"_v_{name}").over(piece).alias(f"_p_{name}") for name in sums])
+
+    pieces = saved.groupBy(RANGE, *group).agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
+    earlier = Window.partitionBy(*group).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        F.col(RANGE).alias("_o_range"),
+        *[F.col(key).alias(f"_o_key_{key}") for key in group],
+        *[F.sum(f"_t_{name}").over(earlier).alias(f"_o_{name}") for name in sums],
+    ).where("_o_rows > 0")
+
+    same_piece = F.col(RANGE) == F.col("_o_range")
+    for key in group:
+        same_piece &= F.col(key).eqNullSafe(F.col(f"_o_key_{key}"))
+    placed = rows.join(F.broadcast(offsets), same_piece, "left")
+    prior = {name: F.coalesce(f"_o_{name}", F.lit(0)) + F.coalesce(f"_p_{name}", F.lit(0)) for name in sums}
+    return placed.select(
+        *df.columns,
+        (prior.pop("rows") + 1).cast("long").alias(ordinal),
+        *[value.alias(f"prior_{name}") for name, value in prior.items()],
     )
 
 

@@ -1,10 +1,11 @@
 """Client payment behaviour: point anomalies and long-term delay trends.
 
 Both reports look at a client's paid instalments across all of the client's
-contracts, in due-date order. The history is numbered with the ordering of
-:mod:`loanlens.operators.ordering`: one shuffle of the rows, with one window
-per ordinary client, and one per due date plus offsets for a client holding a
-large share of all invoices, so that such a client is spread over many tasks.
+contracts, in due-date order. The history is numbered range by range (see
+:mod:`loanlens.operators.ordering`), so that a client holding a large share of
+all invoices is spread over many tasks. Both take such a ``history`` from
+:func:`~loanlens.operators.history.instalment_history` where a caller needs
+both, so that it is built once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from loanlens.operators.history import (
     instalment_history,
     regression_sums,
 )
-from loanlens.operators.joins import marked_payment_delays, payment_delays
+from loanlens.operators.joins import payment_delays
 
 # Days added to the client's own deviation before a payment counts as unusual.
 TOLERANCE_DAYS = 3
@@ -32,6 +33,7 @@ def anomaly_label(tolerance: int = TOLERANCE_DAYS):
     delays of sum S and square sum Q, and A = |n·y − S| − tolerance·n, the
     delay y is outside the band when A > 0 and either n = 1 (no deviation yet)
     or A²(n − 1) > n(nQ − S²). The sign of n·y − S gives the direction.
+    Doubles are compared where those products have more than 38 digits.
     """
     n = exact(F.col("prior_n"))
     s = exact(F.col("prior_s"))
@@ -39,7 +41,10 @@ def anomaly_label(tolerance: int = TOLERANCE_DAYS):
     y = exact(F.col("dias_atraso"))
     gap = n * y - s
     a = F.abs(gap) - n * tolerance
-    outside = (a > 0) & ((n == 1) | (a * a * (n - 1) > n * (n * q - s * s)))
+    spread = n * q - s * s
+    beyond = F.try_multiply(F.try_multiply(a, a), n - 1) > F.try_multiply(n, spread)
+    close = a.cast("double") * a.cast("double") * (n - 1).cast("double") > n.cast("double") * spread.cast("double")
+    outside = (a > 0) & ((n == 1) | F.coalesce(beyond, close))
     return (
         F.when(F.col("ordem_parcela") == 1, F.lit(NO_HISTORY))
         .when(outside & (gap > 0), F.lit(WORSE))
@@ -54,6 +59,7 @@ def payment_anomalies(
     tolerance: int = TOLERANCE_DAYS,
     sort: bool = True,
     ordinal: bool = False,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Labels each paid instalment against the same client's earlier ones.
 
@@ -62,7 +68,7 @@ def payment_anomalies(
     decimal for display; the label uses the unrounded values. With ``ordinal``
     the report keeps ``ordem_parcela``, each row's place in the client's history.
     """
-    ordered = instalment_history(marked_payment_delays(invoices, contracts))
+    ordered = history or instalment_history(invoices, contracts)
     n, s, q = F.col("prior_n"), F.col("prior_s"), F.col("prior_q")
     report = ordered.select(
         "id_cliente",
@@ -96,16 +102,16 @@ def client_paid_stats(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def trend_statistics(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
+def trend_statistics(history: DataFrame) -> DataFrame:
     """Per client with a paid instalment: count, rounded mean delay, slope and correlation."""
-    c = centred(regression_sums(marked_payment_delays(invoices, contracts)))
-    cxx, cxy = F.col("cxx"), F.col("cxy")
+    c = centred(regression_sums(history))
+    slope = F.coalesce(round_ratio(F.col("cxy"), F.col("cxx"), 2), F.round(F.col("dxy") / F.col("dxx"), 2) + F.lit(0.0))
     return c.select(
         "id_cliente",
         F.col("linhas").cast("long").alias("qtd_parcelas_pagas"),
         round_ratio(F.col("sy"), F.col("pares"), 1).alias("media_atraso"),
-        F.when(cxx > 0, round_ratio(cxy, cxx, 2)).alias("slope"),
-        round_correlation(cxx, F.col("cyy"), cxy, 2).alias("correlacao"),
+        F.when(F.col("dxx") > 0, slope).alias("slope"),
+        round_correlation(F.col("dxx"), F.col("dyy"), F.col("dxy"), 2).alias("correlacao"),
     )
 
 
@@ -118,6 +124,7 @@ def client_delay_trend(
     min_slope: float = 0.3,
     sort: bool = True,
     keep: tuple[str, ...] = (),
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Per client: least-squares slope and correlation of delay over paid-instalment
     order, with a worsening / improving / steady label on the rounded values.
@@ -125,7 +132,7 @@ def client_delay_trend(
     Only clients present in ``borrowers`` get a row. ``keep`` names further
     borrower columns to carry along.
     """
-    stats = trend_statistics(invoices, contracts)
+    stats = trend_statistics(history or instalment_history(invoices, contracts))
     named = stats.join(borrowers.select("id_cliente", "nome", *keep), "id_cliente", "inner")
     report = named.select(
         "id_cliente",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.dates import in_month_of
 from loanlens.functions.labels import fpd_flag, spd_flag, spd_flag_any_default
 from loanlens.operators.filters import dated_payments
-from loanlens.operators.ordering import date_segment, id_range, running_history, top_k_per_group
+from loanlens.operators.ordering import running_history, top_k_per_group
 
 REPORT_COLUMNS = (
     "id_contrato",
@@ -46,20 +46,11 @@ def payment_order(invoices: DataFrame) -> DataFrame:
     """Numbers each contract's payments 1..k by payment date, then ``id_fatura``.
 
     Every paid row with a date counts, repeats included, whichever instalment
-    it settled. A contract's payments are segmented by payment date (see
-    :func:`loanlens.operators.ordering.running_history`) and ``id_fatura``
-    range, so a contract with a huge number of payments is spread over many
-    tasks.
+    it settled. A contract with a huge number of payments is spread over many
+    tasks (see :func:`loanlens.operators.ordering.running_history`).
     """
     paid = dated_payments(invoices).select("id_contrato", "id_fatura", "data_pgto")
-    ordered = running_history(
-        paid,
-        group=["id_contrato"],
-        segment=date_segment(F.col("data_pgto")),
-        within=[F.col("id_fatura").asc()],
-        ordinal="ordem_pagamento",
-        split=id_range(F.col("id_fatura")),
-    )
+    ordered = running_history(paid, ["id_contrato"], ["data_pgto", "id_fatura"], ordinal="ordem_pagamento")
     return ordered.select("id_contrato", "id_fatura", "data_pgto", "ordem_pagamento")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import load_time
+from loanlens.operators.history import instalment_history
 from loanlens.operators.joins import contract_owner
 from loanlens.plans.behaviour import client_delay_trend, payment_anomalies
 from loanlens.plans.defaults import fpd_spd
@@ -32,10 +33,11 @@ def risk_reports_refresh(
     version of its table: readers see the old report or the new one, never a
     partial one.
     """
+    history = instalment_history(invoices, contracts)
     built = {
         "fpd_spd": fpd_spd(invoices),
-        "payment_anomalies": payment_anomalies(invoices, contracts),
-        "client_delay_trend": client_delay_trend(invoices, contracts, borrowers),
+        "payment_anomalies": payment_anomalies(invoices, contracts, history=history),
+        "client_delay_trend": client_delay_trend(invoices, contracts, borrowers, history=history),
     }
     counts = None
     for name in REPORTS:

@@ -17,6 +17,7 @@ from loanlens.functions import labels as L
 from loanlens.functions.dates import days_between, month_start
 from loanlens.functions.text import fold_segment, fold_state
 from loanlens.operators.filters import dated_payments, overdue_invoices
+from loanlens.operators.history import instalment_history
 from loanlens.operators.joins import contract_owner
 from loanlens.plans.behaviour import client_delay_trend, payment_anomalies
 from loanlens.plans.defaults import fpd_spd
@@ -116,13 +117,14 @@ def client_risk_profile(invoices: DataFrame, contracts: DataFrame, borrowers: Da
         .groupBy("id_cliente")
         .agg(F.count(F.lit(1)).alias("contratos_fpd"))
     )
+    history = instalment_history(invoices, contracts)
     worse = (
-        payment_anomalies(invoices, contracts, sort=False)
+        payment_anomalies(invoices, contracts, sort=False, history=history)
         .where(F.col("classificacao_pontual") == L.WORSE)
         .groupBy("id_cliente")
         .agg(F.count(F.lit(1)).alias("pioras"))
     )
-    trend = client_delay_trend(invoices, contracts, borrowers, sort=False).select(
+    trend = client_delay_trend(invoices, contracts, borrowers, sort=False, history=history).select(
         "id_cliente", "tendencia_comportamento"
     )
     profile = (

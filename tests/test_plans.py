@@ -56,44 +56,11 @@ def test_no_python_evaluation(tables, build):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
 
 
-def _static_plan(spark, df) -> str:
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return plan(df)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
-def _invoice_scans(text: str) -> list[str]:
-    return [line for line in text.splitlines() if "FileScan parquet" in line and "invoices" in line]
-
-
-def test_client_histories_shuffle_rows_once_into_pieces(spark, tables):
-    text = _static_plan(spark, behaviour.payment_anomalies(tables[S.INVOICES], tables[S.CONTRACTS]))
-    windows = [line for line in text.splitlines() if "Window [" in line and "row_number()" in line]
-    # One window over pieces: a whole ordinary client, or one due date of a hot client.
-    assert len(windows) == 1 and "_seg" in windows[0]
-    assert text.count("REPARTITION_BY_COL") == 1  # every row shuffled once
-    # Hot pieces' totals are reduced before their shuffle, one row per piece and task.
-    assert "partial_count(1), partial_sum(_v_n" in text
-    # Client sizes are counted per contract before they meet the contracts.
-    assert "HashAggregate(keys=[id_contrato#" in text and "partial_count(1)" in text
-    # Invoices are read to size clients, for the history, and for the hot pieces' totals.
-    assert len(_invoice_scans(text)) == 3
-    assert "BroadcastHashJoin" in text
-
-
-def test_regression_sums_come_from_the_one_row_shuffle(spark, tables):
-    text = _static_plan(
-        spark, behaviour.client_delay_trend(tables[S.INVOICES], tables[S.CONTRACTS], tables[S.BORROWERS])
-    )
-    assert text.count("REPARTITION_BY_COL") == 1
-    assert len(_invoice_scans(text)) == 2
-
-
-def test_risk_profile_shares_one_row_shuffle_between_anomalies_and_trend(spark, tables):
-    text = _static_plan(spark, reports.client_risk_profile(tables[S.INVOICES], tables[S.CONTRACTS], tables[S.BORROWERS]))
-    # The paid rows are repartitioned into pieces once; the trend reuses that shuffle.
-    lines = [line for line in text.splitlines() if "REPARTITION_BY_COL" in line]
-    assert len(lines) == 2
-    assert sum("ReusedExchange" in line for line in lines) == 1
+def test_reports_read_the_saved_history_and_broadcast_its_offsets(spark, tables):
+    for report in (
+        behaviour.payment_anomalies(tables[S.INVOICES], tables[S.CONTRACTS]),
+        behaviour.client_delay_trend(tables[S.INVOICES], tables[S.CONTRACTS], tables[S.BORROWERS]),
+    ):
+        text = plan(report)
+        assert "invoices" not in text  # the tables are read once, when the history is saved
+        assert "Scan ExistingRDD" in text and "BroadcastHashJoin [_range#" in text

@@ -1,4 +1,4 @@
-"""Hot groups are split, and results do not depend on how the input is split."""
+"""Large groups are spread over ranges, and results do not depend on how the input is split."""
 
 import datetime as dt
 
@@ -8,8 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.history import instalment_history, regression_sums
-from loanlens.operators.joins import hot_clients, marked_payment_delays, payment_delays
-from loanlens.operators.ordering import date_segment, running_history
+from loanlens.operators.joins import payment_delays
+from loanlens.operators.ordering import RANGE, in_ranges, running_history
 from loanlens.plans.defaults import fpd_spd, payment_order
 from builders import D, contracts_df, invoice, invoices_df
 
@@ -34,11 +34,11 @@ def hot_portfolio(spark, rows_per_day=40, days=60):
     return invoices_df(spark, rows), contracts_df(spark, contracts)
 
 
-@pytest.mark.parametrize("hot_rows", [None, 100, 10**9])
-def test_piece_history_equals_single_window(spark, hot_rows):
+@pytest.mark.parametrize("ranges", [None, 1, 60])
+def test_history_from_ranges_equals_single_window(spark, ranges):
     invoices, contracts = hot_portfolio(spark)
     delays = payment_delays(invoices, contracts)
-    pieced = instalment_history(delays, hot_rows)
+    pieced = instalment_history(invoices, contracts, ranges)
     w = Window.partitionBy("id_cliente").orderBy(
         F.col("data_vcto").asc_nulls_last(), "id_fatura", "id_contrato", "num_parcela", F.col("data_pgto").asc_nulls_last()
     )
@@ -57,59 +57,48 @@ def test_piece_history_equals_single_window(spark, hot_rows):
     assert got == want
 
 
-@pytest.mark.parametrize("hot_rows", [None, 100, 10**9])
-def test_regression_sums_equal_sums_over_ordinals(spark, hot_rows):
+def test_a_large_client_fills_many_ranges(spark):
     invoices, contracts = hot_portfolio(spark)
-    delays = payment_delays(invoices, contracts)
-    ordered = instalment_history(delays, hot_rows=None)
-    y = F.col("dias_atraso").cast("long")
-    x = F.col("ordem_parcela").cast("long")
-    direct = ordered.groupBy("id_cliente").agg(
-        F.count(F.lit(1)).alias("linhas"),
-        F.sum(F.when(y.isNotNull(), x)).alias("sx"),
-        F.sum(F.when(y.isNotNull(), x * x)).alias("sxx"),
-        F.sum(x * y).alias("sxy"),
-    )
-    got = {
-        r.id_cliente: (r.linhas, int(r.sx), int(r.sxx), int(r.sxy)) for r in regression_sums(delays, hot_rows).collect()
-    }
-    want = {r.id_cliente: (r.linhas, r.sx, r.sxx, r.sxy) for r in direct.collect()}
+    cut = in_ranges(payment_delays(invoices, contracts), ["id_cliente", "data_vcto", "id_fatura"], 60)
+    sizes = [r["count"] for r in cut.where("id_cliente = 1").groupBy(RANGE).count().collect()]
+    # 2401 of its rows in 60 ranges of about 43 rows each.
+    assert len(sizes) > 40 and max(sizes) < 150
+
+
+@pytest.mark.parametrize("ranges", [1, 60])
+def test_regression_sums_equal_sums_over_ordinals(spark, ranges):
+    invoices, contracts = hot_portfolio(spark)
+    history = instalment_history(invoices, contracts, ranges)
+    want = {}
+    for r in history.collect():
+        sums = want.setdefault(r.id_cliente, [0, 0, 0, 0])
+        sums[0] += 1
+        if r.dias_atraso is not None:
+            x = r.ordem_parcela
+            sums[1:] = sums[1] + x, sums[2] + x * x, sums[3] + x * r.dias_atraso
+    got = {r.id_cliente: [r.linhas, int(r.sx), int(r.sxx), int(r.sxy)] for r in regression_sums(history).collect()}
     assert got == want
 
 
-@pytest.mark.parametrize("split_bits", [0, 3])
-def test_one_hot_due_date_is_cut_by_id_range(spark, split_bits):
-    # One client's 200 rows share one due date; ranges of 2**split_bits ids cut that day.
-    rows = [
-        invoice(k, 1, 1, D(2023, 1, 10), "Paid", D(2023, 1, 10) + dt.timedelta(days=k % 9 - 4))
-        for k in range(1, 201)
-    ]
+def test_one_due_date_is_spread_over_ranges(spark):
+    # One client's 200 rows share one due date.
+    day = D(2023, 1, 10)
+    rows = [invoice(k, 1, 1, day, "Paid", day + dt.timedelta(days=k % 9 - 4)) for k in range(1, 201)]
     rows += [invoice(300 + k, 2, k, D(2023, 2, k), "Paid", D(2023, 2, k + 1)) for k in range(1, 6)]
-    rows += [invoice(50, 1, 2, D(2023, 1, 10), "Paid", None)]  # a repeated id on the hot day
-    delays = payment_delays(invoices_df(spark, rows), contracts_df(spark, [(1, 1), (2, 2)]))
+    rows += [invoice(50, 1, 2, day, "Paid", None)]  # a repeated id on the same day
+    tables = invoices_df(spark, rows), contracts_df(spark, [(1, 1), (2, 2)])
     cols = ["id_fatura", "id_contrato", "num_parcela", "ordem_parcela", "prior_n", "prior_s", "prior_q"]
-    cut = sorted(tuple(r) for r in instalment_history(delays, 50, split_bits).select(*cols).collect())
-    single = sorted(tuple(r) for r in instalment_history(delays, 10**9).select(*cols).collect())
-    assert cut == single
-    assert sorted(map(tuple, regression_sums(delays, 50, split_bits).collect())) == sorted(
-        map(tuple, regression_sums(delays, 10**9).collect())
+    cut, single = (
+        sorted(tuple(r) for r in instalment_history(*tables, ranges).select(*cols).collect()) for ranges in (20, 1)
     )
+    assert cut == single
 
 
-def test_clients_flagged_before_the_join_give_the_same_history_and_sums(spark):
-    invoices, contracts = hot_portfolio(spark)
-    # Client 1 holds 2401 paid rows, every other client 24.
-    assert [r.id_cliente for r in hot_clients(invoices, contracts, 100).collect()] == [1]
-    marked = marked_payment_delays(invoices, contracts, hot_rows=100)
-    assert {r.id_cliente for r in marked.where("_hot").select("id_cliente").distinct().collect()} == {1}
-    delays = payment_delays(invoices, contracts)
-    cols = ["id_fatura", "ordem_parcela", "prior_n", "prior_s", "prior_q"]
-    flagged = sorted(tuple(r) for r in instalment_history(marked).select(*cols).collect())
-    single = sorted(tuple(r) for r in instalment_history(delays, hot_rows=10**9).select(*cols).collect())
-    assert flagged == single
-    assert sorted(map(tuple, regression_sums(marked).collect())) == sorted(
-        map(tuple, regression_sums(delays, hot_rows=10**9).collect())
-    )
+def test_rows_without_a_group_are_one_group(spark):
+    df = spark.createDataFrame([(k % 2 or None, k) for k in range(40)], "g long, k long")
+    out = running_history(df, ["g"], ["k"], sums={"k": F.col("k")}, ranges=7)
+    none = [(r.k, r.ordinal, r.prior_k) for r in out.where("g IS NULL").orderBy("k").collect()]
+    assert none == [(2 * i, i + 1, i * (i - 1)) for i in range(20)]
 
 
 def test_results_do_not_depend_on_input_partitioning(spark):
@@ -122,9 +111,9 @@ def test_results_do_not_depend_on_input_partitioning(spark):
         assert sorted(tuple(r) for r in payment_order(shuffled).collect()) == order
 
 
-@pytest.mark.parametrize("hot_rows", [None, 10, 10**9])
-def test_running_history_without_sums_numbers_every_row(spark, hot_rows):
+@pytest.mark.parametrize("ranges", [None, 5])
+def test_running_history_without_sums_numbers_every_row(spark, ranges):
     df = spark.createDataFrame([(1, D(2024, 1, d % 5 + 1), d) for d in range(50)], "g long, day date, k long")
-    out = running_history(df, ["g"], date_segment(F.col("day")), [F.col("k")], ordinal="n", hot_rows=hot_rows)
+    out = running_history(df, ["g"], ["day", "k"], ordinal="n", ranges=ranges)
     got = [r.n for r in out.orderBy("day", "k").collect()]
     assert got == list(range(1, 51))

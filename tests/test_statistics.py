@@ -10,8 +10,11 @@ from fractions import Fraction
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from loanlens.operators.history import delay_regression, prior_delay_stats
-from loanlens.plans.behaviour import client_delay_trend, payment_anomalies
+from pyspark.sql import functions as F
+
+from loanlens.functions.rounding import round_correlation, round_ratio
+from loanlens.operators.history import centred, delay_regression, prior_delay_stats
+from loanlens.plans.behaviour import anomaly_label, client_delay_trend, payment_anomalies
 from builders import borrowers_df, contracts_df, delays_history, invoices_df
 
 delays = st.lists(st.one_of(st.none(), st.integers(-40, 120)), min_size=1, max_size=12)
@@ -110,3 +113,31 @@ def test_regression_against_exact_fit(spark, series):
         else:
             corr = float(sxy) / math.sqrt(float(sxx) * float(syy))
             assert math.isclose(r.correlacao, corr, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_slope_and_correlation_of_a_trillion_payments(spark):
+    # Half of the payments come on time, then half a day late each: delays 0 and 1 in two halves.
+    n = 10**12
+    half = n // 2
+    sums = {
+        "pares": n, "sx": n * (n + 1) // 2, "sy": half, "syy": half,
+        "sxx": n * (n + 1) * (2 * n + 1) // 6, "sxy": n * (n + 1) // 2 - half * (half + 1) // 2,
+    }
+    row = spark.range(1).select(*[F.lit(str(v)).cast("decimal(38,0)").alias(k) for k, v in sums.items()])
+    c = centred(row)
+    out = c.select(
+        (F.col("dxy") / F.col("dxx")).alias("slope"),
+        round_correlation(F.col("dxx"), F.col("dyy"), F.col("dxy"), 2).alias("corr"),
+        round_ratio(F.lit("1" + "0" * 37).cast("decimal(38,0)"), F.lit("3" + "0" * 37).cast("decimal(38,0)"), 2).alias("third"),
+    ).first()
+    assert math.isclose(out.slope, 1.5 / n, rel_tol=1e-9)
+    assert (out.corr, out.third) == (0.87, 0.33)
+
+
+def test_anomaly_label_after_a_trillion_payments(spark):
+    # A trillion earlier delays, half of them 0 and half 10: mean 5, deviation 5, so the band ends at 13.
+    n = 10**12
+    rows = [(n, 5 * n, 50 * n, y, 2) for y in (12, 14, -4)]
+    df = spark.createDataFrame(rows, "prior_n long, prior_s long, prior_q long, dias_atraso int, ordem_parcela long")
+    labels = [r[0].split()[0] for r in df.select(anomaly_label()).collect()]
+    assert labels == ["Dentro", "Piora", "Melhora"]
