@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanlens.schema import STATUS_DOMAIN
+
 # Canonical collection channels.
 CHANNELS = ("sms", "email", "ligação")
 
@@ -23,7 +25,7 @@ _PLAIN = "aaaaaeeeeiiiiooooouuuucn"
 
 def trim_space(value: Column) -> Column:
     """Removes surrounding white space of any kind."""
-    return F.regexp_replace(value, r"^\s+|\s+$", "")
+    return F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
 
 
 def fold_key(value: Column) -> Column:
@@ -59,6 +61,12 @@ def fold_segment(value: Column) -> Column:
     return _fold_to(value, SEGMENTS, lambda c: F.lower(trim_space(c)))
 
 
+def fold_status(value: Column) -> Column:
+    """``Paid``, ``Overdue`` or ``Open`` when the trimmed value matches one
+    ignoring case; otherwise the trimmed value."""
+    return _fold_to(value, STATUS_DOMAIN, lambda c: F.lower(trim_space(c)))
+
+
 def fold_state(value: Column) -> Column:
     """Two-letter state code, trimmed and upper-cased."""
     return F.upper(trim_space(value))

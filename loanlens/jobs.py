@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from loanlens import schema as S
 from loanlens.operators import filters, history, joins, quality, schedule, synth
 from loanlens.operators.keys import max_table_key
-from loanlens.plans import audit, behaviour, collection, defaults, loads, refresh, reports
+from loanlens.plans import arrears, audit, behaviour, collection, defaults, loads, refresh, repair, reports
 from loanlens.session import scratch_path
 from loanlens.sources.storage import read_table, replace_table
-from loanlens.sources.tables import conform_schema, read_portfolio, scan_table
+from loanlens.sources.tables import conform_schema, read_portfolio, scan_stored_amounts, scan_table
 
 
 def _tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
@@ -214,6 +214,11 @@ def trend_by_segment(spark: SparkSession, location: str) -> DataFrame:
     return reports.trend_by_segment(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS))
 
 
+def trend_label_backtest(spark: SparkSession, location: str, cutoff: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Unpaid share and delay of instalments after ``cutoff`` per delay-trend label given before it."""
+    return reports.trend_label_backtest(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS), cutoff)
+
+
 def anomaly_counts_by_month(spark: SparkSession, location: str) -> DataFrame:
     return reports.anomaly_counts_by_month(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
 
@@ -257,6 +262,14 @@ def schedule_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return reports.schedule_reconciliation(*_tables(spark, location, S.CONTRACTS, S.INVOICES))
 
 
+def roll_rates(spark: SparkSession, location: str) -> DataFrame:
+    return arrears.roll_rates(scan_table(spark, location, S.INVOICE_SNAPSHOTS))
+
+
+def arrears_forecast(spark: SparkSession, location: str, steps: int = 12) -> DataFrame:
+    return arrears.arrears_forecast(*_tables(spark, location, S.INVOICE_SNAPSHOTS, S.INVOICES), steps)
+
+
 # Collection -----------------------------------------------------------------
 
 
@@ -274,6 +287,12 @@ def contact_outcomes(spark: SparkSession, location: str) -> DataFrame:
     return collection.contact_outcomes(scan_table(spark, location, S.DEBT_COLLECTION))
 
 
+def collection_effectiveness(spark: SparkSession, location: str) -> DataFrame:
+    """Share of overdue invoices paid soon after a contact, over current and archived contacts."""
+    current, archived, invoices = _tables(spark, location, S.DEBT_COLLECTION, S.COLLECTION_ARCHIVE, S.INVOICES)
+    return collection.collection_effectiveness(current.unionByName(archived), invoices)
+
+
 # Schedules, statuses and builders -------------------------------------------
 
 
@@ -362,6 +381,19 @@ def portfolio_append_load(
     return loads.portfolio_append_load(spark, location, n, as_of, seed, loaded_at)
 
 
+def replace_load(
+    spark: SparkSession,
+    location: str,
+    n: int = 2000,
+    as_of: dt.date | None = None,
+    seed: int = 42,
+    output: str | None = None,
+) -> DataFrame:
+    """Writes a new synthetic portfolio of ``n`` clients to ``output``, to replace the one at ``location``."""
+    as_of = as_of or latest_load_date(spark, location)
+    return loads.replace_load(spark, location, _output(spark, "portfolio", output), n, as_of, seed)
+
+
 # Integrity ----------------------------------------------------------------------
 
 
@@ -382,7 +414,7 @@ def check_status_domain(spark: SparkSession, location: str) -> DataFrame:
 
 
 def check_column_bounds(spark: SparkSession, location: str) -> DataFrame:
-    return quality.check_column_bounds(read_portfolio(spark, location))
+    return quality.check_column_bounds({t: scan_stored_amounts(spark, location, t) for t in S.TABLES})
 
 
 def check_contact_invoice_link(spark: SparkSession, location: str) -> DataFrame:
@@ -400,9 +432,19 @@ def repeated_invoice_rows(spark: SparkSession, location: str, output: str | None
     return quality.repeated_rows(invoices)
 
 
+def repair_invoices(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Writes the repaired invoices and, as ``quarantine``, the rows with an unknown status; returns the former."""
+    repaired, unknown = repair.repair_invoices(scan_invoices(spark, location))
+    target = _output(spark, "repaired", output)
+    unknown.write.mode("errorifexists").parquet(f"{target}/quarantine")
+    repaired.write.mode("errorifexists").parquet(f"{target}/invoices.parquet")
+    return spark.read.parquet(f"{target}/invoices.parquet")
+
+
 def audit_portfolio(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Audits all four tables; writes quarantine and clean tables; returns counts per rule."""
-    return audit.audit_portfolio(spark, read_portfolio(spark, location), _output(spark, "audit", output))
+    tables = {t: scan_stored_amounts(spark, location, t) for t in S.TABLES}
+    return audit.audit_portfolio(spark, tables, _output(spark, "audit", output))
 
 
 def cascade_delete(

@@ -96,9 +96,10 @@ def quarantined(flagged: DataFrame, table: str) -> DataFrame:
 
 
 def clean(flagged: DataFrame, table: str) -> DataFrame:
-    """Rows that break no rule, in the declared columns."""
+    """Rows that break no rule, in the declared columns and types."""
     broken = _any([F.col(_flag(r)) for r in RULES_BY_TABLE[table]])
-    return flagged.where(~broken).select(*S.columns(table))
+    declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in S.SCHEMAS[table]]
+    return flagged.where(~broken).select(*declared)
 
 
 def audit_portfolio(

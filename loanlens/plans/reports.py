@@ -89,6 +89,48 @@ def trend_by_segment(invoices: DataFrame, contracts: DataFrame, borrowers: DataF
     ).agg(F.count(F.lit(1)).alias("clientes"))
 
 
+def trend_label_backtest(
+    invoices: DataFrame, contracts: DataFrame, borrowers: DataFrame, cutoff: dt.date
+) -> DataFrame:
+    """What became of clients after ``cutoff``, per delay-trend label earned by payments before it.
+
+    Later instalments are those due on or after ``cutoff`` and not paid before
+    it; identical repeats count once. They are reduced to one row per contract
+    before they meet their client's label.
+    """
+    day = F.lit(cutoff).cast("date")
+    paid, due, status = F.col("data_pgto"), F.col("data_vcto"), F.col("status")
+    label = "tendencia_comportamento"
+    labelled = client_delay_trend(invoices.where(paid < day), contracts, borrowers, sort=False)
+    labelled = labelled.where(F.col(label).isNotNull()).select("id_cliente", label)
+    settled = (status == S.STATUS_PAID) & (paid.isNull() | (paid >= day))
+    later = invoices.where((due >= day) & (settled | (status == S.STATUS_OVERDUE))).distinct()
+    delay = F.when(status == S.STATUS_PAID, days_between(paid, due))
+    measures = {
+        "parcelas": F.count(F.lit(1)),
+        "nao_pagas": _count_if(status == S.STATUS_OVERDUE),
+        "atrasos": F.count(delay),
+        "dias": F.sum(delay),
+    }
+    per_contract = later.groupBy("id_contrato").agg(*[m.alias(name) for name, m in measures.items()])
+    per_client = (
+        per_contract.join(contract_owner(contracts), "id_contrato")
+        .groupBy("id_cliente")
+        .agg(*[F.sum(name).alias(name) for name in measures])
+    )
+    sums = labelled.join(per_client, "id_cliente", "left").groupBy(label).agg(
+        F.count(F.lit(1)).alias("clientes"), *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
+    )
+    return sums.select(
+        label,
+        "clientes",
+        "parcelas",
+        "nao_pagas",
+        _rate(F.col("nao_pagas"), F.col("parcelas")).alias("taxa_nao_pagas"),
+        _rate(F.col("dias"), F.col("atrasos")).alias("media_atraso"),
+    )
+
+
 def anomaly_counts_by_month(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     """Paid instalments per due month, split by anomaly label."""
     labelled = payment_anomalies(invoices, contracts, sort=False)

@@ -1,8 +1,8 @@
-"""Declared schemas of the four portfolio tables.
+"""Declared schemas of the four portfolio tables and their two history tables.
 
 Every job reads its input through these schemas instead of inferring one from
-storage, so a type drift in a file shows up as nulls that the audits report
-rather than as a silently different column type.
+storage, so a file whose column type has drifted stops the read rather than
+silently changing the type of a column.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ DEBT_COLLECTION = "debt_collection"
 
 TABLES = (BORROWERS, CONTRACTS, INVOICES, DEBT_COLLECTION)
 
+# Status of each followed-up invoice at each load, and contacts on invoices since paid.
+INVOICE_SNAPSHOTS = "invoice_snapshots"
+COLLECTION_ARCHIVE = "collection_archive"
+
 MONEY = T.DecimalType(14, 2)
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -65,6 +69,16 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS[COLLECTION_ARCHIVE] = SCHEMAS[DEBT_COLLECTION]
+SCHEMAS[INVOICE_SNAPSHOTS] = T.StructType(
+    [
+        T.StructField("id_fatura", T.LongType()),
+        T.StructField("data_carga", T.DateType()),
+        T.StructField("data_vcto", T.DateType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
 # Primary key of each table.
 KEYS: dict[str, str] = {
     BORROWERS: "id_cliente",

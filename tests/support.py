@@ -12,7 +12,7 @@ import os
 
 import duckdb
 
-TABLES = ("borrowers", "contracts", "invoices", "debt_collection")
+TABLES = ("borrowers", "contracts", "invoices", "debt_collection", "invoice_snapshots", "collection_archive")
 
 
 def data_root() -> Path:
