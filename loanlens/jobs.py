@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loanlens import schema as S
 from loanlens.operators import filters, history, joins, quality, schedule, synth
 from loanlens.operators.keys import max_table_key
-from loanlens.plans import arrears, audit, behaviour, collection, defaults, loads, refresh, repair, reports
+from loanlens.plans import arrears, audit, behaviour, collection, defaults, loads, refresh, repair, reports, scoring
 from loanlens.session import scratch_path
 from loanlens.sources.storage import read_table, replace_table
 from loanlens.sources.tables import conform_schema, read_portfolio, scan_stored_amounts, scan_table
@@ -270,6 +270,33 @@ def arrears_forecast(spark: SparkSession, location: str, steps: int = 12) -> Dat
     return arrears.arrears_forecast(*_tables(spark, location, S.INVOICE_SNAPSHOTS, S.INVOICES), steps)
 
 
+def append_status_snapshot(
+    spark: SparkSession, location: str, load_date: dt.date | None = None, output: str | None = None
+) -> DataFrame:
+    """Takes the status snapshot of a load, by default 30 days after the last one, and adds it to those at ``output``."""
+    stored, invoices = _tables(spark, location, S.INVOICE_SNAPSHOTS, S.INVOICES)
+    target = _output(spark, "snapshots", output)
+    history = arrears.snapshot_history(spark, stored, target)
+    if load_date is None:
+        load_date = history.agg(F.max("data_carga")).first()[0] + dt.timedelta(days=30)
+    return arrears.append_status_snapshot(spark, invoices, history, target, load_date)
+
+
+def unpaid_risk_scores(
+    spark: SparkSession, location: str, cutoff: dt.date = dt.date(2024, 12, 1), output: str | None = None
+) -> DataFrame:
+    """Scores instalments due from ``cutoff`` on; writes ``scores``, ``model`` and ``quality`` below ``output``."""
+    tables = _tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS)
+    scored, model = scoring.unpaid_risk_scores(*tables, cutoff)
+    target = _output(spark, "risk_scores", output)
+    model.save(f"{target}/model")
+    scored.write.mode("errorifexists").parquet(f"{target}/scores")
+    scored = spark.read.parquet(f"{target}/scores")
+    quality_row = [(cutoff, scoring.score_quality(scored))]
+    spark.createDataFrame(quality_row, "corte date, auc double").write.parquet(f"{target}/quality")
+    return scored.drop("status")
+
+
 # Collection -----------------------------------------------------------------
 
 

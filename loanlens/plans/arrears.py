@@ -6,13 +6,17 @@ past due. Snapshots of the invoices' status at each load show the moves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens import schema as S
 from loanlens.functions.dates import days_between
 from loanlens.operators.filters import overdue_invoices
+from loanlens.operators.schedule import invoice_status
 from loanlens.plans.reports import AGING_BANDS, AGING_LAST_BAND, aging_band
+from loanlens.sources.storage import current_version, replace_table, tables_below
 
 PAID, NOT_DUE = "pago", "a vencer"
 # All states; where snapshots of one load disagree, the last of these counts.
@@ -88,3 +92,32 @@ def arrears_forecast(snapshots: DataFrame, invoices: DataFrame, steps: int = 12)
                 moved[target] += amount * rate
         amounts = moved
     return snapshots.sparkSession.createDataFrame(rows, "passo int, faixa string, valor_esperado double")
+
+
+def snapshot_history(spark: SparkSession, stored: DataFrame, appended: str) -> DataFrame:
+    """The ``stored`` snapshots with those appended since, which replace stored ones of the same load."""
+    days = tables_below(spark, appended)
+    versions = [v for day in days if (v := current_version(spark, f"{appended}/{day}"))]
+    if not versions:
+        return stored
+    kept = stored.where(~F.col("data_carga").isin([dt.date.fromisoformat(v.split("/")[-2]) for v in versions]))
+    return kept.unionByName(spark.read.schema(S.SCHEMAS[S.INVOICE_SNAPSHOTS]).parquet(*versions))
+
+
+def append_status_snapshot(
+    spark: SparkSession, invoices: DataFrame, history: DataFrame, appended: str, load_date: dt.date
+) -> DataFrame:
+    """Writes the invoices' status at ``load_date`` as that load's snapshot below ``appended`` and returns it.
+
+    A snapshot holds invoices due until 30 days after the load, without those
+    that an earlier load already saw paid. Each load has its own table, so a
+    snapshot taken again replaces the first and others are not rewritten.
+    """
+    day = F.lit(load_date).cast("date")
+    settled = history.where((F.col("data_carga") < day) & (F.col("status") == S.STATUS_PAID)).select("id_fatura")
+    followed = invoice_status(invoices, load_date).where(F.col("data_vcto") < F.date_add(day, 30))
+    snapshot = followed.join(settled.distinct(), "id_fatura", "left_anti").select(
+        "id_fatura", day.alias("data_carga"), "data_vcto", "status"
+    )
+    version = replace_table(snapshot.distinct(), f"{appended}/{load_date.isoformat()}")
+    return spark.read.schema(S.SCHEMAS[S.INVOICE_SNAPSHOTS]).parquet(version)

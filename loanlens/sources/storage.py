@@ -2,7 +2,7 @@
 
 Plain Parquet folders cannot be replaced atomically: an overwrite deletes the
 old files before the new ones are complete. A report table here is a folder of
-versions, ``<path>/_v<nanoseconds>-<id>``. A new version is written beside the
+versions, ``<path>/_v<number>-<id>``, numbered by time but always above the last. A new version is written beside the
 old ones, and Spark's commit marks it with ``_SUCCESS`` only once every task
 has finished. Readers take the newest committed version, so they see either
 the previous report or the new one in full. Older versions stay for readers
@@ -47,6 +47,14 @@ def committed_versions(spark: SparkSession, path: str) -> list[str]:
     return [f"{path.rstrip('/')}/{name}" for name in sorted(found)]
 
 
+def tables_below(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, sorted; none if it does not exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
+
+
 def has_version(spark: SparkSession, path: str, tag: str) -> bool:
     """Whether a committed version tagged ``tag`` exists."""
     return any(v.endswith(f"-{tag}") for v in committed_versions(spark, path))
@@ -66,7 +74,10 @@ def replace_table(
     it already committed a given version; see :func:`has_version`.
     """
     tag = tag or uuid.uuid4().hex[:8]
-    version = f"{path.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{tag}"
+    last = current_version(df.sparkSession, path)
+    # A driver whose clock is behind must not write an older version than the last.
+    above = int(last.rsplit("/", 1)[1][len(_PREFIX) :].split("-")[0]) + 1 if last else 0
+    version = f"{path.rstrip('/')}/{_PREFIX}{max(time.time_ns(), above):020d}-{tag}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

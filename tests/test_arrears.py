@@ -4,7 +4,7 @@ import pytest
 
 from loanlens import jobs
 from loanlens import schema as S
-from loanlens.plans.arrears import STATES, arrears_forecast, roll_rates
+from loanlens.plans.arrears import STATES, append_status_snapshot, arrears_forecast, roll_rates, snapshot_history
 from loanlens.plans.collection import collection_effectiveness
 from loanlens.plans.reports import trend_label_backtest
 from builders import D, borrowers_df, contracts_df, delays_history, invoice, invoices_df
@@ -97,3 +97,23 @@ def test_backtest_of_trend_labels(spark):
     contracts = contracts_df(spark, [(1, 1), (2, 2), (3, 3)])
     out = trend_label_backtest(invoices_df(spark, rows + later), contracts, borrowers, cut).collect()
     assert sorted(tuple(r)[1:] for r in out) == [(1, 0, 0, None, None), (1, 3, 1, 1 / 3, 10.0)]
+
+
+def test_a_snapshot_taken_again_replaces_the_first(spark, scratch):
+    day = D(2024, 4, 30)
+    rows = [
+        invoice(1, 1, 1, D(2024, 1, 1), "Paid", D(2024, 3, 5)),  # seen paid before
+        invoice(5, 1, 2, D(2024, 4, 1), "Paid", None),
+        invoice(6, 1, 3, D(2024, 4, 1), "other", D(2024, 4, 2)),
+        invoice(6, 2, 3, D(2024, 4, 1), "other", D(2024, 4, 3)),
+        invoice(7, 1, 4, D(2024, 5, 29), "Open"),
+        invoice(8, 1, 5, D(2024, 5, 30), "Open"),  # due too late
+        invoice(9, 1, 6, None, "Open"),
+    ]
+    stored = snapshots(spark)
+    want = [(5, day, D(2024, 4, 1), "Overdue"), (6, day, D(2024, 4, 1), "Paid"), (7, day, D(2024, 5, 29), "Open")]
+    for _ in range(2):
+        history = snapshot_history(spark, stored, scratch)
+        taken = append_status_snapshot(spark, invoices_df(spark, rows), history, scratch, day)
+        assert sorted(tuple(r) for r in taken.collect()) == want
+    assert snapshot_history(spark, stored, scratch).count() == stored.count() + len(want)
