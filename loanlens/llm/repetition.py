@@ -103,13 +103,11 @@ def _line_repeats(text: str) -> int:
 def _measure(texts: pa.Array, min_repeat: int) -> pa.RecordBatch:
     words, bounds = split_words(texts)
     longest = repeat_lengths(word_codes(words), bounds[:-1])
-    starts = np.minimum(bounds[:-1], max(len(words) - 1, 0))
     filled = np.diff(bounds) > 0
 
     def per_text(values: np.ndarray, combine: np.ufunc) -> np.ndarray:
-        if len(words) == 0:
-            return np.zeros(len(texts), dtype=np.int64)
-        return np.where(filled, combine.reduceat(values.astype(np.int64), starts), 0)
+        # The 0 at the end is where texts without words begin that come after the last word.
+        return np.where(filled, combine.reduceat(np.append(values.astype(np.int64), 0), bounds[:-1]), 0)
 
     strings = ["" if text is None else text for text in texts.to_pylist()]
     columns = {

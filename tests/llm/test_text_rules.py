@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -33,6 +34,16 @@ def test_repeat_lengths_equal_brute_force():
         assert got.tolist() == sum(map(_repeats, docs), [])
 
 
+@pytest.mark.parametrize("others", [[], [""], [None, " \n"], ["x y", "", None]])
+def test_measures_do_not_depend_on_the_texts_around(others):
+    for texts in (["a b c a b c", *others], [*others, "a b c a b c"]):
+        rows = repetition._measure(pa.array(texts, pa.string()), 3).to_pylist()
+        for text, row in zip(texts, rows, strict=True):
+            repeats = 6 if text == "a b c a b c" else 0
+            assert row["n_words"] == len((text or "").split())
+            assert (row["n_repeat_words"], row["covered_words"], row["longest_repeat"]) == (repeats, repeats, repeats // 2)
+
+
 def test_automaton_finds_exactly_the_shared_windows():
     draw = random.Random(2)
     for _ in range(1500):
