@@ -113,18 +113,27 @@ _REWRITES = re.compile(
     re.IGNORECASE,
 )
 _WORDS = re.compile(rf"{_SPELLED}|[0-9]", re.IGNORECASE)
-_DOT_WORDS = frozenset({"dot", "punkt", "punto"})
+_TOKEN = re.compile(r"\w+")
+# Words that can hide an identifier without a digit beside them; accented ones in an e-mail address.
+_HIDE_ALONE = frozenset({"dot", "punkt", "punto", *(word for word in _DIGIT_OF if not word.isascii())})
+_SPELLED_OR_PLUS = _DIGIT_OF.keys() | {"plus"}
 
 
 def _may_hide(text: str) -> bool:
-    """A quick test for anything that the rewrites could make an identifier of."""
+    """A quick test for anything that the rewrites could make an identifier of.
+
+    Most spelled digits need another digit beside them, spelled or not, with no
+    word between; so does "plus", after it. A lone one in an e-mail address hides
+    nothing, for the address is found as it stands.
+    """
     if any(bracket in text for bracket in "[({<") or (not text.isascii() and _FOREIGN.search(text)):
         return True
-    words = text.lower().replace("-", " ").split()
-    if not _DOT_WORDS.isdisjoint(words):
+    words = _TOKEN.findall(text.casefold())
+    if not _HIDE_ALONE.isdisjoint(words):
         return True
-    return not _DIGIT_OF.keys().isdisjoint(words) and any(
-        a in _DIGIT_OF and (b in _DIGIT_OF or b.isdecimal()) for a, b in zip(words, words[1:])
+    return not _SPELLED_OR_PLUS.isdisjoint(words) and any(
+        (a in _SPELLED_OR_PLUS and (b in _DIGIT_OF or b[0].isdecimal())) or (b in _DIGIT_OF and a[-1].isdecimal())
+        for a, b in zip(words, words[1:])
     )
 
 

@@ -75,6 +75,10 @@ def test_automaton_finds_exactly_the_shared_windows():
         ("ip one nine two dot one six eight dot one dot five", "ip", "one nine two dot one six eight dot one dot five"),
         ("card 4111 1111 1111 1111", "card", "4111 1111 1111 1111"),
         ("call +1 (212) 555-0100", "phone", "+1 (212) 555-0100"),
+        ("host 192.168.0.one up", "ip", "192.168.0.one"),
+        ("host One.168.0.1 up", "ip", "One.168.0.1"),
+        ("card 4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
+        ("call plus 4 9 1 5 1 2 3 4 5 6 7", "phone", "plus 4 9 1 5 1 2 3 4 5 6 7"),
     ],
 )
 def test_identifiers_map_back_to_the_source(text, kind, span):
@@ -83,6 +87,20 @@ def test_identifiers_map_back_to_the_source(text, kind, span):
     assert pii.redact(text) == text.replace(span, f"<{kind}>")
 
 
+def test_quick_test_for_disguises_misses_none(monkeypatch):
+    draw = random.Random(5)
+    parts = ["one", "Zwei", "cinq", "plus", "Plus", "4", "192", "1111", "7b", "a", "@", "x.com", "dot", "fünf", "+"]
+    texts = []
+    for _ in range(20_000):
+        gaps = draw.choice([[" "], [".", " "], ["-", " ", ""], [". ", ", ", "\n"]])
+        texts.append("".join(draw.choice(parts[draw.randrange(8) :]) + draw.choice(gaps) for _ in range(draw.randrange(4, 16))))
+    quick = [pii.identifiers(text) for text in texts]
+    monkeypatch.setattr(pii, "_may_hide", lambda text: True)
+    every = [pii.identifiers(text) for text in texts]
+    lost = [(text, found) for text, some, found in zip(texts, quick, every) if some != found]
+    assert lost == [] and sum(span["disguised"] for found in every for span in found) > 100
+
+
 @pytest.mark.parametrize("text", ["", "meet me at example.com", "10.0.0.256", "4111 1111 1111 1112", "one two three", "+12 34"])
 def test_ordinary_text_holds_no_identifiers(text):
     assert pii.identifiers(text) == []
