@@ -45,9 +45,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _SECTIONS = frozenset("article aside dialog div dl fieldset footer form header main menu nav ol section table ul".split())
 _MAIN = frozenset({"article", "main"})
 _ASIDE = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
+_ROLES = (
+    "(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|cookies?"
+    "|footer|menu|nav[a-z]*|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor[a-z]*)"
+)
 _ROLE = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|)(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|cookies?"""
-    r"""|footer|menu|nav[a-z]*|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor[a-z]*)(?![a-z])""",
+    rf"""\b(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|)(?<![a-z]){_ROLES}(?![a-z])""",
+    re.IGNORECASE,
+)
+# The same where the class, id or role says nothing else.
+_ONLY_ROLE = re.compile(
+    rf"""\b(?:class|id|role)\s*=\s*(?:"\s*{_ROLES}\s*"|'\s*{_ROLES}\s*'|{_ROLES}(?![^\s/]))""",
     re.IGNORECASE,
 )
 
@@ -63,11 +71,12 @@ class Block:
 def _blocks(page: str) -> list[Block]:
     """Blocks with text, in page order; ``section`` numbers the article that a block lies in."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, int | None]] = []
+    stack: list[tuple[str, bool, bool, int | None]] = []
     text: list[str] = []
     linked = articles = 0
     in_link = False
-    outside, section = False, None
+    # "with-sidebar" may name a layout around the article, so only a closed section keeps an article in it outside.
+    outside, closed, section = False, False, None
 
     def close_block() -> None:
         nonlocal linked
@@ -101,17 +110,20 @@ def _blocks(page: str) -> list[Block]:
         if tag not in _SECTIONS or tag in _VOID:
             continue
         if m["close"]:
-            if any(tag == open_tag for open_tag, _, _ in stack):
+            if any(tag == open_tag for open_tag, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
         else:
-            if tag in _MAIN and not outside:
+            if tag in _MAIN and not closed:
                 articles += section is None
-                stack.append((tag, False, articles))
+                stack.append((tag, False, False, articles))
             else:
-                aside = tag in _ASIDE or (tag == "header" and section is None) or bool(_ROLE.search(m["attributes"]))
-                stack.append((tag, outside or aside, section))
-        _, outside, section = stack[-1] if stack else ("", False, None)
+                aside = tag in _ASIDE or (tag == "header" and section is None) or bool(_ONLY_ROLE.search(m["attributes"]))
+                named = aside or bool(_ROLE.search(m["attributes"]))
+                # Articles in a named section of an article are comments on it and the like.
+                inner = named and any(open_tag == "article" for open_tag, *_ in stack)
+                stack.append((tag, outside or named, closed or aside or inner, section))
+        _, outside, closed, section = stack[-1] if stack else ("", False, False, None)
     add(page[done:])
     close_block()
     return blocks

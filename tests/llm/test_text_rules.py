@@ -118,6 +118,33 @@ def test_main_text_keeps_short_blocks_of_the_article_only():
     assert extraction.main_text(None) == extraction.main_text("") == extraction.main_text("<p>") == ""
 
 
+SENTENCE = "It was the best of times and it was the worst of times for all of them."
+
+
+@pytest.mark.parametrize(
+    ("wrapper", "kept"),
+    [
+        ("<div class='content with-sidebar'>", True),
+        ('<div id="content-sidebar-wrap">', True),
+        ("<div class='has-ads'><section class='row no-menu'>", True),
+        ("<div class='content sidebar'>", True),
+        ("<div class='comments'>", False),
+        ("<div id=comments class='comments-area'>", False),
+        ("<aside class='wide'>", False),
+        ("<footer><div class='with-menu'>", False),
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_layout_classes_do_not_hide_the_article(wrapper, kept, tag):
+    page = f"{wrapper}<p>{SENTENCE} Not this.</p><{tag}><p>{SENTENCE}</p></{tag}><p>{SENTENCE} Nor this.</p>"
+    assert extraction.main_text(page) == (SENTENCE if kept else "")
+
+
+def test_comments_inside_an_article_stay_outside():
+    page = f"<article><p>{SENTENCE}</p><div class='comments-area'><article><p>{SENTENCE} So I say.</p></article></div></article>"
+    assert extraction.main_text(page) == SENTENCE
+
+
 def test_fingerprint_takes_short_and_empty_texts():
     assert simhash.text_fingerprint(None) == simhash.text_fingerprint(" \n") == 0
     assert simhash.text_fingerprint("One Word") == simhash.text_fingerprint("one  word") != 0
