@@ -58,6 +58,8 @@ _ONLY_ROLE = re.compile(
     rf"""\b(?:class|id|role)\s*=\s*(?:"\s*{_ROLES}\s*"|'\s*{_ROLES}\s*'|{_ROLES}(?![^\s/]))""",
     re.IGNORECASE,
 )
+# Anchors without this attribute are no links. Values in quotes are passed over.
+_HREF = re.compile(r"""(?:[^"']|"[^"]*"|'[^']*')*?(?<=[\s"'/])href(?![^\s=/])""", re.IGNORECASE)
 
 
 @dataclass
@@ -73,24 +75,27 @@ def _blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     stack: list[tuple[str, bool, bool, int | None]] = []
     text: list[str] = []
-    linked = articles = 0
+    linked: list[str] = []
+    articles = 0
     in_link = False
     # "with-sidebar" may name a layout around the article, so only a closed section keeps an article in it outside.
     outside, closed, section = False, False, None
 
+    def plain(parts: list[str]) -> str:
+        return " ".join(html.unescape("".join(parts)).split())
+
     def close_block() -> None:
-        nonlocal linked
-        words = " ".join(html.unescape("".join(text)).split())
+        words = plain(text)
         if words:
-            blocks.append(Block(words, linked, section, outside))
+            blocks.append(Block(words, len(plain(linked)), section, outside))
         text.clear()
-        linked = 0
+        linked.clear()
 
     def add(part: str) -> None:
-        nonlocal linked
         if part:
             text.append(part)
-            linked += len(part) if in_link else 0
+            if in_link:
+                linked.append(part)
 
     done = 0
     for m in _MARKUP.finditer(page):
@@ -101,9 +106,9 @@ def _blocks(page: str) -> list[Block]:
             continue
         if tag in _INLINE:
             if tag == "a":
-                in_link = not m["close"]
+                in_link = not m["close"] and bool(_HREF.match(m["attributes"]))
             elif tag == "br":
-                text.append(" ")
+                add(" ")
             continue
         close_block()
         in_link = False

@@ -145,6 +145,22 @@ def test_comments_inside_an_article_stay_outside():
     assert extraction.main_text(page) == SENTENCE
 
 
+@pytest.mark.parametrize(
+    ("block", "text"),
+    [
+        ("<h2><a id='s1'/>Heading</h2>", "Heading"),
+        ("<h2><a name=s1 title='see href=x' data-href='y'>Heading</h2>", "Heading"),
+        ("<p>Costs <a href='/'>&euro;&nbsp;&#8211;&nbsp;&euro;</a> a day</p>", "Costs € – € a day"),
+        ("<p>Read it <a href='/'>\n              here\n            </a></p>", "Read it here"),
+        ("<p><a class='x' HREF = '/'>All of it</a> !</p>", None),
+        ("<p><a title=\"it's\" href>One<br>two</a> | <a id='a'href='/'>three</a></p>", None),
+    ],
+)
+def test_only_blocks_that_are_mostly_link_text_are_link_lists(block, text):
+    page = f"<article><p>{SENTENCE}</p>{block}</article>"
+    assert extraction.main_text(page) == "\n".join(filter(None, [SENTENCE, text]))
+
+
 def test_fingerprint_takes_short_and_empty_texts():
     assert simhash.text_fingerprint(None) == simhash.text_fingerprint(" \n") == 0
     assert simhash.text_fingerprint("One Word") == simhash.text_fingerprint("one  word") != 0
