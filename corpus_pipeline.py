@@ -39,12 +39,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, location: str) -> DataFr
 def near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one with the smallest id.
 
-    Of rows with the same id one stays. Rows without an id are told apart by
-    their text and stay only if no row with an id is in their group.
+    Rows with the same id but other texts are documents of their own; among
+    them a hash of the text decides. Of rows with the same id and text one
+    stays. Rows without an id stay only if no row with an id is in their group.
     """
     small_batches(spark)
-    unnamed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    number = F.col("doc_id").cast("long")
+    key = F.struct(number.isNull().alias("unnamed"), F.coalesce(number, F.lit(0)).alias("id"), F.xxhash64("text").alias("hash"))
+    keyed = docs.withColumn("_key", key)
     groups = simhash.near_duplicates(spark, keyed, doc_id="_key")
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
     copy = F.row_number().over(W.partitionBy("_key").orderBy("_key"))

@@ -124,6 +124,15 @@ def test_benchmark_in_blocks_equals_one_block(spark, monkeypatch):
     assert hits() == whole
 
 
+def test_one_document_of_every_group_stays_where_ids_repeat(spark):
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(400)) for letter in "abcd")
+    rows = [(7, a), (7, b), (7, c), (7, c), (3, b + " more"), (9, a), (None, d), (None, d), (None, c), (8, None), (8, "")]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    found = sorted(((r.doc_id, r.text) for r in kept if r.text), key=str)
+    assert found == sorted([(3, b + " more"), (7, a), (7, c), (None, d)], key=str)
+    assert [r.doc_id for r in kept if not r.text] == [8]
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").withColumn("hits", F.lit(1)).withColumn("length", F.lit("x"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
