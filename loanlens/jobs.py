@@ -411,12 +411,15 @@ def portfolio_append_load(
 def replace_load(
     spark: SparkSession,
     location: str,
-    n: int = 2000,
+    n: int | None = None,
     as_of: dt.date | None = None,
     seed: int = 42,
     output: str | None = None,
 ) -> DataFrame:
-    """Writes a new synthetic portfolio of ``n`` clients to ``output``, to replace the one at ``location``."""
+    """Writes a new synthetic portfolio of ``n`` clients to ``output``, to replace the one at ``location``.
+
+    Without ``n`` it has as many clients as the stored one, or 2,000 if none are stored.
+    """
     as_of = as_of or latest_load_date(spark, location)
     return loads.replace_load(spark, location, _output(spark, "portfolio", output), n, as_of, seed)
 

@@ -49,6 +49,12 @@ def test_full_reload_starts_keys_at_one(spark, sf_small, scratch):
         assert first.exceptAll(second).count() == 0  # the same rows, whatever was there before
 
 
+def test_full_reload_is_as_large_as_the_stored_portfolio(spark, sf_small, scratch):
+    for location, n in ((sf_small, scan_table(spark, sf_small, S.BORROWERS).count()), (f"{scratch}/nothing", 2000)):
+        out = jobs.replace_load(spark, location, as_of=dt.date(2025, 6, 1), output=f"{scratch}/{n}").collect()
+        assert {r.tabela: r.novas_linhas for r in out}[S.BORROWERS] == n
+
+
 def test_values_that_a_cast_would_change_become_null(spark):
     raw = spark.createDataFrame(
         [(1.0, 12.34, 3.0, "2024-01-01"), (2.0, 12.345, 3.7, "x")], "id_fatura double, vlr_parcela double, num_parcela double, data_vcto string"
