@@ -7,16 +7,32 @@ without moving texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import decontamination, extraction, packing, pii, repetition, sharding, simhash, substring_dedup, token_store, warc
+from loanlens.llm import (
+    alignment,
+    decontamination,
+    extraction,
+    packing,
+    pii,
+    repetition,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_counts,
+    token_store,
+    vector_codes,
+    warc,
+)
 from loanlens.llm.numbering import numbered
-from loanlens.llm.storage import saved
+from loanlens.llm.storage import saved, small_batches
 
 SHARDS = 40
+CONTEXT_TOKENS = 1024
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -144,3 +160,35 @@ def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """The SimHash fingerprint of each document and the smallest id of its group of near copies."""
     groups = simhash.near_duplicates(spark, table(spark, location, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_token_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a context of 1,024 tokens."""
+    small_batches(spark)
+    text = F.col("text")
+    counted = table(spark, location, "documents").select(
+        "doc_id",
+        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(text, tokenizer_path("byte_bpe_50k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def compressed_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The code of each vector, its error, and the errors of all vectors of its label together."""
+    coded, books = vector_codes.compress_vectors(spark, table(spark, location, "embeddings"), keep=("label",))
+    coded = saved(spark, coded, "vector-codes")
+    errors = saved(spark, coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two tokenizers belong together in each document."""
+    small_batches(spark)
+    documents = table(spark, location, "documents")
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    scores, _ = alignment.align_tokenizers(spark, documents, *paths)
+    return scores
