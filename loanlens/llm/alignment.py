@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -114,6 +116,8 @@ class Tokenizers:
         self.encoder = encoder(byte_level)
         with open(byte_level, encoding="utf-8") as file:
             rules = json.load(file)
+        if rules["normalizer"] or rules["pre_tokenizer"]["type"] != "ByteLevel":
+            raise ValueError(f"{byte_level} is no byte-level tokenizer that keeps texts as they are")
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = iter(range(256, 512))
         bytes_of = {(byte if byte in printable else next(others)): byte for byte in range(256)}
@@ -121,19 +125,30 @@ class Tokenizers:
         self.a = Vocabulary([tokens.get(i, b"") for i in range(max(tokens) + 1)])
         self.model = sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.b = Vocabulary([self._piece(i) for i in range(self.model.vocab_size())])
+        # Where spaces stand only at the start of pieces, no piece runs on from a word to the next.
+        self.by_word = not any(b" " in token.lstrip(b" ") for token in self.b.tokens)
 
     def _piece(self, i: int) -> bytes:
         piece = self.model.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def _pieces(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of ``texts`` by the sentencepiece model, which sees each word once where spaces allow it."""
+        cut = [words if self.by_word and "" not in (words := text.split(" ")) else [text] for text in texts]
+        words = list(set(chain.from_iterable(cut)))
+        known = {word: array("i", ids).tobytes() for word, ids in zip(words, self.model.encode(words, num_threads=1))}
+        ids = [b"".join(map(known.__getitem__, words)) for words in cut]
+        return [np.frombuffer(data, dtype=np.int32).astype(np.int64) for data in ids]
+
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """The ids of each text by both; none where the tokens of one of them write another text."""
+        """The ids of each text by both; none where the second changes the text."""
         # No token runs on from a letter to the space behind it, so the letter goes as one token.
         first = [np.frombuffer(self.encoder.encode("x " + text), dtype="<u4")[1:] if text else [] for text in texts]
-        second = [np.array(ids, dtype=np.int64) for ids in self.model.encode(texts, num_threads=1)]
+        second = self._pieces(texts)
         none = np.zeros(0, dtype=np.int64)
+        # Byte-level tokens always write the text itself.
         pairs = [
-            (a.astype(np.int64), b) if text and self.a.writes(a, data := b" " + text.encode()) and self.b.writes(b, data) else (none, none)
+            (a.astype(np.int64), b) if text and self.b.writes(b, b" " + text.encode()) else (none, none)
             for text, a, b in zip(texts, first, second)
         ]
         return [a for a, _ in pairs], [b for _, b in pairs]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -22,15 +22,11 @@ from tokenizers import Tokenizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Counts are kept for up to twice this many short words; longer ones would fill the memory and hardly return.
-CACHED_WORDS = 300_000
-CACHED_LENGTH = 32
+from loanlens.llm.recent import Recent
+from loanlens.llm.tokenization import cut_at_spaces
 
 # Pieces of text that byte-level tokenizers merge on their own.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# A space in a longer run of white space may belong to the piece before it. Other spaces begin a piece.
-_SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
-_SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 # Stands where a merged symbol was, and at the end; it merges with nothing.
 _NONE = 0xFFFFFFFF
@@ -75,29 +71,6 @@ class Merges:
         return done
 
 
-class Recent(dict):
-    """The counts of texts, made by ``count`` where they are not known.
-
-    Once it is full, those asked for since the last time stay and others go.
-    """
-
-    def __init__(self, count: Callable[[str], int]):
-        super().__init__()
-        self.count = count
-        self.older: dict[str, int] = {}
-
-    def __missing__(self, text: str) -> int:
-        found = self.older.get(text)
-        if found is None:
-            found = self.count(text)
-        if len(text) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.older = dict(self)
-                self.clear()
-            self[text] = found
-        return found
-
-
 class TokenCounter:
     """Counts the tokens of texts.
 
@@ -153,7 +126,7 @@ class TokenCounter:
         parts = self.special.split(text)
         total = len(parts) - 1
         for part in parts:
-            first, *words = _SAFE_CUT.split(part) if _SPACE_IN_RUN.search(part) else part.split(" ")
+            first, *words = cut_at_spaces(part)
             total += self._tokens(first) + sum(map(self.words.__getitem__, words))
         return total
 

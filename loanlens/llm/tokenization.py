@@ -9,10 +9,11 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+from loanlens.llm.recent import Recent
 
-# A single space between two other characters: no token runs on across it.
-_SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+# A space in a longer run of white space may belong to the token before it. Other spaces begin a token.
+_SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
+_SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 # Latin letters, then ASCII punctuation but the apostrophe, which may begin a token with letters in it.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -21,6 +22,11 @@ _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
+def cut_at_spaces(text: str) -> list[str]:
+    """``text`` cut at spaces that no token runs on across; a token may begin with such a space."""
+    return _SAFE_CUT.split(text) if _SPACE_IN_RUN.search(text) else text.split(" ")
+
+
 class TextEncoder:
     """Encodes texts word by word and keeps the ids of words already seen.
 
@@ -35,9 +41,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.words: dict[str, bytes] = {}
-        self.stops: dict[str, bytes] = {"": b""}
-        self.joining: set[str] = set()
+        self.words = Recent(self._word)
+        self.letters = Recent(self._letters)
+        self.stops = Recent(self._model)
         # How the tokenizer passes a word of plain letters to its model.
         ((probe, _),) = self._pieces(" Word")
         self.before_word, self.lowers = probe[:-4], probe.endswith("word")
@@ -52,38 +58,19 @@ class TextEncoder:
     def _model(self, piece: str) -> bytes:
         return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(piece)])
 
-    def _learn(self, word: str) -> bytes:
-        """Keeps and returns the ids of ``word`` with a space before it."""
+    def _letters(self, letters: str) -> bytes:
+        data = (letters.lower() if self.lowers else letters).encode().decode("latin-1")
+        return self._model(self.before_word + data.translate(_BYTE_CHARACTERS))
+
+    def _word(self, word: str) -> bytes:
+        """The ids of ``word`` with a space before it."""
         plain = _PLAIN_WORD.fullmatch(word)
-        if plain:
-            letters, stop = plain.groups()
-            ids = self.words.get(letters)
-            if ids is None:
-                data = (letters.lower() if self.lowers else letters).encode().decode("latin-1")
-                ids = self._model(self.before_word + data.translate(_BYTE_CHARACTERS))
-            if stop not in self.stops:
-                self.stops[stop] = self._model(stop)
-            ids += self.stops[stop]
-        else:
-            if not word or word[0].isspace() or word[-1].isspace():
-                self.joining.add(word)  # White space at its ends may join it to its neighbours.
-            ids = self._whole(" " + word)
-        self.words[word] = ids
-        return ids
+        return self.letters[plain[1]] + self.stops[plain[2]] if plain else self._whole(" " + word)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        first, *rest = text.split(" ")
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.stops = {"": b""}
-            self.joining.clear()
-        known = self.words.get
-        ids = [known(word) or self._learn(word) for word in rest]
-        if rest and (not first or first[-1].isspace() or not self.joining.isdisjoint(rest)):
-            first, *rest = _SAFE_CUT.split(text)
-            ids = [known(part[1:]) or self._whole(part) for part in rest]
-        return b"".join([self._whole(first), *ids])
+        first, *words = cut_at_spaces(text)
+        return b"".join([self._whole(first), *map(self.words.__getitem__, words)])
 
 
 @lru_cache(maxsize=2)

@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanlens.llm import alignment, token_counts, vector_codes
+from loanlens.llm import alignment, recent, token_counts, vector_codes
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -23,13 +23,19 @@ def _texts(seed, count):
     return ["".join(draw.choices(SNIPPETS, k=draw.randrange(12))) for _ in range(count)]
 
 
-def test_token_counts_equal_the_library(monkeypatch):
-    monkeypatch.setattr(token_counts, "CACHED_WORDS", 50)
-    library, count = Tokenizer.from_file(BYTE_LEVEL), token_counts.TokenCounter(BYTE_LEVEL).count
+def test_token_counts_equal_the_library():
+    library, counter = Tokenizer.from_file(BYTE_LEVEL), token_counts.TokenCounter(BYTE_LEVEL)
+    counter.words.room, count = 50, counter.count
     texts = [*_texts(1, 5000), "中文" * 20_000 + " " * 30_000 + "a" * 30_000]
     assert [count(text) for text in texts] == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_memory_of_words_is_bounded():
+    words = recent.Recent(len, room=10)
+    assert [words["x" * (i % 40)] for i in range(400)] == [i % 40 for i in range(400)]
+    assert len(words) <= 10 and len(words.older) <= 10 and max(map(len, words)) <= recent.MOST_CHARACTERS
+
+
 def test_token_count_of_null_and_empty_texts(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "the end"), (3, "the end")], "doc_id long, text string")
     found = rows.select("doc_id", token_counts.token_count(F.col("text"), BYTE_LEVEL)).collect()
