@@ -103,8 +103,10 @@ _INVISIBLE = frozenset("­​‌‍⁠﻿")
 _FOREIGN = re.compile("[­Ͱ-ԯ٠-٩۰-۹०-९​-‍⁠﻿！-～]")
 
 _SPELLED = "|".join(sorted(_DIGIT_OF, key=len, reverse=True))
-_AT = r"\s*[\[({<]\s*(?:at|@|arroba)\s*[\])}>]\s*"
-_DOT = r"\s*[\[({<]\s*(?:dot|punkt|punto|point|\.)\s*[\])}>]\s*|(?<=\w)\s+(?:dot|punkt|punto)\s+(?=\w)"
+# White space before a bracket is tried from the start of its run alone; long runs would take very long otherwise.
+_GAP = r"(?:(?<!\s)\s+)?"
+_AT = rf"{_GAP}[\[({{<]\s*(?:at|@|arroba)\s*[\])}}>]\s*"
+_DOT = rf"{_GAP}[\[({{<]\s*(?:dot|punkt|punto|point|\.)\s*[\])}}>]\s*|(?<=\w)\s+(?:dot|punkt|punto)\s+(?=\w)"
 # A bare "at" counts only before a host whose dot is disguised too, for "at" alone is an ordinary word.
 _BARE_AT = rf"(?<=\w)\s+(?:at|arroba)\s+(?=[\w-]+(?:{_DOT}))"
 _REWRITES = re.compile(

@@ -27,6 +27,8 @@ MAX_DISTANCE = 2
 HASH_SEED = 42
 BITS = 64
 BLOCK_SHINGLES = 1 << 16
+# Each fingerprint makes many rows, so a task takes fewer of them than Spark would give it.
+FINGERPRINTS_PER_TASK = 20_000
 
 
 def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -75,8 +77,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     if max_distance < 0 or max_distance % 2:
         raise ValueError("max_distance must be 0 or an even number")
     masks = F.array(*[F.lit(mask) for mask in _ball(max_distance // 2)])
+    tasks = fingerprints.count() // FINGERPRINTS_PER_TASK + 1
     meeting = (
-        fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+        fingerprints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(masks).alias("mask"))
         .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
         .groupBy("variant")
         .agg(F.array_sort(F.collect_list("fingerprint")).alias("near"))

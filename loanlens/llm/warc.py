@@ -223,5 +223,7 @@ def read_archives(folder: str, index: DataFrame) -> DataFrame:
         if source:
             source.close()
 
-    by_frame = index.repartition("file", "frame").sortWithinPartitions("file", "frame", "offset")
+    # The index is small beside the archives, so these tell how many tasks there should be.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // FILE_BYTES + 1
+    by_frame = index.repartition(tasks, "file", "frame").sortWithinPartitions("file", "frame", "offset")
     return by_frame.mapInArrow(read, RECORDS)

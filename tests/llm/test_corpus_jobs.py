@@ -135,7 +135,25 @@ def test_one_document_of_every_group_stays_where_ids_repeat(spark):
 
 def test_pipeline_keeps_clean_documents_and_columns(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").withColumn("hits", F.lit(1)).withColumn("length", F.lit("x"))
+    own = ["_measures", "_hits", "_KEY", "_copy"]
+    docs = docs.withColumns({name: F.lit("own") for name in own})
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, sf_small)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+        assert {v for row in kept.select(*own).distinct().collect() for v in row} == {"own"}
         assert stage(spark, docs.limit(0), sf_small).count() == 0
+
+
+def test_packed_sequences_hold_every_token_once(spark):
+    rows = [(1, "some words to pack " * 700), (2, None), (3, ""), (4, "short"), (4, "short"), (5, "other words " * 300)]
+    documents = spark.createDataFrame(rows, DOCS)
+    found = corpus_pipeline.sequence_packing(spark, documents, "").collect()
+    sequences = {}
+    for piece in found:
+        sequences.setdefault(piece.sequence_id, []).append((piece.offset, piece.length))
+    for pieces in sequences.values():
+        ends = np.cumsum([length for _, length in sorted(pieces)])
+        assert [start for start, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= packing.SEQUENCE_TOKENS
+    whole = {(piece.doc_id, piece.doc_tokens) for piece in found}
+    assert sum(n for i, n in whole) + 2 == sum(piece.length for piece in found)  # Document 4 has two tokens and a copy.
+    assert {(2, 1), (3, 1), (4, 2)} <= whole

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -177,3 +178,10 @@ def test_encoder_equals_the_tokenizer(name):
         text = "".join(draw.choices(parts, k=draw.randrange(12)))
         ids = np.array(theirs.encode(text, add_special_tokens=False).ids, dtype="<u4")
         assert ours.encode(text) == ids.tobytes(), text
+
+
+def test_white_space_takes_no_longer_than_its_length():
+    started = time.process_time()
+    gap = " " * 500_000
+    assert [span["kind"] for span in pii.identifiers(f"(x){gap}me (at) example (dot) org{gap}")] == ["email"]
+    assert time.process_time() - started < 10
