@@ -28,12 +28,23 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     return changed
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drops documents that are too short or repeat themselves too much; null and empty texts go too."""
+    """Drops documents that are too short or repeat themselves too much; null and empty texts go too.
+
+    So do clean documents below the rules' least number of words.
+    """
     small_batches(spark)
-    rules = repetition.RepetitionRules()
+    rules, found = repetition.RepetitionRules(), _free_name(docs, "_measures")
     measures = repetition.repetition_measures(F.col("text"), rules.min_repeat)
-    return docs.withColumn("_measures", measures).where(repetition.passes(F.col("_measures"), rules)).select(*docs.columns)
+    return docs.withColumn(found, measures).where(repetition.passes(F.col(found), rules)).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -46,31 +57,39 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> Data
     small_batches(spark)
     number = F.col("doc_id").cast("long")
     key = F.struct(number.isNull().alias("unnamed"), F.coalesce(number, F.lit(0)).alias("id"), F.xxhash64("text").alias("hash"))
-    keyed = docs.withColumn("_key", key)
-    groups = simhash.near_duplicates(spark, keyed, doc_id="_key")
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    copy = F.row_number().over(W.partitionBy("_key").orderBy("_key"))
-    return keyed.join(first, "_key").withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
+    mark, place = _free_name(docs, "_key"), _free_name(docs, "_copy")
+    keyed = docs.withColumn(mark, key)
+    groups = simhash.near_duplicates(spark, keyed, doc_id=mark)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(mark)).distinct()
+    copy = F.row_number().over(W.partitionBy(mark).orderBy(mark))
+    return keyed.join(first, mark).withColumn(place, copy).where(F.col(place) == 1).select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Cuts passages of benchmark items out of documents and drops documents that are mostly such passages."""
+    """Cuts passages of benchmark items out of documents and drops documents that are mostly such passages.
+
+    Null and empty texts have no such passages and stay; repeated rows are treated alike.
+    """
     small_batches(spark)
     benchmark = table(spark, location, "benchmark")
-    found = decontamination.with_benchmark_hits(spark, docs, benchmark, column="_hits")
-    few = F.col("_hits.n_hit") <= MAX_BENCHMARK_SHARE * F.col("_hits.n_words")
-    cleaned = _with_text(found.where(few), F.col("_hits.rest"))
+    hits = _free_name(docs, "_hits")
+    found = decontamination.with_benchmark_hits(spark, docs, benchmark, column=hits)
+    few = F.col(f"{hits}.n_hit") <= MAX_BENCHMARK_SHARE * F.col(f"{hits}.n_words")
+    cleaned = _with_text(found.where(few), F.col(f"{hits}.rest"))
     return cleaned.select(*docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Replaces e-mail and network addresses, card and phone numbers by placeholders."""
+    """Replaces e-mail and network addresses, card and phone numbers by placeholders; null texts stay null."""
     small_batches(spark)
     return _with_text(docs, pii.redacted(F.col("text")))
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Tokenizes the documents and says which piece goes where in which training sequence."""
+    """Tokenizes the documents and says which piece goes where in which training sequence.
+
+    Null and empty texts are a piece with the end id alone; of repeated rows each has its own pieces.
+    """
     small_batches(spark)
     return packed_pieces(spark, docs)
 
