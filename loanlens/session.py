@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 # Settings a session running these jobs should have. AQE coalesces small
 # shuffle partitions, splits skewed join partitions (a hot contract holds a
 # large share of all invoices) and turns joins into broadcasts only when the
-# measured size of a side is below the broadcast threshold.
+# measured size of a side is below the broadcast threshold. Streams keep their
+# state in RocksDB, on disk, for it holds a key per collection contact.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +25,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -2,21 +2,20 @@
 
 A late invoice row can change a contract's first payment or a client's whole
 history, so these reports cannot be streaming aggregates of the new rows
-alone. Each micro-batch is handled in ``foreachBatch`` as an ordinary batch
-job:
-
-1. the batch's rows are stored in a folder of the stream and the batch
-   (overwritten if the batch is replayed, so storing is idempotent). A stream
-   that starts over with a new checkpoint reads landed files again; files that
-   an earlier stream stored are not stored twice;
-2. the contracts or clients the batch touches are recomputed over all rows
-   received so far, with the same plan as the batch report;
-3. they replace their rows in the report, written as a new committed version
-   tagged with the stream and batch id. A replayed batch whose version is already
-   committed is skipped.
-
-The stream's checkpoint records which batches are done, so a restarted query
-resumes after the last one.
+alone. The report and all rows received are kept in parts by key (see
+:mod:`loanlens.sources.parted`), and each micro-batch is handled in
+``foreachBatch`` as an ordinary batch job on the parts it touches:
+
+1. the batch's rows are added to those received. A stream that starts over with
+   a new checkpoint reads landed files again; files that an earlier stream
+   stored are not stored twice;
+2. the contracts or clients the batch touches are recomputed over all of their
+   rows, with the same plan as the batch report;
+3. they replace their rows in the report.
+
+All of this takes effect as one committed change tagged with the stream and batch
+id; a replayed batch whose change is committed is skipped. The stream's checkpoint
+records which batches are done, so a restarted query resumes after the last one.
 """
 
 from __future__ import annotations
@@ -31,12 +30,13 @@ from loanlens import schema as S
 from loanlens.operators.joins import contract_owner
 from loanlens.plans.behaviour import payment_anomalies
 from loanlens.plans.defaults import fpd_spd
-from loanlens.sources.storage import current_version, has_version, path_exists, replace_table
-
-Recompute = Callable[[SparkSession, DataFrame, DataFrame], tuple[DataFrame, DataFrame, str]]
-
+from loanlens.sources.parted import PARTS, PartedTables
 
 LANDED_FILE = "_landed_file"
+RECEIVED, FILES, REPORT = "received", "files", "report"
+
+# Takes the batch and a function that gives all rows received of some contracts.
+Recompute = Callable[[DataFrame, Callable[[DataFrame], DataFrame]], tuple[DataFrame, DataFrame]]
 
 
 def stream_name(spark: SparkSession) -> str:
@@ -44,51 +44,52 @@ def stream_name(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
 
 
-def _new_rows(spark: SparkSession, batch: DataFrame, received: str, stream_id: str) -> DataFrame:
-    """The rows of ``batch`` from files that no other stream has stored."""
-    if not path_exists(spark, received):
-        return batch
-    stored = spark.read.schema(f"{LANDED_FILE} string, stream string").parquet(received)
-    files = stored.where(F.col("stream") != stream_id).select(LANDED_FILE).distinct()
-    return batch.join(files, LANDED_FILE, "left_anti")
-
-
-def _received_rows(spark: SparkSession, received: str) -> DataFrame:
-    rows = spark.read.schema(S.SCHEMAS[S.INVOICES]).parquet(received)
-    return rows.select(*S.SCHEMAS[S.INVOICES].names)
+def store_new_rows(tables: PartedTables, batch: DataFrame, key: str, stream_id: str) -> DataFrame:
+    """Adds the rows of ``batch`` from files that no other stream has stored, and returns them."""
+    files = batch.select(LANDED_FILE).distinct()
+    if FILES in tables.schemas:
+        stored = tables.read(FILES, tables.parts_of(files, LANDED_FILE)).where(F.col("stream") != stream_id)
+        batch = batch.join(stored, LANDED_FILE, "left_anti")
+    tables.add(RECEIVED, batch.drop(LANDED_FILE), key)
+    tables.add(FILES, files.withColumn("stream", F.lit(stream_id)), LANDED_FILE)
+    return batch
 
 
 def keyed_report_stream(
     spark: SparkSession,
     stream: DataFrame,
-    received: str,
     report: str,
     checkpoint: str,
+    key: str,
     recompute: Recompute,
     available_now: bool = True,
+    parts: int = PARTS,
 ) -> StreamingQuery:
-    """Runs ``recompute(spark, batch, all_received)`` per micro-batch and merges its result.
+    """Runs ``recompute(batch, rows_of)`` per micro-batch and puts its result into the report.
 
-    ``recompute`` returns ``(changed_rows, touched_keys, key)``: the new rows
-    of the touched keys and the touched key values, one column named ``key``.
+    ``recompute`` returns the new report rows of the ``key`` values the batch
+    touches, and these values. ``parts`` counts for a new report only.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stream_id = stream_name(spark)
         tag = f"{stream_id}-b{batch_id}"
-        if has_version(spark, report, tag):
+        tables = PartedTables(spark, report, parts)
+        if tables.has_change(tag):
             return
-        mine = f"{received}/stream={stream_id}/batch_id={batch_id}"
-        _new_rows(spark, batch, received, stream_id).write.mode("overwrite").parquet(mine)
-        rows = _received_rows(spark, received)
-        changed, touched, key = recompute(spark, batch, rows)
-        previous = current_version(spark, report)
-        if previous is None:
-            merged = changed
-        else:
-            old = spark.read.parquet(previous)
-            merged = old.join(touched, key, "left_anti").unionByName(changed.select(*old.columns))
-        replace_table(merged, report, tag=tag)
+        new = store_new_rows(tables, batch, "id_contrato", stream_id)
+
+        def rows_of(contracts: DataFrame) -> DataFrame:
+            rows = tables.read(RECEIVED, tables.parts_of(contracts, "id_contrato"))
+            return rows.join(contracts.select("id_contrato"), "id_contrato", "left_semi")
+
+        changed, touched = recompute(new, rows_of)
+        where = tables.parts_of(touched, key)
+        if REPORT in tables.schemas:
+            old = tables.read(REPORT, where)
+            changed = old.join(touched, key, "left_anti").unionByName(changed.select(*old.columns))
+        tables.replace(REPORT, changed, key, where)
+        tables.commit(tag)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
@@ -103,28 +104,26 @@ def invoice_stream(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def fpd_spd_streaming(
-    spark: SparkSession, landing: str, received: str, report: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, report: str, checkpoint: str, available_now: bool = True, parts: int = PARTS
 ) -> StreamingQuery:
     """Keeps the FPD / SPD report at ``report`` equal to the batch report over all rows received."""
 
-    def recompute(spark, batch, rows):
+    def recompute(batch, rows_of):
         touched = batch.select("id_contrato").distinct()
-        changed = fpd_spd(rows.join(touched, "id_contrato", "left_semi"), sort=False)
-        return changed, touched, "id_contrato"
+        return fpd_spd(rows_of(touched), sort=False), touched
 
-    return keyed_report_stream(
-        spark, invoice_stream(spark, landing), received, report, checkpoint, recompute, available_now
-    )
+    stream = invoice_stream(spark, landing)
+    return keyed_report_stream(spark, stream, report, checkpoint, "id_contrato", recompute, available_now, parts)
 
 
 def payment_anomalies_streaming(
     spark: SparkSession,
     landing: str,
     contracts: DataFrame,
-    received: str,
     report: str,
     checkpoint: str,
     available_now: bool = True,
+    parts: int = PARTS,
 ) -> StreamingQuery:
     """Keeps the payment anomaly report current; ``contracts`` is read whole.
 
@@ -133,25 +132,15 @@ def payment_anomalies_streaming(
     """
     owners = contract_owner(contracts)
 
-    def recompute(spark, batch, rows):
+    def recompute(batch, rows_of):
         touched = batch.select("id_contrato").distinct().join(owners, "id_contrato").select("id_cliente").distinct()
         their_contracts = owners.join(touched, "id_cliente", "left_semi")
-        their_rows = rows.join(their_contracts.select("id_contrato"), "id_contrato", "left_semi")
-        changed = payment_anomalies(their_rows, their_contracts, sort=False)
-        return changed, touched, "id_cliente"
+        return payment_anomalies(rows_of(their_contracts), their_contracts, sort=False), touched
 
-    return keyed_report_stream(
-        spark, invoice_stream(spark, landing), received, report, checkpoint, recompute, available_now
-    )
+    stream = invoice_stream(spark, landing)
+    return keyed_report_stream(spark, stream, report, checkpoint, "id_cliente", recompute, available_now, parts)
 
 
 def read_report(spark: SparkSession, report: str) -> DataFrame:
-    """The current version of a streamed report."""
-    version = current_version(spark, report)
-    if version is None:
-        raise FileNotFoundError(f"no committed report at {report}")
-    return spark.read.parquet(version)
-
-
-def report_rows(spark: SparkSession, report: str) -> int:
-    return read_report(spark, report).agg(F.count(F.lit(1))).first()[0]
+    """The current state of a streamed report."""
+    return PartedTables(spark, report).read(REPORT)

@@ -23,7 +23,7 @@ def test_stream_with_a_new_checkpoint_reports_every_contract_once(spark, sf_smal
     for i in range(2):
         invoices.where(F.pmod("id_contrato", F.lit(2)) == i).write.parquet(f"{scratch}/landing/round-{i}")
         reports.fpd_spd_streaming(
-            spark, f"{scratch}/landing", f"{scratch}/received", f"{scratch}/report", f"{scratch}/checkpoint-{i}"
+            spark, f"{scratch}/landing", f"{scratch}/report", f"{scratch}/checkpoint-{i}"
         ).awaitTermination()
     streamed = reports.read_report(spark, f"{scratch}/report")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, fpd_spd(invoices, sort=False).collect()))

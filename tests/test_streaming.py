@@ -8,6 +8,7 @@ from loanlens import schema as S
 from loanlens.plans.behaviour import payment_anomalies
 from loanlens.plans.collection import cpc_rate_by_channel
 from loanlens.plans.defaults import fpd_spd
+from loanlens.sources.storage import read_table
 from loanlens.sources.tables import scan_table
 from loanlens.streaming import contacts, ingest, reports
 
@@ -42,7 +43,7 @@ def test_fpd_spd_stream_equals_batch_report(spark, sf_small, scratch):
     for i, part in enumerate(_rounds(invoices)):
         part.write.parquet(f"{scratch}/landing/round-{i}")
         reports.fpd_spd_streaming(
-            spark, f"{scratch}/landing", f"{scratch}/received", f"{scratch}/report", f"{scratch}/cp"
+            spark, f"{scratch}/landing", f"{scratch}/report", f"{scratch}/cp"
         ).awaitTermination()
     streamed = reports.read_report(spark, f"{scratch}/report")
     assert _multiset(streamed) == _multiset(fpd_spd(invoices, sort=False))
@@ -55,7 +56,7 @@ def test_anomaly_stream_replaces_rows_changed_by_late_rows(spark, sf_small, scra
     for i, part in enumerate(reversed(_rounds(invoices))):
         part.write.parquet(f"{scratch}/landing/round-{i}")
         reports.payment_anomalies_streaming(
-            spark, f"{scratch}/landing", contracts, f"{scratch}/received", f"{scratch}/report", f"{scratch}/cp"
+            spark, f"{scratch}/landing", contracts, f"{scratch}/report", f"{scratch}/cp"
         ).awaitTermination()
     streamed = reports.read_report(spark, f"{scratch}/report")
     assert _multiset(streamed) == _multiset(payment_anomalies(invoices, contracts, sort=False))
@@ -67,5 +68,5 @@ def test_cpc_stream_drops_redelivered_rows(spark, sf_small, scratch):
     for i, part in enumerate([*parts, parts[0]]):
         part.write.parquet(f"{scratch}/landing/round-{i}")
         contacts.cpc_rate_streaming(spark, f"{scratch}/landing", f"{scratch}/result", f"{scratch}/cp").awaitTermination()
-    streamed = reports.read_report(spark, f"{scratch}/result")
+    streamed = read_table(spark, f"{scratch}/result")
     assert _multiset(streamed) == _multiset(cpc_rate_by_channel(rows))
