@@ -14,6 +14,7 @@ portfolio as last loaded.
 from __future__ import annotations
 
 import datetime as dt
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,31 @@ from loanlens.operators.keys import max_table_key
 from loanlens.plans import arrears, audit, behaviour, collection, defaults, loads, refresh, repair, reports, scoring
 from loanlens.session import scratch_path
 from loanlens.sources.storage import read_table, replace_table
-from loanlens.sources.tables import conform_schema, read_portfolio, scan_stored_amounts, scan_table
+from loanlens.sources.tables import (
+    conform_schema,
+    current_location,
+    read_portfolio,
+    scan_stored_amounts,
+    scan_table,
+    table_path,
+)
+
+# Folder below a portfolio with the snapshots taken since its table was written, one table per load.
+NEW_SNAPSHOTS = "_new_snapshots"
+
+
+def _one_portfolio(job):
+    """Keeps a job that reads more than once with the portfolio it began with, also while a reload replaces it."""
+
+    @wraps(job)
+    def run(spark: SparkSession, location: str, *args, **options):
+        return job(spark, current_location(spark, location), *args, **options)
+
+    return run
 
 
 def _tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
+    location = current_location(spark, location)
     return [scan_table(spark, location, name) for name in names]
 
 
@@ -63,12 +85,13 @@ def scan_invoices(spark: SparkSession, location: str) -> DataFrame:
     return scan_table(spark, location, S.INVOICES)
 
 
+@_one_portfolio
 def conform_invoices(spark: SparkSession, location: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Invoices cast to the declared types, null load times stamped with ``loaded_at``.
 
     ``loaded_at`` defaults to midnight after the newest load day.
     """
-    raw = spark.read.parquet(f"{location.rstrip('/')}/{S.INVOICES}.parquet")
+    raw = spark.read.parquet(table_path(location, S.INVOICES))
     if loaded_at is None:
         loaded_at = latest_load_window(spark, location)[1]
     return conform_schema(raw, S.INVOICES, loaded_at)
@@ -239,11 +262,13 @@ def contract_balance(spark: SparkSession, location: str) -> DataFrame:
     return reports.contract_balance(*_tables(spark, location, S.CONTRACTS, S.INVOICES))
 
 
+@_one_portfolio
 def invoice_aging(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
     as_of = as_of or latest_load_date(spark, location)
     return reports.invoice_aging(scan_invoices(spark, location), as_of)
 
 
+@_one_portfolio
 def vintage_curves(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
     """Cumulative 30-days-past-due rate of each issue month by months on book."""
     as_of = as_of or latest_load_date(spark, location)
@@ -262,24 +287,29 @@ def schedule_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return reports.schedule_reconciliation(*_tables(spark, location, S.CONTRACTS, S.INVOICES))
 
 
+def _snapshots(spark: SparkSession, location: str) -> DataFrame:
+    """The stored snapshots and those that :func:`append_status_snapshot` added."""
+    return arrears.snapshot_history(spark, scan_table(spark, location, S.INVOICE_SNAPSHOTS), f"{location}/{NEW_SNAPSHOTS}")
+
+
+@_one_portfolio
 def roll_rates(spark: SparkSession, location: str) -> DataFrame:
-    return arrears.roll_rates(scan_table(spark, location, S.INVOICE_SNAPSHOTS))
+    return arrears.roll_rates(_snapshots(spark, location))
 
 
+@_one_portfolio
 def arrears_forecast(spark: SparkSession, location: str, steps: int = 12) -> DataFrame:
-    return arrears.arrears_forecast(*_tables(spark, location, S.INVOICE_SNAPSHOTS, S.INVOICES), steps)
+    return arrears.arrears_forecast(_snapshots(spark, location), scan_invoices(spark, location), steps)
 
 
-def append_status_snapshot(
-    spark: SparkSession, location: str, load_date: dt.date | None = None, output: str | None = None
-) -> DataFrame:
-    """Takes the status snapshot of a load, by default 30 days after the last one, and adds it to those at ``output``."""
-    stored, invoices = _tables(spark, location, S.INVOICE_SNAPSHOTS, S.INVOICES)
-    target = _output(spark, "snapshots", output)
-    history = arrears.snapshot_history(spark, stored, target)
+@_one_portfolio
+def append_status_snapshot(spark: SparkSession, location: str, load_date: dt.date | None = None) -> DataFrame:
+    """Takes the status snapshot of a load, by default 30 days after the last one, and adds it to the history."""
+    history = _snapshots(spark, location)
     if load_date is None:
         load_date = history.agg(F.max("data_carga")).first()[0] + dt.timedelta(days=30)
-    return arrears.append_status_snapshot(spark, invoices, history, target, load_date)
+    target = f"{location}/{NEW_SNAPSHOTS}"
+    return arrears.append_status_snapshot(spark, scan_invoices(spark, location), history, target, load_date)
 
 
 def unpaid_risk_scores(
@@ -300,6 +330,7 @@ def unpaid_risk_scores(
 # Collection -----------------------------------------------------------------
 
 
+@_one_portfolio
 def collection_worklist(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
     as_of = as_of or latest_load_date(spark, location)
     tables = _tables(spark, location, S.INVOICES, S.CONTRACTS, S.DEBT_COLLECTION)
@@ -327,6 +358,7 @@ def instalment_schedule(spark: SparkSession, location: str, step_days: int = sch
     return schedule.instalment_schedule(scan_table(spark, location, S.CONTRACTS), step_days)
 
 
+@_one_portfolio
 def invoice_status(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
     as_of = as_of or latest_load_date(spark, location)
     return schedule.invoice_status(scan_invoices(spark, location), as_of)
@@ -336,6 +368,7 @@ def continue_ids(spark: SparkSession, location: str) -> DataFrame:
     return schedule.continue_ids(*_tables(spark, location, S.CONTRACTS, S.INVOICES))
 
 
+@_one_portfolio
 def synth_clients(
     spark: SparkSession, location: str, n: int = 2000, as_of: dt.date | None = None, seed: int = 42
 ) -> DataFrame:
@@ -345,6 +378,7 @@ def synth_clients(
     return synth.synth_clients(spark, n, start, as_of, seed)
 
 
+@_one_portfolio
 def synth_contracts(spark: SparkSession, location: str, as_of: dt.date | None = None, seed: int = 42) -> DataFrame:
     """Synthetic loans for every stored borrower, keyed after the highest ``id_contrato``."""
     as_of = as_of or latest_load_date(spark, location, S.CONTRACTS)
@@ -352,6 +386,7 @@ def synth_contracts(spark: SparkSession, location: str, as_of: dt.date | None =
     return synth.synth_contracts(scan_table(spark, location, S.BORROWERS), as_of, seed, start)
 
 
+@_one_portfolio
 def synth_invoices(
     spark: SparkSession,
     location: str,
@@ -365,6 +400,7 @@ def synth_invoices(
     return synth.synth_invoices(scan_table(spark, location, S.CONTRACTS), as_of, seed, start, default_rate)
 
 
+@_one_portfolio
 def collection_contacts(spark: SparkSession, location: str, as_of: dt.date | None = None, seed: int = 42) -> DataFrame:
     """Synthetic contacts for every stored overdue invoice, keyed after the highest contact key."""
     as_of = as_of or latest_load_date(spark, location)
@@ -379,6 +415,7 @@ def max_ids(spark: SparkSession, location: str) -> DataFrame:
     return loads.max_ids(spark, location)
 
 
+@_one_portfolio
 def load_summary(
     spark: SparkSession,
     location: str,
@@ -409,19 +446,14 @@ def portfolio_append_load(
 
 
 def replace_load(
-    spark: SparkSession,
-    location: str,
-    n: int | None = None,
-    as_of: dt.date | None = None,
-    seed: int = 42,
-    output: str | None = None,
+    spark: SparkSession, location: str, n: int | None = None, as_of: dt.date | None = None, seed: int = 42
 ) -> DataFrame:
-    """Writes a new synthetic portfolio of ``n`` clients to ``output``, to replace the one at ``location``.
+    """Replaces the portfolio at ``location`` by a new synthetic one of ``n`` clients.
 
     Without ``n`` it has as many clients as the stored one, or 2,000 if none are stored.
     """
     as_of = as_of or latest_load_date(spark, location)
-    return loads.replace_load(spark, location, _output(spark, "portfolio", output), n, as_of, seed)
+    return loads.replace_load(spark, location, n, as_of, seed)
 
 
 # Integrity ----------------------------------------------------------------------
@@ -443,6 +475,7 @@ def check_status_domain(spark: SparkSession, location: str) -> DataFrame:
     return quality.check_status_domain(scan_invoices(spark, location))
 
 
+@_one_portfolio
 def check_column_bounds(spark: SparkSession, location: str) -> DataFrame:
     return quality.check_column_bounds({t: scan_stored_amounts(spark, location, t) for t in S.TABLES})
 
@@ -471,6 +504,7 @@ def repair_invoices(spark: SparkSession, location: str, output: str | None = Non
     return spark.read.parquet(f"{target}/invoices.parquet")
 
 
+@_one_portfolio
 def audit_portfolio(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Audits all four tables; writes quarantine and clean tables; returns counts per rule."""
     tables = {t: scan_stored_amounts(spark, location, t) for t in S.TABLES}

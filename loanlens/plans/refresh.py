@@ -31,13 +31,14 @@ def risk_reports_refresh(
     The input DataFrames list their files once, when they are created, so the
     three reports read the same files. Each report becomes a new committed
     version of its table: readers see the old report or the new one, never a
-    partial one.
+    partial one. Stored rows have no order; the anomalies keep ``ordem_parcela``,
+    each row's place in its client's history, to sort by.
     """
     history = instalment_history(invoices, contracts)
     built = {
-        "fpd_spd": fpd_spd(invoices),
-        "payment_anomalies": payment_anomalies(invoices, contracts, history=history),
-        "client_delay_trend": client_delay_trend(invoices, contracts, borrowers, history=history),
+        "fpd_spd": fpd_spd(invoices, sort=False),
+        "payment_anomalies": payment_anomalies(invoices, contracts, sort=False, ordinal=True, history=history),
+        "client_delay_trend": client_delay_trend(invoices, contracts, borrowers, sort=False, history=history),
     }
     counts = None
     for name in REPORTS:

@@ -65,6 +65,20 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def new_version(spark: SparkSession, path: str, tag: str) -> str:
+    """Path of a version newer than all committed ones; it becomes one itself with :func:`commit_version`."""
+    last = current_version(spark, path)
+    # A driver whose clock is behind must not write an older version than the last.
+    above = int(last.rsplit("/", 1)[1][len(_PREFIX) :].split("-")[0]) + 1 if last else 0
+    return f"{path.rstrip('/')}/{_PREFIX}{max(time.time_ns(), above):020d}-{tag}"
+
+
+def commit_version(spark: SparkSession, version: str) -> None:
+    """Makes a version of several tables, written below ``version``, the current one at once."""
+    fs, marker = _hadoop_path(spark, f"{version}/_SUCCESS")
+    fs.create(marker).close()
+
+
 def replace_table(
     df: DataFrame, path: str, partition_by: list[str] | None = None, tag: str | None = None
 ) -> str:
@@ -73,11 +87,7 @@ def replace_table(
     ``tag`` names the version (default: random), so a writer can tell whether
     it already committed a given version; see :func:`has_version`.
     """
-    tag = tag or uuid.uuid4().hex[:8]
-    last = current_version(df.sparkSession, path)
-    # A driver whose clock is behind must not write an older version than the last.
-    above = int(last.rsplit("/", 1)[1][len(_PREFIX) :].split("-")[0]) + 1 if last else 0
-    version = f"{path.rstrip('/')}/{_PREFIX}{max(time.time_ns(), above):020d}-{tag}"
+    version = new_version(df.sparkSession, path, tag or uuid.uuid4().hex[:8])
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from loanlens import schema as S
 from loanlens.functions.dates import load_time
+from loanlens.sources.storage import current_version
+
+RELOADS = "_reloads"
 
 
 def table_path(location: str, table: str) -> str:
@@ -20,6 +23,16 @@ def table_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
+def current_location(spark: SparkSession, location: str) -> str:
+    """Where the portfolio at ``location`` lies now.
+
+    A full reload writes its tables beside the old ones and then makes them
+    current with one marker (:func:`~loanlens.plans.loads.replace_load`). Jobs
+    that read more than once look this up first and so stay with one portfolio.
+    """
+    return current_version(spark, f"{location.rstrip('/')}/{RELOADS}") or location
+
+
 def scan_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Every stored row of ``table`` with exactly the declared columns and types.
 
@@ -29,7 +42,7 @@ def scan_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     de-duplicated. Filters and projections placed on the result reach the
     Parquet scan.
     """
-    return spark.read.schema(S.SCHEMAS[table]).parquet(table_path(location, table))
+    return spark.read.schema(S.SCHEMAS[table]).parquet(table_path(current_location(spark, location), table))
 
 
 def scan_stored_amounts(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -38,7 +51,7 @@ def scan_stored_amounts(spark: SparkSession, location: str, table: str) -> DataF
     Audits need it: amounts too large or too precise for the declared type are
     stored with another one.
     """
-    path = table_path(location, table)
+    path = table_path(current_location(spark, location), table)
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
     fields = [
         T.StructField(f.name, stored.get(f.name, f.dataType)) if f.name in S.MONEY_COLUMNS.get(table, ()) else f
@@ -49,6 +62,7 @@ def scan_stored_amounts(spark: SparkSession, location: str, table: str) -> DataF
 
 def read_portfolio(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """The four portfolio tables, keyed by table name."""
+    location = current_location(spark, location)
     return {t: scan_table(spark, location, t) for t in S.TABLES}
 
 

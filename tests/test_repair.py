@@ -3,10 +3,12 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanlens import jobs
 from loanlens import schema as S
+from loanlens.plans import loads
 from loanlens.plans.loads import replace_load, write_invoices_by_status
 from loanlens.plans.repair import repair_invoices
 from loanlens.sources.tables import conform_schema, scan_table, table_path
@@ -34,25 +36,58 @@ def test_repair_gives_reused_keys_new_ones(spark):
     assert sorted(again.drop("id_original").collect()) == sorted(repaired.drop("id_original").collect())
 
 
+def _portfolio_copy(spark, source, target):
+    for table in S.TABLES:
+        scan_table(spark, source, table).write.parquet(table_path(target, table))
+
+
 def test_full_reload_starts_keys_at_one(spark, sf_small, scratch):
-    targets = [f"{scratch}/{k}" for k in "ab"]
-    as_of, stamp = dt.date(2025, 6, 1), dt.datetime(2025, 6, 1, 3)
-    out = [replace_load(spark, location, target, 40, as_of, 7, stamp).collect() for location, target in zip((sf_small, targets[0]), targets)]
-    held = {t: scan_table(spark, sf_small, t).count() for t in S.TABLES}
-    assert {r.tabela: r.removidas for r in out[0]} == held
-    new = {r.tabela: r.novas_linhas for r in out[0]}
-    assert new[S.BORROWERS] == 40 and {r.tabela: r.removidas for r in out[1]} == new
+    _portfolio_copy(spark, sf_small, scratch)
+    held = {t: scan_table(spark, scratch, t).count() for t in S.TABLES}
+    begun = scan_table(spark, scratch, S.BORROWERS)
+    states = []
+    for _ in range(2):
+        out = replace_load(spark, scratch, 40, dt.date(2025, 6, 1), 7, dt.datetime(2025, 6, 1, 3)).collect()
+        assert {r.tabela: r.removidas for r in out} == held
+        held = {r.tabela: r.novas_linhas for r in out}
+        states.append({t: scan_table(spark, scratch, t) for t in S.TABLES})
+    assert held[S.BORROWERS] == 40
     for table in S.TABLES:
-        first, second = (scan_table(spark, target, table) for target in targets)
+        first, second = (state[table] for state in states)
         key = F.col(S.KEYS[table])
-        assert tuple(first.agg(F.min(key), F.max(key), F.count_distinct(key)).first()) == (1, new[table], new[table])
+        # Readers of the same location see the new rows alone.
+        assert tuple(first.agg(F.min(key), F.max(key), F.count_distinct(key), F.count("*")).first()) == (1, *[held[table]] * 3)
         assert first.exceptAll(second).count() == 0  # the same rows, whatever was there before
+    assert begun.count() == scan_table(spark, sf_small, S.BORROWERS).count()  # A job under way keeps its tables.
+    assert jobs.roll_rates(spark, scratch).count() == 0
+
+
+def test_reload_that_stops_half_way_changes_nothing(spark, sf_small, scratch, monkeypatch):
+    _portfolio_copy(spark, sf_small, scratch)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(loads, "commit_version", stop)
+    with pytest.raises(RuntimeError):
+        replace_load(spark, scratch, 5, dt.date(2025, 6, 1))
+    for table in S.TABLES:
+        assert scan_table(spark, scratch, table).count() == scan_table(spark, sf_small, table).count()
+
+
+def test_appended_load_joins_the_reloaded_portfolio(spark, scratch):
+    as_of = dt.date(2025, 6, 1)
+    out = jobs.replace_load(spark, scratch, 30, as_of)
+    assert {r.tabela: r.novas_linhas for r in out.collect()}[S.BORROWERS] == 30
+    jobs.portfolio_append_load(spark, scratch, 5, as_of, loaded_at=dt.datetime(2025, 7, 1))
+    keys = scan_table(spark, scratch, S.BORROWERS).agg(F.max("id_cliente"), F.count("*")).first()
+    assert tuple(keys) == (35, 35)
 
 
 def test_full_reload_is_as_large_as_the_stored_portfolio(spark, sf_small, scratch):
-    for location, n in ((sf_small, scan_table(spark, sf_small, S.BORROWERS).count()), (f"{scratch}/nothing", 2000)):
-        out = jobs.replace_load(spark, location, as_of=dt.date(2025, 6, 1), output=f"{scratch}/{n}").collect()
-        assert {r.tabela: r.novas_linhas for r in out}[S.BORROWERS] == n
+    _portfolio_copy(spark, sf_small, scratch)
+    out = jobs.replace_load(spark, scratch).collect()
+    assert {r.tabela: r.novas_linhas for r in out}[S.BORROWERS] == scan_table(spark, sf_small, S.BORROWERS).count()
 
 
 def test_values_that_a_cast_would_change_become_null(spark):
