@@ -22,7 +22,22 @@ from pyspark.sql import functions as F
 from loanlens import schema as S
 from loanlens.operators import filters, history, joins, quality, schedule, synth
 from loanlens.operators.keys import max_table_key
-from loanlens.plans import arrears, audit, behaviour, collection, defaults, loads, refresh, repair, reports, scoring
+from loanlens.plans import (
+    activity,
+    arrears,
+    audit,
+    behaviour,
+    change_point,
+    collection,
+    defaults,
+    duplicates,
+    loads,
+    refresh,
+    repair,
+    reports,
+    scoring,
+    settlement,
+)
 from loanlens.session import scratch_path
 from loanlens.sources.storage import read_table, replace_table
 from loanlens.sources.tables import (
@@ -275,6 +290,25 @@ def vintage_curves(spark: SparkSession, location: str, as_of: dt.date | None = N
     return reports.vintage_curves(*_tables(spark, location, S.CONTRACTS, S.INVOICES), as_of)
 
 
+@_one_portfolio
+def default_hazard(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    """How likely a contract is to default in each 30-day period after issue, per segment."""
+    as_of = as_of or latest_load_date(spark, location)
+    return reports.default_hazard(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS), as_of)
+
+
+def delay_drift(spark: SparkSession, location: str) -> DataFrame:
+    return reports.delay_drift(scan_invoices(spark, location))
+
+
+def payment_waterfall(spark: SparkSession, location: str) -> DataFrame:
+    return settlement.payment_waterfall(scan_invoices(spark, location))
+
+
+def client_change_point(spark: SparkSession, location: str) -> DataFrame:
+    return change_point.client_change_point(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
+
+
 def delay_quantiles_by_segment(spark: SparkSession, location: str) -> DataFrame:
     return reports.delay_quantiles_by_segment(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS))
 
@@ -283,6 +317,17 @@ def approx_paying_clients_by_month(spark: SparkSession, location: str) -> DataFr
     return reports.approx_paying_clients_by_month(*_tables(spark, location, S.INVOICES, S.CONTRACTS))
 
 
+def paying_clients_any_period(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Adds the stored payments to the monthly summaries at ``output`` and answers every span of months from them."""
+    summaries = _output(spark, "paying_clients", output)
+    activity.add_to_summaries(spark, summaries, *_tables(spark, location, S.INVOICES, S.CONTRACTS))
+    return activity.paying_clients_any_period(read_table(spark, summaries))
+
+
+def duplicate_borrowers(spark: SparkSession, location: str) -> DataFrame:
+    return duplicates.duplicate_borrowers(scan_table(spark, location, S.BORROWERS))
+
+
 def schedule_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return reports.schedule_reconciliation(*_tables(spark, location, S.CONTRACTS, S.INVOICES))
 
@@ -351,6 +396,19 @@ def collection_effectiveness(spark: SparkSession, location: str) -> DataFrame:
     return collection.collection_effectiveness(current.unionByName(archived), invoices)
 
 
+@_one_portfolio
+def contact_state_asof(spark: SparkSession, location: str) -> DataFrame:
+    """What was known of its invoice when each current or archived contact was made."""
+    current, archived = _tables(spark, location, S.DEBT_COLLECTION, S.COLLECTION_ARCHIVE)
+    return collection.contact_state_asof(current.unionByName(archived), _snapshots(spark, location))
+
+
+def collection_campaigns(spark: SparkSession, location: str) -> DataFrame:
+    """Campaigns of contacts per contract, over current and archived contacts."""
+    current, archived = _tables(spark, location, S.DEBT_COLLECTION, S.COLLECTION_ARCHIVE)
+    return collection.collection_campaigns(current.unionByName(archived))
+
+
 # Schedules, statuses and builders -------------------------------------------
 
 

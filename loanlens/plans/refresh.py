@@ -18,7 +18,7 @@ from loanlens.operators.history import instalment_history
 from loanlens.operators.joins import contract_owner
 from loanlens.plans.behaviour import client_delay_trend, payment_anomalies
 from loanlens.plans.defaults import fpd_spd
-from loanlens.sources.storage import replace_table
+from loanlens.sources.storage import replace_table, saved
 
 REPORTS = ("fpd_spd", "payment_anomalies", "client_delay_trend")
 
@@ -34,7 +34,7 @@ def risk_reports_refresh(
     partial one. Stored rows have no order; the anomalies keep ``ordem_parcela``,
     each row's place in its client's history, to sort by.
     """
-    history = instalment_history(invoices, contracts)
+    history = saved(instalment_history(invoices, contracts), "history")
     built = {
         "fpd_spd": fpd_spd(invoices, sort=False),
         "payment_anomalies": payment_anomalies(invoices, contracts, sort=False, ordinal=True, history=history),

@@ -21,6 +21,7 @@ from loanlens.operators.history import instalment_history
 from loanlens.operators.joins import contract_owner
 from loanlens.plans.behaviour import client_delay_trend, payment_anomalies
 from loanlens.plans.defaults import fpd_spd
+from loanlens.sources.storage import saved
 
 TOTAL = "decimal(24,2)"
 
@@ -159,7 +160,7 @@ def client_risk_profile(invoices: DataFrame, contracts: DataFrame, borrowers: Da
         .groupBy("id_cliente")
         .agg(F.count(F.lit(1)).alias("contratos_fpd"))
     )
-    history = instalment_history(invoices, contracts)
+    history = saved(instalment_history(invoices, contracts), "history")
     worse = (
         payment_anomalies(invoices, contracts, sort=False, history=history)
         .where(F.col("classificacao_pontual") == L.WORSE)
@@ -411,3 +412,81 @@ def vintage_curves(
         defaulted.cast("long").alias("inadimplentes"),
         (defaulted.cast("double") / F.col("contratos").cast("double")).alias("taxa_inadimplencia"),
     )
+
+
+# Length in days of the periods after issue in which defaults are counted.
+HAZARD_PERIOD_DAYS = 30
+
+
+def default_hazard(
+    invoices: DataFrame, contracts: DataFrame, borrowers: DataFrame, as_of: dt.date, days: int = DEFAULT_DAYS
+) -> DataFrame:
+    """Per segment and 30-day period after issue, the share of contracts at risk that default in it.
+
+    A contract is at risk until its first default (see :func:`default_events`) or
+    for as long as it was observed: until ``days`` after its latest due date, or
+    ``as_of``. ``sobrevivencia`` is the share expected to be without default after
+    the period. Paid rows without a date tell nothing and are left out.
+    """
+    cutoff, due, status = F.lit(as_of).cast("date"), F.col("data_vcto"), F.col("status")
+    told = status.isin(S.STATUS_OVERDUE, S.STATUS_OPEN) | ((status == S.STATUS_PAID) & F.col("data_pgto").isNotNull())
+    event = F.date_add(due, days)
+    late = ((status == S.STATUS_OVERDUE) | ((status == S.STATUS_PAID) & (F.col("data_pgto") > event))) & (event <= cutoff)
+    observed = (
+        invoices.where(due.isNotNull() & told)
+        .groupBy("id_contrato")
+        .agg(F.min(F.when(late, event)).alias("default"), F.least(F.max(event), cutoff).alias("ate"))
+    )
+    ended = (
+        contracts.where(F.col("data_emissao") <= cutoff)
+        .select("id_contrato", "id_cliente", "data_emissao")
+        .join(observed, "id_contrato")
+        .join(borrowers.select("id_cliente", "segmento"), "id_cliente")
+    )
+    spans = F.floor(days_between(F.coalesce("default", "ate"), F.col("data_emissao")) / HAZARD_PERIOD_DAYS)
+    ends = ended.groupBy(
+        fold_segment(F.col("segmento")).alias("segmento"), F.greatest(spans, F.lit(0)).cast("int").alias("periodo")
+    ).agg(F.count(F.lit(1)).alias("fim"), F.count("default").alias("inadimplentes"))
+    # From here on there is a row for each segment and period.
+    periods = ends.groupBy("segmento").agg(F.max("periodo").alias("ultimo"))
+    periods = periods.select("segmento", F.explode(F.sequence(F.lit(0), F.col("ultimo"))).alias("periodo"))
+    filled = periods.join(ends, ["segmento", "periodo"], "left").fillna(0, ["fim", "inadimplentes"])
+    by_period = Window.partitionBy("segmento").orderBy("periodo")
+    at_risk = F.sum("fim").over(by_period.rowsBetween(0, Window.unboundedFollowing))
+    rates = filled.withColumn("em_risco", at_risk).withColumn("taxa", _rate(F.col("inadimplentes"), F.col("em_risco")))
+    survived = F.product(1 - F.col("taxa")).over(by_period.rowsBetween(Window.unboundedPreceding, 0))
+    return rates.select("segmento", "periodo", "em_risco", "inadimplentes", "taxa", survived.alias("sobrevivencia"))
+
+
+def delay_drift(invoices: DataFrame) -> DataFrame:
+    """The largest difference between the cumulative shares of payment delays of any two months.
+
+    Payments are first reduced to one row per month and delay in days; all later
+    steps are on rows that the calendar bounds. Differences are compared as whole
+    numbers, so the distance is exact.
+    """
+    paid = dated_payments(invoices.distinct()).where(F.col("data_vcto").isNotNull())
+    counts = paid.groupBy(
+        month_start(F.col("data_pgto")).alias("mes"), days_between(F.col("data_pgto"), F.col("data_vcto")).alias("atraso")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    # One row with every delay that occurs; each month gets a running count for all of them.
+    delays = counts.agg(F.array_sort(F.collect_set("atraso")).alias("atrasos"))
+    months = counts.groupBy("mes").agg(F.sum("n").alias("total"))
+    grid = months.join(F.broadcast(delays)).select("mes", "total", F.explode("atrasos").alias("atraso"))
+    upto = Window.partitionBy("mes").orderBy("atraso").rowsBetween(Window.unboundedPreceding, 0)
+    running = grid.join(counts, ["mes", "atraso"], "left").select(
+        "mes", "total", "atraso", F.coalesce(F.sum("n").over(upto), F.lit(0)).alias("ate")
+    )
+    curves = running.groupBy("mes", "total").agg(F.array_sort(F.collect_list(F.struct("atraso", "ate"))).alias("curva"))
+    following = Window.orderBy("mes").rowsBetween(1, Window.unboundedFollowing)
+    later = F.collect_list(F.struct("mes", "total", "curva")).over(following)
+    pairs = curves.withColumn("depois", later).select("mes", "total", "curva", F.explode("depois").alias("b"))
+    total_a, total_b = F.col("total").cast("decimal(18,0)"), F.col("b.total").cast("decimal(18,0)")
+    gaps = F.zip_with("curva", "b.curva", lambda a, b: F.abs(a["ate"] * total_b - b["ate"] * total_a))
+    return pairs.select(
+        F.col("mes").alias("mes_a"),
+        F.col("b.mes").alias("mes_b"),
+        F.col("total").alias("pagamentos_a"),
+        F.col("b.total").alias("pagamentos_b"),
+        (F.array_max(gaps).cast("double") / (total_a * total_b).cast("double")).alias("distancia"),
+    )

@@ -17,6 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.session import scratch_path
+
 _PREFIX = "_v"
 
 
@@ -104,3 +106,15 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(version)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table below the shared folder and read back.
+
+    Steps that share it don't repeat the work before it, also where an executor is
+    lost, and each reads only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens import schema as S
 from loanlens.functions.text import fold_channel
+from loanlens.plans.collection import collection_campaigns
+from loanlens.sources.parted import PARTS
 from loanlens.sources.storage import has_version, replace_table
-from loanlens.streaming.reports import stream_name
+from loanlens.streaming.reports import keyed_report_stream, landed_rows, stream_name
 
 
 def cpc_counts(contacts: DataFrame) -> DataFrame:
@@ -48,3 +50,21 @@ def cpc_rate_streaming(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def collection_campaigns_streaming(
+    spark: SparkSession, landing: str, report: str, checkpoint: str, available_now: bool = True, parts: int = PARTS
+) -> StreamingQuery:
+    """Keeps the campaigns at ``report`` current while contacts land; :func:`~loanlens.streaming.reports.read_report` reads them.
+
+    A contact may come late or again. The campaigns of every contract that a batch
+    touches are formed anew from all of its contacts, so late ones extend, join or
+    add campaigns as if they had come in time.
+    """
+
+    def recompute(batch, rows_of):
+        touched = batch.select("id_contrato").distinct()
+        return collection_campaigns(rows_of(touched)), touched
+
+    stream = landed_rows(spark, landing, S.DEBT_COLLECTION)
+    return keyed_report_stream(spark, stream, report, checkpoint, "id_contrato", recompute, available_now, parts)

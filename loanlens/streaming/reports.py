@@ -97,9 +97,9 @@ def keyed_report_stream(
     return writer.start()
 
 
-def invoice_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Invoice files landing anywhere below ``landing``, as a stream with the declared schema and the file of each row."""
-    rows = spark.readStream.schema(S.SCHEMAS[S.INVOICES]).option("recursiveFileLookup", "true").parquet(landing)
+def landed_rows(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """Files of ``table`` landing anywhere below ``landing``, as a stream with the declared schema and the file of each row."""
+    rows = spark.readStream.schema(S.SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(landing)
     return rows.select("*", F.col("_metadata.file_path").alias(LANDED_FILE))
 
 
@@ -112,7 +112,7 @@ def fpd_spd_streaming(
         touched = batch.select("id_contrato").distinct()
         return fpd_spd(rows_of(touched), sort=False), touched
 
-    stream = invoice_stream(spark, landing)
+    stream = landed_rows(spark, landing, S.INVOICES)
     return keyed_report_stream(spark, stream, report, checkpoint, "id_contrato", recompute, available_now, parts)
 
 
@@ -137,7 +137,7 @@ def payment_anomalies_streaming(
         their_contracts = owners.join(touched, "id_cliente", "left_semi")
         return payment_anomalies(rows_of(their_contracts), their_contracts, sort=False), touched
 
-    stream = invoice_stream(spark, landing)
+    stream = landed_rows(spark, landing, S.INVOICES)
     return keyed_report_stream(spark, stream, report, checkpoint, "id_cliente", recompute, available_now, parts)
 
 
