@@ -9,7 +9,7 @@ task.
 Here the rows are cut the way a distributed sort cuts them, into ranges of
 (group, order) of about equal size. A large group fills many ranges, a small
 one shares a range with others, and nothing depends on how large a group is.
-The cut is saved with ``checkpoint()``, so that every reader and every
+The cut is saved as a table, so that every reader and every
 recomputed task sees the same ranges.
 
 Inside a range, one window gives each row its position and the running sums of
@@ -25,7 +25,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.session import shared_dir
+from loanlens.sources.storage import saved
 
 RANGE = "_range"
 
@@ -36,9 +36,8 @@ def in_ranges(df: DataFrame, order: Sequence[str | Column], ranges: int | None =
     The number of ranges follows the session's shuffle partitions and the
     data's size unless given. Rows equal in the whole order share a range.
     """
-    shared_dir(df.sparkSession)
     cut = df.repartitionByRange(*([ranges] if ranges else []), *order)
-    return cut.withColumn(RANGE, F.spark_partition_id()).checkpoint()
+    return saved(cut.withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
 def running_history(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.rounding import exact, integer_divide
 from loanlens.operators.history import instalment_history
-from loanlens.session import shared_dir
+from loanlens.sources.storage import saved
 
 LEAST_ROWS = 4
 
@@ -23,12 +23,11 @@ def client_change_point(invoices: DataFrame, contracts: DataFrame, least: int =
     ones the earliest cut counts.
     """
     dated = invoices.where(F.col("data_vcto").isNotNull() & F.col("data_pgto").isNotNull())
-    history = instalment_history(dated, contracts)
+    history = saved(instalment_history(dated, contracts), "history")
     y = F.col("dias_atraso").cast("long")
     totals = history.groupBy("id_cliente").agg(F.count(y).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("q"))
-    # Cut off from its aggregate, this side of the join lets Spark split a large client's rows.
-    shared_dir(invoices.sparkSession)
-    totals = totals.where(F.col("n") >= 2 * least).checkpoint()
+    # Read back from a table, this side of the join lets Spark split a large client's rows.
+    totals = saved(totals.where(F.col("n") >= 2 * least), "totals")
     n, s, before, earlier = exact(F.col("n")), exact(F.col("s")), F.col("ordem_parcela") - 1, F.col("prior_s")
     cuts = history.join(totals, "id_cliente").where((before >= least) & (F.col("n") - before >= least))
     gap = n * exact(earlier) - exact(before) * s
