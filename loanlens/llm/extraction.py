@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -31,8 +32,12 @@ STOP_WORDS = frozenset(
 )
 
 _HIDDEN = "script|style|noscript|template|textarea|title|select|svg|iframe|object|button"
+# Scripts written without spaces between words, and letters of other alphabets than Latin.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_OTHER_LETTER = re.compile("[^\\W\\d_A-Za-z\u00c0-\u024f]")
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>"
+    rf"|<(?P<hidden>{_HIDDEN})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>"']|"[^"<]*"|'[^'<]*')*+[^>]*)(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
@@ -62,6 +67,11 @@ _ONLY_ROLE = re.compile(
 _HREF = re.compile(r"""(?:[^"']|"[^"]*"|'[^']*')*?(?<=[\s"'/])href(?![^\s=/])""", re.IGNORECASE)
 
 
+# A form with one of these is a layout around the page, not something to fill in.
+_FORM_END = re.compile(r"</form[\s>]|\Z", re.IGNORECASE)
+_PAGE_PART = re.compile(r"<(?:article|main|h1)[\s>]", re.IGNORECASE)
+
+
 @dataclass
 class Block:
     text: str
@@ -76,8 +86,10 @@ def _blocks(page: str) -> list[Block]:
     stack: list[tuple[str, bool, bool, int | None]] = []
     text: list[str] = []
     linked: list[str] = []
+    opened: Counter[str] = Counter()
     articles = 0
     in_link = False
+    advert = False
     # "with-sidebar" may name a layout around the article, so only a closed section keeps an article in it outside.
     outside, closed, section = False, False, None
 
@@ -87,7 +99,7 @@ def _blocks(page: str) -> list[Block]:
     def close_block() -> None:
         words = plain(text)
         if words:
-            blocks.append(Block(words, len(plain(linked)), section, outside))
+            blocks.append(Block(words, len(plain(linked)), section, outside or advert))
         text.clear()
         linked.clear()
 
@@ -112,13 +124,21 @@ def _blocks(page: str) -> list[Block]:
             continue
         close_block()
         in_link = False
+        # A paragraph may be an advert by itself.
+        advert = not m["close"] and bool(_ONLY_ROLE.search(m["attributes"]))
         if tag not in _SECTIONS or tag in _VOID:
             continue
+        advert = False
         if m["close"]:
-            if any(tag == open_tag for open_tag, *_ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    break
+        elif tag == "form" and _PAGE_PART.search(page, done, _FORM_END.search(page, done).start()):
+            continue
         else:
+            opened[tag] += 1
             if tag in _MAIN and not closed:
                 articles += section is None
                 stack.append((tag, False, False, articles))
@@ -126,7 +146,7 @@ def _blocks(page: str) -> list[Block]:
                 aside = tag in _ASIDE or (tag == "header" and section is None) or bool(_ONLY_ROLE.search(m["attributes"]))
                 named = aside or bool(_ROLE.search(m["attributes"]))
                 # Articles in a named section of an article are comments on it and the like.
-                inner = named and any(open_tag == "article" for open_tag, *_ in stack)
+                inner = named and opened["article"] > 0
                 stack.append((tag, outside or named, closed or aside or inner, section))
         _, outside, closed, section = stack[-1] if stack else ("", False, False, None)
     add(page[done:])
@@ -139,8 +159,11 @@ def _first_pass(block: Block) -> bool | None:
     if block.outside or block.linked > MAX_LINK_SHARE * len(block.text):
         return False
     words = block.text.lower().split()
-    if len(words) < LONG_BLOCK_WORDS:
+    # Two characters make a word where there are no spaces.
+    if len(words) + len(_UNSPACED.findall(block.text)) // 2 < LONG_BLOCK_WORDS:
         return None
+    if 2 * len(_OTHER_LETTER.findall(block.text)) > sum(map(str.isalpha, block.text)):
+        return True  # There are no stop words for other alphabets.
     if sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= MIN_STOP_WORD_SHARE * len(words):
         return True
     return None if block.section is not None else False

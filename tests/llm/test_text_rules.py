@@ -185,3 +185,32 @@ def test_white_space_takes_no_longer_than_its_length():
     gap = " " * 500_000
     assert [span["kind"] for span in pii.identifiers(f"(x){gap}me (at) example (dot) org{gap}")] == ["email"]
     assert time.process_time() - started < 10
+
+
+SENTENCE = "This is the first of the long sentences that make up the body of an article for the test."
+CHINESE = "这是一篇关于城市公共交通的文章，作者在文中讨论了地铁和公共汽车的发展。"
+RUSSIAN = "Это длинное предложение о том, как город строит новые линии метро и покупает автобусы для пригородов."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<article><p><svg class='i'/>{SENTENCE}</p></article>", SENTENCE),
+        (f"<title-bar>x</title-bar><article><button-group>{SENTENCE}</button-group></article>", f"{SENTENCE}"),
+        (f"<form id='page'><nav><a href='/'>Home</a></nav><main><p>{SENTENCE}</p></main></form>", SENTENCE),
+        (f"<form><input name='q'><p>{SENTENCE}</p></form><article><p>{SENTENCE}</p></article>", SENTENCE),
+        (f"<div><p>{CHINESE}</p></div>", CHINESE),
+        (f"<div><p>{RUSSIAN}</p></div>", RUSSIAN),
+        (f"<article><p>{CHINESE}</p><ul><li><a href='/a'>链接</a></li></ul></article>", CHINESE),
+        (f"<article><p>{SENTENCE}</p><p class='ad'>{SENTENCE} Buy now!</p><p>{SENTENCE}</p></article>", f"{SENTENCE}\n{SENTENCE}"),
+    ],
+)
+def test_ordinary_pages_keep_their_article(page, text):
+    found = extraction.main_text(page)
+    assert found.removeprefix("x\n") == text
+
+
+def test_unclosed_tags_take_no_longer_than_their_number():
+    started = time.process_time()
+    extraction.main_text("<div>" * 20_000 + "</ul>" * 20_000 + f"<p>{SENTENCE}</p>")
+    assert time.process_time() - started < 10
