@@ -16,7 +16,7 @@ class Recent(dict):
     such time go. So the memory stays bounded, whatever the texts are.
     """
 
-    def __init__(self, make: Callable[[str], Any], room: int = 250_000):
+    def __init__(self, make: Callable[[str], Any], room: int = 300_000):
         super().__init__()
         self.make = make
         self.room = room

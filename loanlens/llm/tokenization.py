@@ -9,7 +9,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from loanlens.llm.recent import Recent
+from loanlens.llm.recent import MOST_CHARACTERS
+
+CACHED_WORDS = 1_000_000
 
 # A space in a longer run of white space may belong to the token before it. Other spaces begin a token.
 _SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
@@ -41,9 +43,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.words = Recent(self._word)
-        self.letters = Recent(self._letters)
-        self.stops = Recent(self._model)
+        self.words: dict[str, bytes] = {}
+        self.stops: dict[str, bytes] = {"": b""}
         # How the tokenizer passes a word of plain letters to its model.
         ((probe, _),) = self._pieces(" Word")
         self.before_word, self.lowers = probe[:-4], probe.endswith("word")
@@ -58,19 +59,32 @@ class TextEncoder:
     def _model(self, piece: str) -> bytes:
         return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(piece)])
 
-    def _letters(self, letters: str) -> bytes:
-        data = (letters.lower() if self.lowers else letters).encode().decode("latin-1")
-        return self._model(self.before_word + data.translate(_BYTE_CHARACTERS))
-
-    def _word(self, word: str) -> bytes:
-        """The ids of ``word`` with a space before it."""
+    def _learn(self, word: str) -> bytes:
+        """Returns the ids of ``word`` with a space before it, and keeps them if it is short."""
         plain = _PLAIN_WORD.fullmatch(word)
-        return self.letters[plain[1]] + self.stops[plain[2]] if plain else self._whole(" " + word)
+        if plain:
+            letters, stop = plain.groups()
+            ids = self.words.get(letters)
+            if ids is None:
+                data = (letters.lower() if self.lowers else letters).encode().decode("latin-1")
+                ids = self._model(self.before_word + data.translate(_BYTE_CHARACTERS))
+            if stop not in self.stops:
+                self.stops[stop[:MOST_CHARACTERS]] = self._model(stop[:MOST_CHARACTERS])
+            ids += self.stops[stop] if stop in self.stops else self._model(stop)
+        else:
+            ids = self._whole(" " + word)
+        if len(word) <= MOST_CHARACTERS:
+            self.words[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+            self.stops = {"": b""}
         first, *words = cut_at_spaces(text)
-        return b"".join([self._whole(first), *map(self.words.__getitem__, words)])
+        known = self.words.get
+        return b"".join([self._whole(first), *[known(word) or self._learn(word) for word in words]])
 
 
 @lru_cache(maxsize=2)
