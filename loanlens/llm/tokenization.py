@@ -68,9 +68,12 @@ class TextEncoder:
             if ids is None:
                 data = (letters.lower() if self.lowers else letters).encode().decode("latin-1")
                 ids = self._model(self.before_word + data.translate(_BYTE_CHARACTERS))
-            if stop not in self.stops:
-                self.stops[stop[:MOST_CHARACTERS]] = self._model(stop[:MOST_CHARACTERS])
-            ids += self.stops[stop] if stop in self.stops else self._model(stop)
+            end = self.stops.get(stop)
+            if end is None:
+                end = self._model(stop)
+                if len(stop) <= MOST_CHARACTERS:
+                    self.stops[stop] = end
+            ids += end
         else:
             ids = self._whole(" " + word)
         if len(word) <= MOST_CHARACTERS:
