@@ -63,4 +63,4 @@ def test_reports_read_the_saved_history_and_broadcast_its_offsets(spark, tables)
     ):
         text = plan(report)
         assert "invoices" not in text  # the tables are read once, when the history is saved
-        assert "Scan ExistingRDD" in text and "BroadcastHashJoin [_range#" in text
+        assert "/ranges-" in text and "BroadcastHashJoin [_range#" in text
