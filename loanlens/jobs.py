@@ -27,10 +27,12 @@ from loanlens.plans import (
     arrears,
     audit,
     behaviour,
+    cash_flow,
     change_point,
     collection,
     defaults,
     duplicates,
+    exposure,
     loads,
     refresh,
     repair,
@@ -297,6 +299,13 @@ def default_hazard(spark: SparkSession, location: str, as_of: dt.date | None = N
     return reports.default_hazard(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS), as_of)
 
 
+@_one_portfolio
+def portfolio_at_risk(spark: SparkSession, location: str, as_of: dt.date | None = None) -> DataFrame:
+    """The outstanding balance per segment and month end, and the parts owed by late contracts."""
+    as_of = as_of or latest_load_date(spark, location)
+    return exposure.portfolio_at_risk(*_tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS), as_of)
+
+
 def delay_drift(spark: SparkSession, location: str) -> DataFrame:
     return reports.delay_drift(scan_invoices(spark, location))
 
@@ -337,6 +346,12 @@ def _snapshots(spark: SparkSession, location: str) -> DataFrame:
     return arrears.snapshot_history(spark, scan_table(spark, location, S.INVOICE_SNAPSHOTS), f"{location}/{NEW_SNAPSHOTS}")
 
 
+@_one_portfolio
+def status_history(spark: SparkSession, location: str) -> DataFrame:
+    """From which load to which each instalment had which status."""
+    return arrears.status_history(_snapshots(spark, location))
+
+
 @_one_portfolio
 def roll_rates(spark: SparkSession, location: str) -> DataFrame:
     return arrears.roll_rates(_snapshots(spark, location))
@@ -372,6 +387,32 @@ def unpaid_risk_scores(
     return scored.drop("status")
 
 
+@_one_portfolio
+def cash_flow_forecast(
+    spark: SparkSession, location: str, cutoff: dt.date = dt.date(2024, 12, 1), output: str | None = None
+) -> DataFrame:
+    """Instalment money expected per segment in each of the twelve months from ``cutoff``, the first of a month.
+
+    Writes ``model`` (the rates of payment by age), ``forecast`` and, for the months
+    that the stored payments cover in full, ``comparison`` with what was really paid.
+    """
+    tables = _tables(spark, location, S.INVOICES, S.CONTRACTS, S.BORROWERS)
+    target = _output(spark, "cash_flow", output)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("errorifexists").parquet(f"{target}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{target}/{name}")
+
+    known = stored(cash_flow.known_instalments(*tables, cutoff), "known")
+    rates = stored(cash_flow.payment_rates(known, cutoff), "model")
+    segments = cash_flow.segments_with_contracts(*tables[1:], cutoff)
+    forecast = stored(cash_flow.cash_flow_forecast(known, rates, segments, cutoff), "forecast")
+    past = F.col("mes") < F.trunc(F.lit(latest_load_date(spark, location)).cast("date"), "month")
+    compared = forecast.where(past).join(cash_flow.receipts(*tables, cutoff), ["segmento", "mes"], "left")
+    stored(compared.fillna(0, ["valor_recebido", "pagamentos"]), "comparison")
+    return forecast
+
+
 # Collection -----------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens import schema as S
 from loanlens.functions.dates import days_between
+from loanlens.functions.text import fold_status
 from loanlens.operators.filters import overdue_invoices
 from loanlens.operators.schedule import invoice_status
 from loanlens.plans.reports import AGING_BANDS, AGING_LAST_BAND, aging_band
@@ -104,6 +105,34 @@ def snapshot_history(spark: SparkSession, stored: DataFrame, appended: str) -> D
     return kept.unionByName(spark.read.schema(S.SCHEMAS[S.INVOICE_SNAPSHOTS]).parquet(*versions))
 
 
+def status_history(snapshots: DataFrame) -> DataFrame:
+    """From which load to which each instalment had which status, one row per unbroken series of loads.
+
+    ``ate`` is the first load with the next status, null for the current one. An
+    instalment is an invoice key and due date. Where rows of one load differ, the
+    last status by code point counts; loads without the instalment change
+    nothing. Rows without a load day are left out. All steps share one shuffle,
+    and an instalment has no more rows than there are loads.
+    """
+    instalment = ["id_fatura", "data_vcto"]
+    by_load = Window.partitionBy(*instalment).orderBy("data_carga")
+    known = (
+        snapshots.where("data_carga IS NOT NULL")
+        .repartition(*instalment)
+        .groupBy(*instalment, "data_carga")
+        .agg(F.max(fold_status(F.col("status"))).alias("status"))
+    )
+    first, before = F.lag("data_carga").over(by_load).isNull(), F.lag("status").over(by_load)
+    begun = known.withColumn("comeco", F.when(first | ~F.col("status").eqNullSafe(before), F.col("data_carga")))
+    runs = (
+        begun.withColumn("desde", F.last("comeco", ignorenulls=True).over(by_load))
+        .groupBy(*instalment, "desde")
+        .agg(F.max("status").alias("status"), F.count(F.lit(1)).alias("cargas"))
+    )
+    following = F.lead("desde").over(Window.partitionBy(*instalment).orderBy("desde"))
+    return runs.select(*instalment, "status", "desde", following.alias("ate"), "cargas")
+
+
 def append_status_snapshot(
     spark: SparkSession, invoices: DataFrame, history: DataFrame, appended: str, load_date: dt.date
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from loanlens import jobs
 from loanlens import schema as S
 from loanlens.plans.arrears import STATES, append_status_snapshot, arrears_forecast, roll_rates, snapshot_history
 from loanlens.plans.collection import collection_effectiveness
+from loanlens.plans.exposure import portfolio_at_risk
 from loanlens.plans.reports import trend_label_backtest
 from builders import D, borrowers_df, contracts_df, delays_history, invoice, invoices_df
 
@@ -117,3 +118,44 @@ def test_a_snapshot_taken_again_replaces_the_first(spark, scratch):
         taken = append_status_snapshot(spark, invoices_df(spark, rows), history, scratch, day)
         assert sorted(tuple(r) for r in taken.collect()) == want
     assert snapshot_history(spark, stored, scratch).count() == stored.count() + len(want)
+
+
+def test_equal_statuses_of_following_loads_are_one_series(spark):
+    due = D(2024, 2, 1)
+    rows = [
+        (1, LOADS[0], due, " open"),
+        (1, LOADS[1], due, "OVERDUE"),
+        (1, LOADS[1], due, "Open"),  # the later of two statuses by code point counts
+        (1, LOADS[2], due, "Overdue"),
+        (2, LOADS[0], None, "Open"),
+        (2, LOADS[2], None, "Open"),  # a load without the instalment does not break the series
+        (2, LOADS[2], due, "Paid"),  # another due date is another instalment
+    ]
+    found = status_history(spark.createDataFrame(rows, S.SCHEMAS[S.INVOICE_SNAPSHOTS])).collect()
+    assert {tuple(r) for r in found} == {
+        (1, due, "Open", LOADS[0], LOADS[1], 1),
+        (1, due, "Overdue", LOADS[1], None, 2),
+        (2, None, "Open", LOADS[0], None, 2),
+        (2, due, "Paid", LOADS[2], None, 1),
+    }
+
+
+def test_all_that_a_late_contract_owes_is_at_risk(spark):
+    rows = [
+        invoice(1, 1, 1, D(2024, 1, 31), "Paid", D(2024, 3, 31), "10.00"),  # 29 days late in February, paid in March
+        invoice(2, 1, 2, D(2024, 2, 28), "Overdue", None, "20.00"),
+        invoice(2, 1, 2, D(2024, 2, 28), "Overdue", None, "20.00"),
+        invoice(3, 1, 3, D(2025, 1, 1), "Open", None, "70.00"),
+        invoice(4, 2, 1, D(2024, 3, 1), "Paid", D(2024, 2, 1), "100.00"),
+        invoice(5, 1, 4, D(2024, 3, 1), "Paid", None, "1000.00"),  # paid on an unknown day
+    ]
+    loans = contracts_df(spark, [(1, 1, D(2024, 2, 1), 100, 6), (2, 2, D(2024, 1, 31), 100, 6), (3, 9, D(2024, 1, 1), 1, 6)])
+    clients = borrowers_df(spark, [(1, "a", "varejo", "SP"), (2, "b", "Varejo", "SP")])
+    found = portfolio_at_risk(invoices_df(spark, rows), loans, clients, D(2024, 6, 15)).orderBy("dia").collect()
+    assert [(r.dia, int(r.saldo), int(r.saldo_30), int(r.saldo_90), r.par_30) for r in found] == [
+        (D(2024, 1, 31), 100, 0, 0, 0.0),
+        (D(2024, 2, 29), 100, 0, 0, 0.0),
+        (D(2024, 3, 31), 90, 90, 0, 1.0),
+        (D(2024, 4, 30), 90, 90, 0, 1.0),
+        (D(2024, 5, 31), 90, 90, 90, 1.0),
+    ]
