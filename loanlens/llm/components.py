@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from loanlens.llm.storage import saved
 
 
+def _smallest(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """``(high, root)``: the smallest of each node's smaller neighbours.
+
+    It is saved because Spark splits the many links of one node over tasks only
+    in joins with a table, not in joins with an aggregate.
+    """
+    return saved(spark, links.groupBy("high").agg(F.min("low").alias("root")), "roots")
+
+
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links``, whose two columns hold the linked nodes.
 
@@ -21,17 +30,14 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     links = saved(spark, links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low"), "links")
     before = None
     while True:
-        both = links.union(links.select("low", "high")).toDF("node", "other")
-        smallest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
-        # Larger neighbours go to the root of the node.
-        large = both.join(smallest, "node").where("other > node").select(F.col("other").alias("high"), F.col("root").alias("low"))
+        # Larger neighbours go to the smallest neighbour of the node, or to the node itself if that is smaller.
+        roots = _smallest(spark, links).withColumnRenamed("high", "low")
+        large = links.join(roots, "low", "left").select("high", F.coalesce("root", "low").alias("low"))
         large = saved(spark, large.distinct(), "links")
         # Then each node's smaller neighbours, and the node itself, go to the smallest of them.
-        roots = large.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
         small = (
-            large.withColumnRenamed("high", "node")
-            .join(roots, "node")
-            .select(F.explode(F.array("node", "low")).alias("high"), F.col("root").alias("low"))
+            large.join(_smallest(spark, large), "high")
+            .select(F.explode(F.array("high", "low")).alias("high"), F.col("root").alias("low"))
             .where("high > low")
         )
         links = saved(spark, small.distinct(), "links")

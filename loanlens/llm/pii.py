@@ -98,9 +98,16 @@ DIGIT_WORDS = (
 )
 
 _DIGIT_OF = {word: str(i) for line in DIGIT_WORDS for i, word in enumerate(line.split())}
+# The full stop of Chinese and Japanese, which can stand for a dot.
+_FULL_STOP = "\u3002"
+# The decimal digits of all scripts but ASCII.
+_DIGITS = "".join(chr(c) for c in range(0x80, 0x20000) if unicodedata.decimal(chr(c), None) is not None)
 _INVISIBLE = frozenset("­​‌‍⁠﻿")
-# Soft hyphens, Greek and Cyrillic, Arabic and Devanagari digits, invisible characters, full-width forms.
-_FOREIGN = re.compile("[­Ͱ-ԯ٠-٩۰-۹०-९​-‍⁠﻿！-～]")
+# Greek and Cyrillic, letters in circles, small, wide and mathematical forms, and the characters above.
+_FOREIGN = re.compile(
+    "[\u0370-\u052f\u2024\u2100-\u214f\u2460-\u24ff\ufe50-\ufe6b\uff01-\uff61\U0001d400-\U0001d7ff"
+    f"{_FULL_STOP}{_DIGITS}{''.join(_INVISIBLE)}]"
+)
 
 _SPELLED = "|".join(sorted(_DIGIT_OF, key=len, reverse=True))
 # White space before a bracket is tried from the start of its run alone; long runs would take very long otherwise.
@@ -167,10 +174,12 @@ def _plain_character(char: str) -> str:
     """The ASCII character that ``char`` passes for, else ``char``; nothing for an invisible one."""
     if char in _INVISIBLE:
         return ""
-    if "\uff01" <= char <= "\uff5e":
-        return chr(ord(char) - 0xFEE0)
     digit = unicodedata.decimal(char, None)
-    return LOOKALIKES.get(char, char) if digit is None else str(digit)
+    if digit is not None:
+        return str(digit)
+    plain = unicodedata.normalize("NFKC", char)
+    plain = "." if plain == _FULL_STOP else LOOKALIKES.get(plain, plain)
+    return plain if len(plain) == 1 and plain.isascii() else char
 
 
 def undisguise(text: str) -> Aligned:

@@ -22,6 +22,26 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 1 for i in range(1, 31)}, 90: 90, 95: 90, 100: 90}
 
 
+def test_components_equal_those_of_a_walk_over_the_links(spark):
+    draw = random.Random(3)
+    links = [(draw.randrange(300), draw.randrange(300)) for _ in range(180)] + [(500, other) for other in range(501, 900)]
+    near = {}
+    for a, b in links:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    expected = {}
+    for top in sorted(near):
+        todo = [top] if top not in expected else []
+        while todo:
+            node = todo.pop()
+            if node not in expected:
+                expected[node] = top
+                todo += near[node]
+    found = dict(map(tuple, connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()))
+    alone = {a for a, b in links if near[a] == {a}}
+    assert found == {node: top for node, top in expected.items() if node not in alone}
+
+
 def test_near_duplicates_link_within_two_bits(spark):
     base = " ".join(f"w{i}" for i in range(400))
     rows = [(5, base), (3, base), (9, base + " more"), (1, "quite another text than that"), (7, None), (8, ""), (None, base)]

@@ -79,6 +79,9 @@ def test_automaton_finds_exactly_the_shared_windows():
         ("host 192.168.0.one up", "ip", "192.168.0.one"),
         ("host One.168.0.1 up", "ip", "One.168.0.1"),
         ("card 4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
+        ("host \U0001d7cf\U0001d7d7\U0001d7d0.168.0.1 up", "ip", "\U0001d7cf\U0001d7d7\U0001d7d0.168.0.1"),
+        ("host \u09e7\u09e6\u30020\u30020\u30021 up", "ip", "\u09e7\u09e6\u30020\u30020\u30021"),
+        ("from \U0001d41a\u24dd\u24d0\ufe6bexample\uff61com", "email", "\U0001d41a\u24dd\u24d0\ufe6bexample\uff61com"),
         ("call plus 4 9 1 5 1 2 3 4 5 6 7", "phone", "plus 4 9 1 5 1 2 3 4 5 6 7"),
     ],
 )
