@@ -4,7 +4,7 @@ import pytest
 
 from loanlens import jobs
 from loanlens import schema as S
-from loanlens.plans.arrears import STATES, append_status_snapshot, arrears_forecast, roll_rates, snapshot_history
+from loanlens.plans.arrears import STATES, append_status_snapshot, arrears_forecast, roll_rates, snapshot_history, status_history
 from loanlens.plans.collection import collection_effectiveness
 from loanlens.plans.exposure import portfolio_at_risk
 from loanlens.plans.reports import trend_label_backtest
