@@ -31,3 +31,8 @@ def test_tasks_follow_the_number_of_rows(spark, small_tasks):
 
 def test_instalment_keys_are_dealt_by_rows(tables, small_tasks):
     assert dealt_by_rows(quality.check_instalment_key(tables[S.INVOICES]), tables[S.INVOICES])
+
+
+def test_child_rows_pass_by_hashed_keys_unsorted(tables):
+    text = plan(quality.check_foreign_key(tables))
+    assert "ShuffledHashJoin" in text and "Sort " not in text
