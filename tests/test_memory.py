@@ -36,3 +36,9 @@ def test_instalment_keys_are_dealt_by_rows(tables, small_tasks):
 def test_child_rows_pass_by_hashed_keys_unsorted(tables):
     text = plan(quality.check_foreign_key(tables))
     assert "ShuffledHashJoin" in text and "Sort " not in text
+
+
+def test_a_name_has_one_form_per_character_besides_itself(spark):
+    # An invented name of seven characters.
+    found = spark.createDataFrame([("ana lua",)], "n string").select(duplicates._forms("n")).first()[0]
+    assert len(found) == 8
