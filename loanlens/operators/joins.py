@@ -1,10 +1,9 @@
 """Joins between the portfolio tables.
 
-No side is broadcast by hint: every table grows with the portfolio. With AQE
-on, Spark turns a join into a broadcast at run time only when the measured
-size of a side is below ``spark.sql.autoBroadcastJoinThreshold``, and splits
-skewed partitions of a sort-merge join (one contract can hold a large share of
-all invoices).
+No side is broadcast by hint: every table grows with the portfolio. Contracts
+are hashed within each partition instead, and invoices pass by them unsorted, so
+that the memory of a task does not depend on how many invoices one contract holds.
+With AQE on, Spark also splits skewed partitions of such joins.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ def invoices_with_client(invoices: DataFrame, contracts: DataFrame) -> DataFrame
 
     Invoices whose contract is unknown are dropped.
     """
-    return invoices.join(contract_owner(contracts), "id_contrato", "inner").select(
+    return invoices.join(contract_owner(contracts).hint("shuffle_hash"), "id_contrato", "inner").select(
         "id_cliente",
         "id_fatura",
         "id_contrato",
@@ -42,7 +41,7 @@ def payment_delays(invoices: DataFrame, contracts: DataFrame) -> DataFrame:
     paid = paid_invoices(invoices).select(
         "id_fatura", "id_contrato", "num_parcela", "data_vcto", "data_pgto"
     )
-    joined = paid.join(contract_owner(contracts), "id_contrato", "inner")
+    joined = paid.join(contract_owner(contracts).hint("shuffle_hash"), "id_contrato", "inner")
     return with_delay(joined).select(
         "id_cliente",
         "id_fatura",

@@ -42,3 +42,9 @@ def test_a_name_has_one_form_per_character_besides_itself(spark):
     # An invented name of seven characters.
     found = spark.createDataFrame([("ana lua",)], "n string").select(duplicates._forms("n")).first()[0]
     assert len(found) == 8
+
+
+def test_invoices_pass_by_hashed_contracts_unsorted(tables):
+    for join in (joins.invoices_with_client, joins.payment_delays):
+        text = plan(join(tables[S.INVOICES], tables[S.CONTRACTS]))
+        assert "ShuffledHashJoin" in text and "Sort " not in text
