@@ -9,6 +9,8 @@ from loanlens import schema as S
 from loanlens.functions.text import fold_status
 from loanlens.operators.keys import max_key, sequential_ids
 from loanlens.operators.ordering import running_history
+from loanlens.operators.tasks import tasks_for
+from loanlens.sources.storage import saved
 
 ORDER = ("criado_em", "id_contrato", "num_parcela", "data_vcto", "vlr_parcela", "status", "data_pgto")
 
@@ -22,11 +24,19 @@ def repair_invoices(invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     status = fold_status(F.col("status"))
     known = F.coalesce(status.isin(*S.STATUS_DOMAIN), F.lit(False))
-    rows = invoices.where(known).withColumn("status", status).distinct()
+    rows = invoices.where(known).withColumn("status", status)
+    rows = saved(rows.repartition(tasks_for(invoices), *rows.columns).distinct(), "distinct")
     order = [F.col(c).asc_nulls_last() for c in ORDER]
-    placed = running_history(rows, ["id_fatura"], order, ordinal="_use").withColumn("id_original", F.col("id_fatura"))
+    # Few keys are used more than once, and only their rows need an order.
+    reused = rows.groupBy(F.col("id_fatura").alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    reused = saved(reused.select("_key"), "reused")
+    same_key = F.col("id_fatura").eqNullSafe(F.col("_key"))
+    placed = running_history(rows.join(reused, same_key, "left_semi"), ["id_fatura"], order, ordinal="_use")
+    placed = saved(placed.withColumn("id_original", F.col("id_fatura")), "uses")
+    single = rows.join(reused, same_key, "left_anti").withColumn("id_original", F.col("id_fatura"))
     again = placed.where("_use > 1")
     renamed = sequential_ids(again, ["id_original", "_use"], max_key(invoices, "id_fatura") + 1, "_new_key")
     renamed = renamed.withColumn("id_fatura", F.col("_new_key"))
     columns = ["id_fatura", "id_original", *S.columns(S.INVOICES)[1:]]
-    return placed.where("_use = 1").select(*columns).unionByName(renamed.select(*columns)), invoices.where(~known)
+    kept = single.select(*columns).unionByName(placed.where("_use = 1").select(*columns))
+    return kept.unionByName(renamed.select(*columns)), invoices.where(~known)

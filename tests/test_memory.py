@@ -48,3 +48,12 @@ def test_invoices_pass_by_hashed_contracts_unsorted(tables):
     for join in (joins.invoices_with_client, joins.payment_delays):
         text = plan(join(tables[S.INVOICES], tables[S.CONTRACTS]))
         assert "ShuffledHashJoin" in text and "Sort " not in text
+
+
+def test_only_rows_of_reused_keys_are_ordered(spark, monkeypatch):
+    ordered, order = [], repair.running_history
+    monkeypatch.setattr(repair, "running_history", lambda rows, *a, **k: ordered.append(rows.count()) or order(rows, *a, **k))
+    rows = [invoice(key, 1, n, D(2024, n, 1), "Open", None) for n, key in enumerate([1, 2, 3, 4, 4], 1)]
+    repaired, _ = repair.repair_invoices(invoices_df(spark, rows))
+    assert sorted(r.id_fatura for r in repaired.collect()) == [1, 2, 3, 4, 5]
+    assert ordered == [2]
