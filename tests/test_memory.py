@@ -57,3 +57,7 @@ def test_only_rows_of_reused_keys_are_ordered(spark, monkeypatch):
     repaired, _ = repair.repair_invoices(invoices_df(spark, rows))
     assert sorted(r.id_fatura for r in repaired.collect()) == [1, 2, 3, 4, 5]
     assert ordered == [2]
+
+
+def test_repeated_rows_are_dealt_by_rows(tables, small_tasks):
+    assert dealt_by_rows(quality.repeated_rows(tables[S.INVOICES]), tables[S.INVOICES])
