@@ -16,6 +16,7 @@ from loanlens.functions.dates import days_between
 from loanlens.functions.text import fold_status
 from loanlens.operators.filters import overdue_invoices
 from loanlens.operators.schedule import invoice_status
+from loanlens.operators.tasks import tasks_for
 from loanlens.plans.reports import AGING_BANDS, AGING_LAST_BAND, aging_band
 from loanlens.sources.storage import current_version, replace_table, tables_below
 
@@ -118,7 +119,7 @@ def status_history(snapshots: DataFrame) -> DataFrame:
     by_load = Window.partitionBy(*instalment).orderBy("data_carga")
     known = (
         snapshots.where("data_carga IS NOT NULL")
-        .repartition(*instalment)
+        .repartition(tasks_for(snapshots), *instalment)
         .groupBy(*instalment, "data_carga")
         .agg(F.max(fold_status(F.col("status"))).alias("status"))
     )

@@ -61,3 +61,8 @@ def test_only_rows_of_reused_keys_are_ordered(spark, monkeypatch):
 
 def test_repeated_rows_are_dealt_by_rows(tables, small_tasks):
     assert dealt_by_rows(quality.repeated_rows(tables[S.INVOICES]), tables[S.INVOICES])
+
+
+def test_status_histories_are_dealt_by_rows(spark, sf_small, small_tasks):
+    snapshots = scan_table(spark, sf_small, S.INVOICE_SNAPSHOTS)
+    assert dealt_by_rows(arrears.status_history(snapshots), snapshots)
