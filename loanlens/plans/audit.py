@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens import schema as S
-from loanlens.operators.quality import bound_violations, null_columns
+from loanlens.operators.quality import bound_violations, null_columns, orphans
+from loanlens.sources.storage import saved
 
 PRIMARY_KEY = "chave_primaria"
 NOT_NULL = "nao_nulo"
@@ -45,8 +46,8 @@ def flag_violations(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
     """``table``'s rows with one boolean column per rule of the table.
 
     A row breaks the key rule when its key is null or held by another row
-    too; duplicate keys are found by an aggregate and joined back, so a key
-    held by many rows is never gathered in one task.
+    too. Such keys, and references without a parent, are found first and saved:
+    they are few, so the rows themselves need not be sorted or gathered by key.
     """
     df = tables[table]
     key = S.KEYS[table]
@@ -56,6 +57,7 @@ def flag_violations(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
         .where(F.col("_n") > 1)
         .select(F.col(key).alias("_dup_key"))
     )
+    dup = saved(dup, "repeated_keys")
     flagged = df.join(dup, df[key] == dup["_dup_key"], "left")
     flags = {
         PRIMARY_KEY: F.col(key).isNull() | F.col("_dup_key").isNotNull(),
@@ -66,9 +68,10 @@ def flag_violations(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
         flags[STATUS_DOMAIN] = ~F.coalesce(F.col("status").isin(*S.STATUS_DOMAIN), F.lit(False))
     for child, column, parent, parent_key in S.FOREIGN_KEYS:
         if child == table:
-            keys = tables[parent].select(F.col(parent_key).alias("_parent_key")).distinct()
-            flagged = flagged.join(keys, flagged[column] == keys["_parent_key"], "left")
-            flags[FOREIGN_KEY] = F.col("_parent_key").isNull()
+            named = df.where(F.col(column).isNotNull()).select(column).distinct()
+            unknown = saved(orphans(named, column, tables[parent], parent_key).toDF("_unknown_key"), "unknown_keys")
+            flagged = flagged.join(unknown, flagged[column] == unknown["_unknown_key"], "left")
+            flags[FOREIGN_KEY] = F.col(column).isNull() | F.col("_unknown_key").isNotNull()
     cols = [F.col(c) for c in S.columns(table)]
     return flagged.select(*cols, *[F.coalesce(flags[r], F.lit(False)).alias(_flag(r)) for r in RULES_BY_TABLE[table]])
 

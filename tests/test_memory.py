@@ -66,3 +66,8 @@ def test_repeated_rows_are_dealt_by_rows(tables, small_tasks):
 def test_status_histories_are_dealt_by_rows(spark, sf_small, small_tasks):
     snapshots = scan_table(spark, sf_small, S.INVOICE_SNAPSHOTS)
     assert dealt_by_rows(arrears.status_history(snapshots), snapshots)
+
+
+def test_audited_rows_meet_only_the_keys_found_wanting(tables):
+    text = plan(audit.flag_violations(tables, S.INVOICES))
+    assert "/unknown_keys-" in text and "/contracts.parquet" not in text
