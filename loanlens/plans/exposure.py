@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loanlens import schema as S
 from loanlens.functions.dates import month_start
 from loanlens.functions.text import fold_segment
+from loanlens.operators.tasks import tasks_for
 
 LATE_DAYS = (30, 90)
 SUM = "decimal(24,2)"
@@ -61,7 +62,8 @@ def portfolio_at_risk(invoices: DataFrame, contracts: DataFrame, borrowers: Data
     """
     cutoff, status = F.lit(as_of).cast("date"), F.col("status")
     told = status.isin(S.STATUS_OVERDUE, S.STATUS_OPEN) | ((status == S.STATUS_PAID) & F.col("data_pgto").isNotNull())
-    changes = _changes(invoices.where(F.col("data_vcto").isNotNull() & told).distinct())
+    known, tasks = invoices.where(F.col("data_vcto").isNotNull() & told), tasks_for(invoices)
+    changes = _changes(known.repartition(tasks, *known.columns).distinct()).repartition(tasks, "id_contrato")
     owners = contracts.where("data_emissao IS NOT NULL").join(borrowers.select("id_cliente", "segmento"), "id_cliente")
     owners = owners.select("id_contrato", fold_segment(F.col("segmento")).alias("segmento"), F.last_day("data_emissao").alias("inicio"))
     # What changed before a contract began counts from its beginning.

@@ -71,3 +71,8 @@ def test_status_histories_are_dealt_by_rows(spark, sf_small, small_tasks):
 def test_audited_rows_meet_only_the_keys_found_wanting(tables):
     text = plan(audit.flag_violations(tables, S.INVOICES))
     assert "/unknown_keys-" in text and "/contracts.parquet" not in text
+
+
+def test_balance_changes_are_dealt_by_rows(tables, small_tasks):
+    found = exposure.portfolio_at_risk(*[tables[t] for t in (S.INVOICES, S.CONTRACTS, S.BORROWERS)], D(2025, 5, 20))
+    assert dealt_by_rows(found, tables[S.INVOICES])
