@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from loanlens import schema as S
 from loanlens.operators import joins, quality, tasks
 from loanlens.plans import arrears, audit, duplicates, exposure, repair
@@ -40,7 +42,7 @@ def test_child_rows_pass_by_hashed_keys_unsorted(tables):
 
 def test_a_name_has_one_form_per_character_besides_itself(spark):
     # An invented name of seven characters.
-    found = spark.createDataFrame([("ana lua",)], "n string").select(duplicates._forms("n")).first()[0]
+    found = spark.createDataFrame([("ana lua",)], "n string").select(duplicates._forms(F.col("n"))).first()[0]
     assert len(found) == 8
 
 
