@@ -35,8 +35,8 @@ from loanlens.sources.parted import PARTS, PartedTables
 LANDED_FILE = "_landed_file"
 RECEIVED, FILES, REPORT = "received", "files", "report"
 
-# Takes the batch and a function that gives all rows received of some contracts.
-Recompute = Callable[[DataFrame, Callable[[DataFrame], DataFrame]], tuple[DataFrame, DataFrame]]
+# Takes the batch and a function that gives all rows received of some contracts, or with ``others`` also of those kept with them.
+Recompute = Callable[[DataFrame, Callable[..., DataFrame]], tuple[DataFrame, DataFrame]]
 
 
 def stream_name(spark: SparkSession) -> str:
@@ -79,9 +79,10 @@ def keyed_report_stream(
             return
         new = store_new_rows(tables, batch, "id_contrato", stream_id)
 
-        def rows_of(contracts: DataFrame) -> DataFrame:
+        def rows_of(contracts: DataFrame, others: bool = False) -> DataFrame:
             rows = tables.read(RECEIVED, tables.parts_of(contracts, "id_contrato"))
-            return rows.join(contracts.select("id_contrato"), "id_contrato", "left_semi")
+            wanted = contracts.select("id_contrato").hint("shuffle_hash")
+            return rows if others else rows.join(wanted, "id_contrato", "left_semi")
 
         changed, touched = recompute(new, rows_of)
         where = tables.parts_of(touched, key)
@@ -110,7 +111,8 @@ def fpd_spd_streaming(
 
     def recompute(batch, rows_of):
         touched = batch.select("id_contrato").distinct()
-        return fpd_spd(rows_of(touched), sort=False), touched
+        # A contract's rows are reduced to one before they meet another table, however many it has.
+        return fpd_spd(rows_of(touched, others=True), sort=False).join(touched, "id_contrato", "left_semi"), touched
 
     stream = landed_rows(spark, landing, S.INVOICES)
     return keyed_report_stream(spark, stream, report, checkpoint, "id_contrato", recompute, available_now, parts)

@@ -8,6 +8,7 @@ from loanlens import schema as S
 from loanlens.operators import joins, quality, tasks
 from loanlens.plans import arrears, audit, duplicates, exposure, repair
 from loanlens.sources.tables import read_portfolio, scan_table
+from loanlens.streaming import reports as streams
 from test_plans import plan
 from builders import D, invoice, invoices_df
 
@@ -78,3 +79,12 @@ def test_audited_rows_meet_only_the_keys_found_wanting(tables):
 def test_balance_changes_are_dealt_by_rows(tables, small_tasks):
     found = exposure.portfolio_at_risk(*[tables[t] for t in (S.INVOICES, S.CONTRACTS, S.BORROWERS)], D(2025, 5, 20))
     assert dealt_by_rows(found, tables[S.INVOICES])
+
+
+def test_streamed_invoices_are_reduced_before_any_join(spark, scratch, monkeypatch):
+    plans, report = [], streams.fpd_spd
+    monkeypatch.setattr(streams, "fpd_spd", lambda rows, **k: plans.append(plan(rows)) or report(rows, **k))
+    invoices_df(spark, [invoice(1, 1, 1, D(2024, 1, 1), "Open", None)]).write.parquet(f"{scratch}/landing/a")
+    streams.fpd_spd_streaming(spark, f"{scratch}/landing", f"{scratch}/report", f"{scratch}/checkpoint").awaitTermination()
+    assert streams.read_report(spark, f"{scratch}/report").count() == 1
+    assert len(plans) == 1 and "Join" not in plans[0]
