@@ -71,6 +71,8 @@ def test_number_of_ranges_follows_the_session(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "100")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Each range is a file; read one to a task, however few cores there are.
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")
     try:
         ids = sequential_ids(spark.range(5000).withColumnRenamed("id", "k"), ["k"], 7, "number")
         assert ids.select(F.spark_partition_id()).distinct().count() > 64
@@ -78,3 +80,4 @@ def test_number_of_ranges_follows_the_session(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
