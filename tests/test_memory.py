@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loanlens import schema as S
 from loanlens.operators import joins, quality, tasks
-from loanlens.plans import arrears, audit, duplicates, exposure, repair
+from loanlens.plans import arrears, audit, duplicates, exposure, repair, settlement
 from loanlens.sources.tables import read_portfolio, scan_table
 from loanlens.streaming import reports as streams
 from test_plans import plan
@@ -88,3 +88,15 @@ def test_streamed_invoices_are_reduced_before_any_join(spark, scratch, monkeypat
     streams.fpd_spd_streaming(spark, f"{scratch}/landing", f"{scratch}/report", f"{scratch}/checkpoint").awaitTermination()
     assert streams.read_report(spark, f"{scratch}/report").count() == 1
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_payments_and_dues_of_a_contract_move_once(tables):
+    assert plan(settlement.payment_waterfall(tables[S.INVOICES])).count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("most", [0, 20])
+def test_large_contracts_are_settled_like_others(tables, monkeypatch, most):
+    together = settlement.payment_waterfall(tables[S.INVOICES]).collect()
+    monkeypatch.setattr(tasks, "ROWS_PER_GROUP", most)
+    spread = settlement.payment_waterfall(tables[S.INVOICES]).collect()
+    assert sorted(map(str, spread)) == sorted(map(str, together))
