@@ -44,9 +44,14 @@ def instalment_history(invoices: DataFrame, contracts: DataFrame, ranges: int |
     The paid rows are saved once (see :mod:`loanlens.operators.ordering`), so
     reports that share a history should share its DataFrame.
     """
+    return numbered_delays(payment_delays(invoices, contracts), ranges)
+
+
+def numbered_delays(delays: DataFrame, ranges: int | None = None) -> DataFrame:
+    """:func:`instalment_history` of rows that have their client and delay."""
     y = F.col("dias_atraso").cast("long")
     return running_history(
-        payment_delays(invoices, contracts),
+        delays,
         ["id_cliente"],
         history_order(),
         sums={"n": _has(y), "s": y, "q": y * y},

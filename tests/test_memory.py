@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from loanlens import schema as S
 from loanlens.operators import joins, quality, tasks
-from loanlens.plans import arrears, audit, duplicates, exposure, repair, settlement
+from loanlens.plans import arrears, audit, behaviour, change_point, duplicates, exposure, repair, settlement
 from loanlens.sources.tables import read_portfolio, scan_table
 from loanlens.streaming import reports as streams
 from test_plans import plan
-from builders import D, invoice, invoices_df
+from builders import D, contracts_df, invoice, invoices_df
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +100,25 @@ def test_large_contracts_are_settled_like_others(tables, monkeypatch, most):
     monkeypatch.setattr(tasks, "ROWS_PER_GROUP", most)
     spread = settlement.payment_waterfall(tables[S.INVOICES]).collect()
     assert sorted(map(str, spread)) == sorted(map(str, together))
+
+
+@pytest.mark.parametrize("report", [change_point.client_change_point, behaviour.payment_anomalies])
+def test_large_clients_are_reported_like_others(tables, monkeypatch, report):
+    together = report(tables[S.INVOICES], tables[S.CONTRACTS]).collect()
+    monkeypatch.setattr(tasks, "ROWS_PER_GROUP", 20)
+    assert sorted(map(str, report(tables[S.INVOICES], tables[S.CONTRACTS]).collect())) == sorted(map(str, together))
+
+
+def test_delays_are_sorted_once_to_find_a_change(tables):
+    text = plan(change_point.client_change_point(tables[S.INVOICES], tables[S.CONTRACTS]))
+    assert text.count("Sort [") == 1 and "Join" not in text
+
+
+def test_streamed_payments_meet_their_contracts_once(spark, scratch, monkeypatch):
+    plans, report = [], streams.payment_anomalies
+    monkeypatch.setattr(streams, "payment_anomalies", lambda rows, *a, **k: plans.append(plan(rows)) or report(rows, *a, **k))
+    invoices_df(spark, [invoice(1, 1, 1, D(2024, 1, 1), "Paid", D(2024, 1, 2))]).write.parquet(f"{scratch}/landing/a")
+    contracts = contracts_df(spark, [(1, 1)])
+    streams.payment_anomalies_streaming(spark, f"{scratch}/landing", contracts, f"{scratch}/report", f"{scratch}/checkpoint").awaitTermination()
+    assert streams.read_report(spark, f"{scratch}/report").count() == 1
+    assert len(plans) == 1 and "Join" not in plans[0]
