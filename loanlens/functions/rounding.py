@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT = "decimal(38,0)"
+# Doubles hold all whole numbers up to this one, and the whole part of a quotient of two of them is right.
+WHOLE_DOUBLES = 2**52
 
 
 def exact(col: Column) -> Column:
@@ -28,15 +30,23 @@ def round_ratio(p: Column, q: Column, digits: int) -> Column:
     null or zero. The quotient is formed in integers,
     ``(2|p|·10^k + q) div 2q``, and the sign and the power of ten are applied
     last. Where that has more than 38 digits, the quotient of doubles is rounded.
+    Sums so small that doubles hold all of it exactly need no decimals.
     """
     scale = 10**digits
+    small = (F.abs(p) < WHOLE_DOUBLES // (4 * scale)) & (q < WHOLE_DOUBLES // 4)
+    x, y = F.abs(p).cast("double"), q.cast("double")
+    quick = F.floor((x * (2 * scale) + y) / (y * 2)).cast("double") / F.lit(float(scale))
+    return F.when(q > 0, F.when(small, F.when((p < 0) & (quick > 0), -quick).otherwise(quick)).otherwise(_round_large_ratio(p, q, scale)))
+
+
+def _round_large_ratio(p: Column, q: Column, scale: int) -> Column:
     p = exact(p)
     q = exact(q)
     doubled = F.try_add(F.try_multiply(F.abs(p), F.lit(2 * scale)), q)
     close = F.floor(F.abs(p).cast("double") / q.cast("double") * scale + 0.5)
     magnitude = F.coalesce(integer_divide(doubled, F.try_multiply(q, F.lit(2))), close)
     signed = F.when(p < 0, -magnitude).otherwise(magnitude)
-    return F.when(q > 0, signed.cast("double") / F.lit(float(scale)))
+    return signed.cast("double") / F.lit(float(scale))
 
 
 def integer_divide(a: Column, b: Column) -> Column:
@@ -48,18 +58,23 @@ def integer_divide(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast(EXACT)
 
 
-def round_root(p: Column, q: Column, digits: int) -> Column:
+def round_root(p: Column, q: Column, digits: int, whole: Column | None = None) -> Column:
     """``sqrt(p / q)`` rounded half away from zero to ``digits`` decimals.
 
     ``p >= 0`` and ``q > 0`` are integer expressions. Uses
     ``floor((sqrt(4·10^(2k)·p / q) + 1) / 2)``: at an exact tie the radicand is
-    a perfect square, so the root is exact and the tie goes up.
+    a perfect square, so the root is exact and the tie goes up. ``whole`` may give
+    p as a BIGINT where ``4·10^(2k)·p`` is below :data:`WHOLE_DOUBLES`, and null
+    elsewhere; those rows need no decimals.
     """
     scale = 10**digits
-    radicand = (exact(p) * (4 * scale * scale)).cast("double") / exact(q).cast("double")
+    factor = 4 * scale * scale
+    above = (exact(p) * factor).cast("double")
+    if whole is not None:
+        above = F.coalesce(whole.cast("double") * factor, above)
     return F.when(
-        exact(q) > 0,
-        F.floor((F.sqrt(radicand) + 1) / 2).cast("double") / F.lit(float(scale)),
+        q > 0,
+        F.floor((F.sqrt(above / q.cast("double")) + 1) / 2).cast("double") / F.lit(float(scale)),
     )
 
 

@@ -10,11 +10,11 @@ both, so that it is built once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.labels import BETTER, NO_HISTORY, WITHIN, WORSE, trend_label
-from loanlens.functions.rounding import exact, round_correlation, round_ratio, round_root
+from loanlens.functions.rounding import WHOLE_DOUBLES, exact, round_correlation, round_ratio, round_root
 from loanlens.operators.history import (
     centred,
     instalment_history,
@@ -24,6 +24,26 @@ from loanlens.operators.joins import payment_delays
 
 # Days added to the client's own deviation before a payment counts as unusual.
 TOLERANCE_DAYS = 3
+# Products below this, estimated with doubles, are BIGINTs.
+LONGS = 2.0**62
+
+
+def _products() -> Column:
+    """Count² times square sum of the earlier delays, which no product of their moments exceeds."""
+    n = F.col("prior_n").cast("double")
+    return n * n * F.col("prior_q").cast("double")
+
+
+def _outside_long_history(a: Column) -> Column:
+    n, s, q = exact(F.col("prior_n")), exact(F.col("prior_s")), exact(F.col("prior_q"))
+    spread = n * q - s * s
+
+    def beyond(a: Column) -> Column:
+        close = a.cast("double") * a.cast("double") * (n - 1).cast("double") > n.cast("double") * spread.cast("double")
+        return F.coalesce(F.try_multiply(F.try_multiply(a, a), n - 1) > F.try_multiply(n, spread), close)
+
+    # As a function of one value this rare case stays out of the code for each row, which Java only compiles while it is short.
+    return F.transform(F.array(exact(a)), beyond)[0]
 
 
 def anomaly_label(tolerance: int = TOLERANCE_DAYS):
@@ -33,24 +53,16 @@ def anomaly_label(tolerance: int = TOLERANCE_DAYS):
     delays of sum S and square sum Q, and A = |n·y − S| − tolerance·n, the
     delay y is outside the band when A > 0 and either n = 1 (no deviation yet)
     or A²(n − 1) > n(nQ − S²). The sign of n·y − S gives the direction.
-    Doubles are compared where those products have more than 38 digits.
+    Most histories are short enough for those products to be BIGINTs; others take
+    decimals, and doubles are compared where they have more than 38 digits.
     """
-    n = exact(F.col("prior_n"))
-    s = exact(F.col("prior_s"))
-    q = exact(F.col("prior_q"))
-    y = exact(F.col("dias_atraso"))
-    gap = n * y - s
+    n, s, q = F.col("prior_n"), F.col("prior_s"), F.col("prior_q")
+    gap = n * F.col("dias_atraso") - s
     a = F.abs(gap) - n * tolerance
-    spread = n * q - s * s
-    beyond = F.try_multiply(F.try_multiply(a, a), n - 1) > F.try_multiply(n, spread)
-    close = a.cast("double") * a.cast("double") * (n - 1).cast("double") > n.cast("double") * spread.cast("double")
-    outside = (a > 0) & ((n == 1) | F.coalesce(beyond, close))
-    return (
-        F.when(F.col("ordem_parcela") == 1, F.lit(NO_HISTORY))
-        .when(outside & (gap > 0), F.lit(WORSE))
-        .when(outside & (gap < 0), F.lit(BETTER))
-        .otherwise(F.lit(WITHIN))
-    )
+    short = (_products() < LONGS) & (a.cast("double") * a.cast("double") * n.cast("double") < LONGS)
+    outside = (a > 0) & ((n == 1) | F.when(short, a * a * (n - 1) > n * (n * q - s * s)).otherwise(_outside_long_history(a)))
+    side = F.when(gap > 0, F.lit(WORSE)).when(gap < 0, F.lit(BETTER)).otherwise(F.lit(WITHIN))
+    return F.when(F.col("ordem_parcela") == 1, F.lit(NO_HISTORY)).when(outside, side).otherwise(F.lit(WITHIN))
 
 
 def payment_anomalies(
@@ -70,6 +82,8 @@ def payment_anomalies(
     """
     ordered = history or instalment_history(invoices, contracts)
     n, s, q = F.col("prior_n"), F.col("prior_s"), F.col("prior_q")
+    pairs = n.cast("double") * (n - 1).cast("double")
+    spread = F.when(_products() < WHOLE_DOUBLES // 400, n * q - s * s)
     report = ordered.select(
         "id_cliente",
         "id_contrato",
@@ -77,9 +91,7 @@ def payment_anomalies(
         "data_vcto",
         "dias_atraso",
         round_ratio(s, n, 1).alias("media_historica"),
-        F.when(n > 1, round_root(exact(n) * exact(q) - exact(s) * exact(s), exact(n) * exact(n - 1), 1)).alias(
-            "desvio_historico"
-        ),
+        round_root(exact(n) * exact(q) - exact(s) * exact(s), pairs, 1, whole=spread).alias("desvio_historico"),
         anomaly_label(tolerance).alias("classificacao_pontual"),
         "ordem_parcela",
     )

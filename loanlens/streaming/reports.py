@@ -31,6 +31,7 @@ from loanlens.operators.joins import contract_owner
 from loanlens.plans.behaviour import payment_anomalies
 from loanlens.plans.defaults import fpd_spd
 from loanlens.sources.parted import PARTS, PartedTables
+from loanlens.sources.storage import saved
 
 LANDED_FILE = "_landed_file"
 RECEIVED, FILES, REPORT = "received", "files", "report"
@@ -136,8 +137,10 @@ def payment_anomalies_streaming(
 
     def recompute(batch, rows_of):
         touched = batch.select("id_contrato").distinct().join(owners, "id_contrato").select("id_cliente").distinct()
-        their_contracts = owners.join(touched, "id_cliente", "left_semi")
-        return payment_anomalies(rows_of(their_contracts), their_contracts, sort=False), touched
+        # Several steps need them, and none should look through the batch again.
+        theirs = saved(owners.join(touched, "id_cliente", "left_semi"), "touched_contracts")
+        # The report takes the rows of these contracts only, so others kept with them may come along.
+        return payment_anomalies(rows_of(theirs, others=True), theirs, sort=False), theirs.select("id_cliente").distinct()
 
     stream = landed_rows(spark, landing, S.INVOICES)
     return keyed_report_stream(spark, stream, report, checkpoint, "id_cliente", recompute, available_now, parts)
