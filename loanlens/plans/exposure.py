portfolio_at_risk: deal invoices by contract once

Symptom: The report shuffled far more than it reads: 550 MB for 6.5 million invoices stored in 0.08 GB.
Evidence: Invoices were dealt by all columns to drop repeats. Their monthly changes, up to four for each invoice, were then dealt by contract and month, and once more by contract.
Fix: Deal invoices by contract at the start. Repeats, monthly sums and running balances then need no further shuffle. Contracts with more than 100,000 rows stay spread over many tasks until their changes are summed.
Effect: at 1 GB of input CPU 1385 -> 1102 s, shuffle 6.31 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.85 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 240 -> 239 MB; at 6 GB of input CPU 6571 -> 5019 s, shuffle 39.26 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 10.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1267 -> 1083 s, shuffle 5.75 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.97 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 240 -> 239 MB.

@@ -5,6 +5,10 @@ which an instalment is paid or becomes late. Those changes are summed per contra
 and month before anything is ordered, so no instalment is repeated for each month
 that it is owed, and a contract has no more rows than months, however many
 instalments it has.
+
+Invoices are dealt by contract once, and all steps up to the totals of the segments
+happen where they then are. Contracts too large for that are spread over many tasks
+until their changes are summed.
 """
 
 from __future__ import annotations
@@ -17,14 +21,16 @@ from pyspark.sql import functions as F
 from loanlens import schema as S
 from loanlens.functions.dates import month_start
 from loanlens.functions.text import fold_segment
-from loanlens.operators.tasks import tasks_for
+from loanlens.operators.tasks import by_group_size, tasks_for
 
 LATE_DAYS = (30, 90)
 SUM = "decimal(24,2)"
+CHANGES = ("saldo", "parcelas", *[f"atraso_{days}" for days in LATE_DAYS])
+OWED = ("saldo", "parcelas", *[f"saldo_{days}" for days in LATE_DAYS])
 
 
 def _changes(invoices: DataFrame) -> DataFrame:
-    """``(id_contrato, dia, saldo, parcelas, atraso_30, atraso_90)``: what changes on each month end.
+    """``(id_contrato, dia, saldo, parcelas, atraso_30, atraso_90)``: what each instalment changes on which month end.
 
     A null ``dia`` stands for the month end on which the contract begins.
     """
@@ -35,9 +41,8 @@ def _changes(invoices: DataFrame) -> DataFrame:
     was_late = [(paid.isNull() | (day < paid)).cast("int") for day in late]
 
     def change(day: Column, value: Column, rows: int, *counts: Column) -> Column:
-        names = ("saldo", "parcelas", *[f"atraso_{days}" for days in LATE_DAYS])
         values = (value.cast(S.MONEY), F.lit(rows), *counts)
-        return F.struct(day.alias("dia"), *[v.alias(n) for v, n in zip(values, names)])
+        return F.struct(day.alias("dia"), *[v.alias(n) for v, n in zip(values, CHANGES)])
 
     none = F.lit(0)
     changes = [
@@ -46,10 +51,29 @@ def _changes(invoices: DataFrame) -> DataFrame:
         F.when(was_late[0] == 1, change(late[0], none, 0, F.lit(1), none)),
         F.when(was_late[1] == 1, change(late[1], none, 0, none, F.lit(1))),
     ]
-    exploded = invoices.select("id_contrato", F.explode(F.array_compact(F.array(*changes))).alias("c"))
-    return exploded.groupBy("id_contrato", "c.dia").agg(
-        *[F.sum(f"c.{name}").alias(name) for name in ("saldo", "parcelas", "atraso_30", "atraso_90")]
+    return invoices.select("id_contrato", F.explode(F.array_compact(F.array(*changes))).alias("c")).select("id_contrato", "c.*")
+
+
+def _summed(changes: DataFrame, *keys: str) -> DataFrame:
+    return changes.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in CHANGES])
+
+
+def _segment_steps(changes: DataFrame, owners: DataFrame, cutoff: Column) -> DataFrame:
+    """By how much the balances of each segment change on each month end, from all changes of some contracts."""
+    # What changed before a contract began counts from its beginning.
+    owned = changes.join(owners.hint("shuffle_hash"), "id_contrato").withColumn("dia", F.greatest("dia", "inicio"))
+    monthly = _summed(owned.where(F.col("dia") <= cutoff), "id_contrato", "segmento", "dia")
+
+    by_contract = Window.partitionBy("id_contrato").orderBy("dia")
+    running = by_contract.rowsBetween(Window.unboundedPreceding, 0)
+    state = monthly.select("id_contrato", "segmento", "dia", *[F.sum(name).over(running).alias(name) for name in CHANGES])
+    for days in LATE_DAYS:
+        state = state.withColumn(f"saldo_{days}", F.when(F.col(f"atraso_{days}") > 0, F.col("saldo")).otherwise(F.lit(0)))
+    steps = state.select(
+        "segmento", "dia", *[(F.col(name) - F.lag(name, 1).over(by_contract)).alias(f"mais_{name}") for name in OWED], *OWED
     )
+    # The first state of a contract is itself the change.
+    return steps.groupBy("segmento", "dia").agg(*[F.sum(F.coalesce(f"mais_{name}", name)).alias(name) for name in OWED])
 
 
 def portfolio_at_risk(invoices: DataFrame, contracts: DataFrame, borrowers: DataFrame, as_of: dt.date) -> DataFrame:
@@ -62,27 +86,15 @@ def portfolio_at_risk(invoices: DataFrame, contracts: DataFrame, borrowers: Data
     """
     cutoff, status = F.lit(as_of).cast("date"), F.col("status")
     told = status.isin(S.STATUS_OVERDUE, S.STATUS_OPEN) | ((status == S.STATUS_PAID) & F.col("data_pgto").isNotNull())
-    known, tasks = invoices.where(F.col("data_vcto").isNotNull() & told), tasks_for(invoices)
-    changes = _changes(known.repartition(tasks, *known.columns).distinct()).repartition(tasks, "id_contrato")
+    told &= F.col("data_vcto").isNotNull()
     owners = contracts.where("data_emissao IS NOT NULL").join(borrowers.select("id_cliente", "segmento"), "id_cliente")
     owners = owners.select("id_contrato", fold_segment(F.col("segmento")).alias("segmento"), F.last_day("data_emissao").alias("inicio"))
-    # What changed before a contract began counts from its beginning.
-    dated = changes.join(owners, "id_contrato").withColumn("dia", F.greatest("dia", "inicio")).where(F.col("dia") <= cutoff)
-    names = ("saldo", "parcelas", "atraso_30", "atraso_90")
-    monthly = dated.groupBy("id_contrato", "segmento", "dia").agg(*[F.sum(name).alias(name) for name in names])
-
-    by_contract = Window.partitionBy("id_contrato").orderBy("dia")
-    running = by_contract.rowsBetween(Window.unboundedPreceding, 0)
-    state = monthly.select("id_contrato", "segmento", "dia", *[F.sum(name).over(running).alias(name) for name in names])
-    owed = ["saldo", "parcelas"]
-    for days in LATE_DAYS:
-        state = state.withColumn(f"saldo_{days}", F.when(F.col(f"atraso_{days}") > 0, F.col("saldo")).otherwise(F.lit(0)))
-        owed.append(f"saldo_{days}")
-    steps = state.select(
-        "segmento", "dia", *[(F.col(name) - F.lag(name, 1).over(by_contract)).alias(f"mais_{name}") for name in owed], *owed
-    )
-    # The first state of a contract is itself the change.
-    summed = steps.groupBy("segmento", "dia").agg(*[F.sum(F.coalesce(f"mais_{name}", name)).alias(name) for name in owed])
+    few, many = by_group_size(invoices, ["id_contrato"])
+    summed = _segment_steps(_changes(few.where(told).distinct()), owners, cutoff)
+    if many is not None:
+        spread = many.where(told).repartition(tasks_for(invoices), *many.columns).distinct()
+        large = _segment_steps(_summed(_changes(spread), "id_contrato", "dia"), owners, cutoff)
+        summed = summed.unionByName(large).groupBy("segmento", "dia").agg(*[F.sum(name).alias(name) for name in OWED])
 
     # From here on there is at most one row for each segment and month.
     by_segment = Window.partitionBy("segmento").orderBy("dia")
@@ -90,10 +102,10 @@ def portfolio_at_risk(invoices: DataFrame, contracts: DataFrame, borrowers: Data
         "segmento",
         "dia",
         F.coalesce(F.date_sub(month_start(F.lead("dia").over(by_segment)), 1), cutoff).alias("ate"),
-        *[F.sum(name).over(by_segment.rowsBetween(Window.unboundedPreceding, 0)).cast(SUM).alias(name) for name in owed],
+        *[F.sum(name).over(by_segment.rowsBetween(Window.unboundedPreceding, 0)).cast(SUM).alias(name) for name in OWED],
     )
     months = F.explode(F.sequence(month_start(F.col("dia")), F.col("ate"), F.expr("INTERVAL 1 MONTH"))).alias("mes")
-    filled = totals.where("parcelas > 0").select("segmento", months, *owed)
+    filled = totals.where("parcelas > 0").select("segmento", months, *OWED)
     shares = [
         F.when(F.col("saldo") != 0, F.col(f"saldo_{days}").cast("double") / F.col("saldo").cast("double")).alias(f"par_{days}")
         for days in LATE_DAYS

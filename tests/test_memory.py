@@ -81,6 +81,23 @@ def test_balance_changes_are_dealt_by_rows(tables, small_tasks):
     assert dealt_by_rows(found, tables[S.INVOICES])
 
 
+def test_balance_changes_are_summed_where_the_contract_lies(tables):
+    found = exposure.portfolio_at_risk(*[tables[t] for t in (S.INVOICES, S.CONTRACTS, S.BORROWERS)], D(2025, 5, 20))
+    moves = [line for line in plan(found).splitlines() if "Exchange " in line and "id_contrato" in line]
+    assert len(moves) == 2  # the invoices and the contracts
+
+
+@pytest.mark.parametrize("most", [0, 20])
+def test_balances_of_large_contracts_are_summed_like_others(tables, monkeypatch, most):
+    others = [tables[S.CONTRACTS], tables[S.BORROWERS], D(2025, 5, 20)]
+    # Repeated rows, and rows without a contract.
+    rows = tables[S.INVOICES].unionByName(tables[S.INVOICES].where("id_fatura % 3 = 0"))
+    rows = rows.unionByName(tables[S.INVOICES].where("id_fatura % 5 = 0").withColumn("id_contrato", F.lit(None).cast("long")))
+    expected = exposure.portfolio_at_risk(tables[S.INVOICES], *others).collect()
+    monkeypatch.setattr(tasks, "ROWS_PER_GROUP", most)
+    assert sorted(map(str, exposure.portfolio_at_risk(rows, *others).collect())) == sorted(map(str, expected))
+
+
 def test_streamed_invoices_are_reduced_before_any_join(spark, scratch, monkeypatch):
     plans, report = [], streams.fpd_spd
     monkeypatch.setattr(streams, "fpd_spd", lambda rows, **k: plans.append(plan(rows)) or report(rows, **k))
